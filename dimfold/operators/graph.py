@@ -207,21 +207,22 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
 
 
-def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_iterations: int = 200) -> DataFrame:
+def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+             check_every: int = 5, max_iterations: int = 300) -> DataFrame:
     """Weighted PageRank with dangling mass spread uniformly; ranks sum to 1.
 
     ``vertices``: ``id``; ``edges``: ``src, dst, weight`` (directed; pass both
-    directions for an undirected graph).  Each round joins the ranks to the
-    normalised out-edges (kept partitioned by source), sums contributions per
-    target, and is checkpointed; one small aggregate per round gives the
-    dangling mass and the largest relative change of any rank; iteration stops
-    once that change is below ``tol``.
+    directions for an undirected graph).
+
+    The fixed point ``r = (1 - d)/N + d * (P^T r + D/N)`` gives every vertex the
+    same constant term, so ``r`` is proportional to the solution of
+    ``x = 1 + d * P^T x``.  Iterating ``x`` needs no global value per round:
+    each round is one join of ``x`` with the normalised out-edges (kept
+    partitioned by source) and one partially aggregated sum per target.
+    Every ``check_every`` rounds ``x`` is checkpointed and one small aggregate
+    measures the largest relative change; at the end ``x`` is normalised.
     """
     v = vertices.select("id").distinct()
-    n = v.count()
-    if n == 0:
-        return spark.createDataFrame([], "id long, rank double")
     totals = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     out = (
         edges.join(totals, "src")
@@ -229,24 +230,25 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
         .repartition("src")
         .checkpoint()
     )
-    has_out = totals.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
-    base = v.join(has_out, "id", "left").select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    ranks = base.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
-        contrib = out.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
+    x = v.select("id", F.lit(1.0).alias("x")).checkpoint()
+    last = x
+    for i in range(1, max_iterations + 1):
+        contrib = out.join(x.select(F.col("id").alias("src"), "x"), "src").groupBy(
             F.col("dst").alias("id")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("_c"))
-        new = base.join(contrib, "id", "left").select(
-            "id", "dangling",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
-        ).checkpoint()
-        stats = new.alias("n").join(ranks.alias("o"), "id").agg(
-            F.sum(F.when(F.col("n.dangling"), F.col("n.rank")).otherwise(0.0)).alias("d"),
-            F.max(F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("o.rank")).alias("delta"),
-        ).first()
-        ranks = new
-        dangling_mass = stats["d"] or 0.0
-        if (stats["delta"] or 0.0) < tol:
-            break
-    return ranks.select("id", "rank")
+        ).agg(F.sum(F.col("x") * F.col("p")).alias("_c"))
+        x = v.join(contrib, "id", "left").select(
+            "id", (F.lit(1.0) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("x")
+        )
+        if i % check_every == 0:
+            x = x.checkpoint()
+            delta = x.alias("n").join(last.alias("o"), "id").agg(
+                F.max(F.abs(F.col("n.x") - F.col("o.x")) / F.col("n.x"))
+            ).first()[0]
+            last = x
+            if delta is None or delta < tol:
+                break
+    x = x.checkpoint()
+    total = x.agg(F.sum("x")).first()[0]
+    if not total:
+        return spark.createDataFrame([], "id long, rank double")
+    return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
