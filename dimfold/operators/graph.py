@@ -207,22 +207,30 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
 
 
-def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             check_every: int = 5, max_iterations: int = 300) -> DataFrame:
-    """Weighted PageRank with dangling mass spread uniformly; ranks sum to 1.
-
-    ``vertices``: ``id``; ``edges``: ``src, dst, weight`` (directed; pass both
-    directions for an undirected graph).
-
-    The fixed point ``r = (1 - d)/N + d * (P^T r + D/N)`` gives every vertex the
-    same constant term, so ``r`` is proportional to the solution of
-    ``x = 1 + d * P^T x``.  Iterating ``x`` needs no global value per round:
-    each round is one join of ``x`` with the normalised out-edges (kept
-    partitioned by source) and one partially aggregated sum per target.
-    Every ``check_every`` rounds ``x`` is checkpointed and one small aggregate
-    measures the largest relative change; at the end ``x`` is normalised.
+def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
+             check_every: int = 4, max_iterations: int = 500) -> DataFrame:
+    """Weighted PageRank of an undirected graph; isolated vertices spread their
+    mass uniformly, and ranks sum to 1.
+
+    ``vertices``: ``id``; ``edges``: ``src, dst, weight`` holding both
+    directions of every undirected edge, so every vertex with an edge also
+    has out-edges and only isolated vertices are dangling.
+
+    The fixed point ``r = (1 - d)/N + d * (P^T r + D/N)`` adds the same
+    constant to every vertex, so ``r`` is proportional to the solution of
+    ``x = 1 + d * P^T x`` (``x = 1`` on isolated vertices), and no global value
+    is needed per round: a round is one join of ``x`` with the normalised
+    out-edges (kept partitioned by source) and one partially aggregated sum
+    per target.  Starting from ``x = 1``, after ``k`` rounds each connected
+    component sums to exactly ``|K| (1 - d^(k+1)) / (1 - d)``, so dividing by
+    ``1 - d^(k+1)`` puts every component at its final total and leaves only the
+    faster-decaying modes.  Every ``check_every`` rounds ``x`` is checkpointed
+    and one small aggregate measures the largest relative change of the
+    rescaled values; iteration stops below ``tol``.  The error shrinks by at
+    least ``damping`` per round, so the remaining relative error is then a few
+    times ``tol``.
     """
-    v = vertices.select("id").distinct()
+    v = vertices.select("id").distinct().checkpoint()
     totals = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     out = (
         edges.join(totals, "src")
@@ -230,25 +238,29 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
         .repartition("src")
         .checkpoint()
     )
-    x = v.select("id", F.lit(1.0).alias("x")).checkpoint()
-    last = x
-    for i in range(1, max_iterations + 1):
-        contrib = out.join(x.select(F.col("id").alias("src"), "x"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.sum(F.col("x") * F.col("p")).alias("_c"))
-        x = v.join(contrib, "id", "left").select(
-            "id", (F.lit(1.0) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("x")
+    # x is stored for vertices with edges; isolated vertices keep x = 1
+    x = spark.createDataFrame([], "id long, x double")
+    last, last_scale = x, 1.0
+    scale = 1.0
+    for rounds in range(1, max_iterations + 1):
+        src_x = x.select(F.col("id").alias("src"), "x")
+        contrib = out.join(src_x, "src", "left").groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.coalesce(F.col("x"), F.lit(1.0)) * F.col("p")).alias("_c")
         )
-        if i % check_every == 0:
+        x = contrib.select("id", (F.lit(1.0) + F.lit(damping) * F.col("_c")).alias("x"))
+        scale = 1.0 / (1.0 - damping ** (rounds + 1))
+        if rounds % check_every == 0:
             x = x.checkpoint()
-            delta = x.alias("n").join(last.alias("o"), "id").agg(
-                F.max(F.abs(F.col("n.x") - F.col("o.x")) / F.col("n.x"))
-            ).first()[0]
-            last = x
+            delta = x.alias("n").join(last.alias("o"), "id", "left").agg(F.max(
+                F.abs(F.col("n.x") * scale - F.coalesce(F.col("o.x"), F.lit(1.0)) * last_scale)
+                / (F.col("n.x") * scale)
+            )).first()[0]
+            last, last_scale = x, scale
             if delta is None or delta < tol:
                 break
-    x = x.checkpoint()
-    total = x.agg(F.sum("x")).first()[0]
+    scaled = x.select("id", (F.col("x") * F.lit(scale)).alias("x"))
+    full = v.join(scaled, "id", "left").select("id", F.coalesce("x", F.lit(1.0)).alias("x")).checkpoint()
+    total = full.agg(F.sum("x")).first()[0]
     if not total:
         return spark.createDataFrame([], "id long, rank double")
-    return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
+    return full.select("id", (F.col("x") / F.lit(total)).alias("rank"))
