@@ -73,20 +73,35 @@ def appearances(details: DataFrame) -> DataFrame:
     return dedupe(details.select(*cols), ["game_id", "player_id"])
 
 
-def pair_edges(apps: DataFrame) -> DataFrame:
+def pair_edges(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
     """Co-appearance edges between the players of each game, aggregated over games.
 
     A self equi-join on the game with ``subject > object`` forms each unordered
     pair once; equal team abbreviations make ``shares_team``, anything else
     (NULL included) ``plays_against``.  The pairs are partially aggregated per
-    task before the shuffle on the pair key.  A game that holds an outsized
-    share of rows is split across tasks by adaptive skew-join handling.
+    task before the shuffle on the pair key.
+
+    A game with more than ``max_group_rows`` appearances is split: its subject
+    side is spread over ``ceil(k / max_group_rows)`` salt buckets by player and
+    its object side is copied once per bucket, so the game's pairs are formed
+    by that many tasks instead of one.  Every (subject, object) row pair still
+    meets exactly once; games under the limit have one bucket and are not
+    copied.  ``None`` turns the split off.
     """
-    a = apps.select(F.col("game_id"), F.col("player_id").alias("s_id"), F.col("team_abbreviation").alias("s_team"),
-                    F.col("pts").alias("s_pts"))
-    b = apps.select(F.col("game_id"), F.col("player_id").alias("o_id"), F.col("team_abbreviation").alias("o_team"),
-                    F.col("pts").alias("o_pts"))
-    pairs = a.join(b, "game_id").where(F.col("s_id") > F.col("o_id"))
+    if max_group_rows:
+        sizes = apps.groupBy("game_id").agg(F.count(F.lit(1)).alias("_k"))
+        apps = apps.join(sizes, "game_id").withColumn(
+            "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(max_group_rows))).cast("int")
+        )
+        a_salt = F.pmod(F.xxhash64("player_id"), F.col("_buckets")).cast("int")
+        b_salt = F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    else:
+        a_salt = b_salt = F.lit(0)
+    a = apps.select(F.col("game_id"), a_salt.alias("_salt"), F.col("player_id").alias("s_id"),
+                    F.col("team_abbreviation").alias("s_team"), F.col("pts").alias("s_pts"))
+    b = apps.select(F.col("game_id"), b_salt.alias("_salt"), F.col("player_id").alias("o_id"),
+                    F.col("team_abbreviation").alias("o_team"), F.col("pts").alias("o_pts"))
+    pairs = a.join(b, ["game_id", "_salt"]).where(F.col("s_id") > F.col("o_id"))
     edge_type = F.when(F.col("s_team") == F.col("o_team"), F.lit("shares_team")).otherwise(F.lit("plays_against"))
     agg = pairs.groupBy("s_id", "o_id", edge_type.alias("edge_type")).agg(
         F.count(F.lit(1)).alias("num_games"),

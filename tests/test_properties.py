@@ -261,3 +261,11 @@ def test_quarantine_job_on_odd_rows(spark, odd_dir, warehouse):
     assert reasons <= {"unknown_game", "bad_minutes"}
     mins = {r["min"] for r in bad.where("reason = 'bad_minutes'").collect()}
     assert mins and all(m.strip() == "" or not m.strip()[0].isdigit() or ":" in m for m in mins)
+
+
+def test_pair_edges_split_equals_unsplit(spark, odd_dir):
+    from dimfold.operators import graph as g
+    apps = graph.appearances(spark, odd_dir)
+    plain = g.pair_edges(apps, max_group_rows=None)
+    split = g.pair_edges(apps, max_group_rows=3)
+    assert spark_rows(split, json_columns=("properties",)) == spark_rows(plain, json_columns=("properties",))
