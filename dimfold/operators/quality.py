@@ -63,12 +63,22 @@ def enum_violations(df: DataFrame, column: str, allowed: Sequence[str]) -> DataF
 
 
 def check_keys(df: DataFrame, keys: Sequence[str], name: str) -> None:
-    """Raise ``DataQualityError`` if a key is NULL or repeated (one small action)."""
-    if null_key_rows(df, keys).limit(1).count():
-        raise DataQualityError(f"{name}: NULL in key {list(keys)}")
-    bad = key_violations(df, keys).limit(5).collect()
+    """Raise ``DataQualityError`` if a key is NULL or repeated.
+
+    One aggregate over the keys finds both (NULL keys group together), and
+    only up to five offending keys reach the driver.
+    """
+    any_null = None
+    for k in keys:
+        any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
+    bad = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+        .where((F.col("n_rows") > 1) | any_null)
+        .limit(5)
+        .collect()
+    )
     if bad:
-        raise DataQualityError(f"{name}: repeated key {list(keys)}, e.g. {[r.asDict() for r in bad]}")
+        raise DataQualityError(f"{name}: NULL or repeated key {list(keys)}, e.g. {[r.asDict() for r in bad]}")
 
 
 def check_domain(df: DataFrame, column: str, allowed: Sequence[str], name: str) -> None:

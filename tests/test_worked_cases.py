@@ -248,3 +248,16 @@ def test_team_vertices_dedupe(spark):
         [(10, "A", "n", "c", "arena1", 1950), (10, "A", "n", "c", "arena2 ", None), (20, "B", "m", "d", "x", 1960)], TEAMS)
     v = g.team_vertices(teams).collect()
     assert sorted(r.identifier for r in v) == ["10", "20"]
+
+
+def test_check_keys_and_domain(spark):
+    from dimfold.operators.quality import DataQualityError, check_domain, check_keys
+    ok = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    check_keys(ok, ["k"], "t")
+    check_domain(ok, "v", ["a", "b"], "t")
+    with pytest.raises(DataQualityError):
+        check_keys(spark.createDataFrame([(1, "a"), (1, "b")], "k long, v string"), ["k"], "t")
+    with pytest.raises(DataQualityError):
+        check_keys(spark.createDataFrame([(None, "a")], "k long, v string"), ["k"], "t")
+    with pytest.raises(DataQualityError):
+        check_domain(ok, "v", ["a"], "t")
