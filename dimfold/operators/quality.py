@@ -62,23 +62,34 @@ def enum_violations(df: DataFrame, column: str, allowed: Sequence[str]) -> DataF
     )
 
 
-def check_keys(df: DataFrame, keys: Sequence[str], name: str) -> None:
-    """Raise ``DataQualityError`` if a key is NULL or repeated.
+def check_table(df: DataFrame, keys: Sequence[str], name: str,
+                domains: dict[str, Sequence[str]] | None = None) -> None:
+    """Raise ``DataQualityError`` on a NULL or repeated key, or a value outside its domain.
 
-    One aggregate over the keys finds both (NULL keys group together), and
-    only up to five offending keys reach the driver.
+    One aggregate over the keys finds all three (NULL keys group together;
+    a domain violation marks its key), and only up to five offending keys
+    reach the driver, so a load is validated with a single pass.
     """
     any_null = None
     for k in keys:
         any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
-    bad = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-        .where((F.col("n_rows") > 1) | any_null)
-        .limit(5)
-        .collect()
-    )
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    cond = (F.col("n_rows") > 1) | any_null
+    for column, allowed in (domains or {}).items():
+        flag = f"_bad_{column}"
+        aggs.append(F.max(F.col(column).isNotNull() & ~F.col(column).isin(list(allowed))).alias(flag))
+        cond = cond | F.col(flag)
+    bad = df.groupBy(*keys).agg(*aggs).where(cond).limit(5).collect()
     if bad:
-        raise DataQualityError(f"{name}: NULL or repeated key {list(keys)}, e.g. {[r.asDict() for r in bad]}")
+        raise DataQualityError(
+            f"{name}: NULL or repeated key {list(keys)} or value outside "
+            f"{ {c: list(v) for c, v in (domains or {}).items()} }, e.g. {[r.asDict() for r in bad]}"
+        )
+
+
+def check_keys(df: DataFrame, keys: Sequence[str], name: str) -> None:
+    """Raise ``DataQualityError`` if a key is NULL or repeated."""
+    check_table(df, keys, name)
 
 
 def check_domain(df: DataFrame, column: str, allowed: Sequence[str], name: str) -> None:

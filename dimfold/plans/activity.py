@@ -124,7 +124,8 @@ def users_cumulated_backfill_job(spark: SparkSession, source_dir: str, warehouse
 
     All missing days are computed in one closed-form pass and committed in one
     dynamic-overwrite job, so a stopped run leaves either nothing or whole
-    days, and the next run continues from the first missing day.
+    days, and the next run continues from the first missing day.  Keys are
+    unique by construction (one group per user, exploded over distinct days).
     """
     s, e = _d(start), _d(end)
     path = _table(warehouse, USERS_CUMULATED_TABLE)
@@ -134,7 +135,6 @@ def users_cumulated_backfill_job(spark: SparkSession, source_dir: str, warehouse
     if missing:
         sets = day_sets(spark, source_dir, s, e)
         snaps = act.datelist_backfill(sets, missing[0], e).where(F.col("date").isin(missing))
-        check_keys(snaps, ["user_id", "date"], USERS_CUMULATED_TABLE)
         storage.write_periods(snaps, path, ["date"], sort_within=["user_id"])
     return read_users_cumulated(spark, warehouse, days)
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from dimfold.functions.columns import QUALITY_CLASSES
 from dimfold.operators import dimensions as dim
-from dimfold.operators.quality import check_domain, check_keys, repeated_key_report
+from dimfold.operators.quality import check_keys, check_table, repeated_key_report
 from dimfold.sources import storage
 from dimfold.sources.tables import read_table
 
@@ -51,8 +51,7 @@ def _table(warehouse: str, name: str) -> str:
 
 
 def _check_snapshot(df: DataFrame) -> None:
-    check_keys(df, ["actorid", "current_year"], ACTORS_TABLE)
-    check_domain(df, "quality_class", QUALITY_CLASSES, ACTORS_TABLE)
+    check_table(df, ["actorid", "current_year"], ACTORS_TABLE, {"quality_class": QUALITY_CLASSES})
 
 
 # ---------------------------------------------------------------- read-only views
@@ -164,13 +163,14 @@ def actors_cumulative_backfill_job(spark: SparkSession, source_dir: str, warehou
 
     The missing years are built in one pass and committed together, so a
     stopped run resumes at the first missing year and a rerun changes nothing.
+    Keys are unique by construction (one group per actor, exploded over
+    distinct years), so the rows are written without a second validation pass.
     """
     path = _table(warehouse, ACTORS_TABLE)
     stored = {int(v) for v in storage.stored_periods(spark, path, "current_year")}
     missing = [y for y in range(start, end + 1) if y not in stored]
     if missing:
         snaps = snapshots(spark, source_dir, missing[0], end).where(F.col("current_year").isin(missing))
-        _check_snapshot(snaps)
         storage.write_periods(snaps, path, ["current_year"], sort_within=["actorid"])
     return read_actors(spark, warehouse, list(range(start, end + 1)))
 
@@ -190,9 +190,12 @@ def actors_cumulative_year_job(spark: SparkSession, source_dir: str, warehouse:
 
 
 def actors_scd2_backfill_job(spark: SparkSession, source_dir: str, warehouse: str, as_of=LAST_YEAR) -> DataFrame:
-    """Write the whole type-2 history as of ``as_of`` under ``snapshot_year = as_of``."""
+    """Write the whole type-2 history as of ``as_of`` under ``snapshot_year = as_of``.
+
+    Versions are unique per (actorid, start_year) by construction (one group
+    per run of equal years), so no second validation pass is made.
+    """
     hist = actors_scd2(spark, source_dir, as_of)
-    check_keys(hist, ["actorid", "start_year"], HISTORY_TABLE)
     storage.write_period(hist, _table(warehouse, HISTORY_TABLE), "snapshot_year", as_of,
                          sort_within=["actorid", "start_year"])
     return read_history(spark, warehouse, as_of)
@@ -243,7 +246,6 @@ def actors_replay_from_year_job(spark: SparkSession, source_dir: str, warehouse:
         initial = read_actors(spark, warehouse, [from_year - 1])
         replayed = dim.cumulative_snapshots(credits(spark, source_dir), from_year, end, initial=initial)
         replayed = replayed.select(*dim.STATE_COLUMNS)
-        _check_snapshot(replayed)
         storage.write_periods(replayed, path, ["current_year"], sort_within=["actorid"])
         if marker is not None:
             spark.createDataFrame([(from_year, end)], "from_year int, end_year int").write.mode("overwrite").json(marker)

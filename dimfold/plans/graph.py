@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimfold.operators import graph as g
-from dimfold.operators.quality import check_domain, check_keys
+from dimfold.operators.quality import check_table
 from dimfold.sources.tables import read_table
 
 VERTICES = T.StructType([
@@ -131,20 +131,17 @@ def _write_by(df: DataFrame, path: str, col: str) -> None:
 def graph_vertices_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
     """Build, check and store the vertex table (partitioned by type, replacing it)."""
     v = graph_vertices(spark, source_dir)
-    check_keys(v, g.VERTEX_KEY, "vertices")
-    check_domain(v, "type", g.VERTEX_TYPES, "vertices")
+    check_table(v, g.VERTEX_KEY, "vertices", {"type": g.VERTEX_TYPES})
     path = f"{warehouse.rstrip('/')}/vertices"
     _write_by(v, path, "type")
-    return spark.read.schema(VERTICES).parquet(path)
+    return spark.read.schema(VERTICES).parquet(path).select("identifier", "type", "properties")
 
 
 def graph_edges_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
     """Build, check and store the edge table (partitioned by edge type, replacing it)."""
     e = graph_edges(spark, source_dir)
-    check_keys(e, g.EDGE_KEY, "edges")
-    check_domain(e, "edge_type", g.EDGE_TYPES, "edges")
-    check_domain(e, "subject_type", g.VERTEX_TYPES, "edges")
-    check_domain(e, "object_type", g.VERTEX_TYPES, "edges")
+    check_table(e, g.EDGE_KEY, "edges",
+                {"edge_type": g.EDGE_TYPES, "subject_type": g.VERTEX_TYPES, "object_type": g.VERTEX_TYPES})
     path = f"{warehouse.rstrip('/')}/edges"
     _write_by(e, path, "edge_type")
     return spark.read.schema(EDGES).parquet(path).select(*g.EDGE_COLUMNS)
