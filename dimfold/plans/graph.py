@@ -125,7 +125,8 @@ def graph_player_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write_by(df: DataFrame, path: str, col: str) -> None:
-    df.repartition(col).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(col).parquet(path)
+    # rebalance, not repartition: a large type is split over several writers
+    df.hint("rebalance", col).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(col).parquet(path)
 
 
 def graph_vertices_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:

@@ -50,10 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_periods(df: DataFrame, path: str, period_cols: Sequence[str], sort_within: Sequence[str] = ()) -> None:
     """Replace the partitions present in ``df`` and leave all others alone.
 
-    Rows are clustered by the period columns first so each task writes few
-    files, then sorted within partitions (never globally) for compression.
+    Rows are rebalanced by the period columns (each task writes few period
+    folders, and adaptive execution splits a large period over several tasks
+    instead of sending a whole period to one writer), then sorted within
+    partitions (never globally) for compression.
     """
-    out = df.repartition(*[F.col(c) for c in period_cols])
+    out = df.hint("rebalance", *period_cols)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (
