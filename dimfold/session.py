@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution (runtime re-planning, partition
-# coalescing, skew-join splitting), ANSI semantics and a UTC session clock so
-# that days do not move with the machine's zone.
+# coalescing, skew-join splitting) and a UTC session clock so that days do not
+# move with the machine's zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +19,11 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
+    # streaming state on local disk instead of executor memory, checkpointed
+    # as changelogs, so per-key state can outgrow the heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
