@@ -3,6 +3,7 @@ and plays_on edges; and the reports and algorithms over them."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,19 +131,28 @@ def _write_by(df: DataFrame, path: str, col: str) -> None:
 
 
 def graph_vertices_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
-    """Build, check and store the vertex table (partitioned by type, replacing it)."""
-    v = graph_vertices(spark, source_dir)
+    """Build, check and store the vertex table (partitioned by type, replacing it).
+
+    The table is built once and kept on executor disks while it is checked
+    and written (a lost block is rebuilt from its lineage).
+    """
+    v = graph_vertices(spark, source_dir).persist(StorageLevel.DISK_ONLY)
     check_table(v, g.VERTEX_KEY, "vertices", {"type": g.VERTEX_TYPES})
     path = f"{warehouse.rstrip('/')}/vertices"
     _write_by(v, path, "type")
+    v.unpersist()
     return spark.read.schema(VERTICES).parquet(path).select("identifier", "type", "properties")
 
 
 def graph_edges_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
-    """Build, check and store the edge table (partitioned by edge type, replacing it)."""
-    e = graph_edges(spark, source_dir)
+    """Build, check and store the edge table (partitioned by edge type, replacing it).
+
+    Built once and kept on executor disks while it is checked and written.
+    """
+    e = graph_edges(spark, source_dir).persist(StorageLevel.DISK_ONLY)
     check_table(e, g.EDGE_KEY, "edges",
                 {"edge_type": g.EDGE_TYPES, "subject_type": g.VERTEX_TYPES, "object_type": g.VERTEX_TYPES})
     path = f"{warehouse.rstrip('/')}/edges"
     _write_by(e, path, "edge_type")
+    e.unpersist()
     return spark.read.schema(EDGES).parquet(path).select(*g.EDGE_COLUMNS)

@@ -56,14 +56,15 @@ HOST_DAY_USERS = T.StructType([
 
 
 def users_cumulated_stream(spark: SparkSession, source_dir: str, warehouse: str, start=MONTH_START,
-                           end=MONTH_END, until_done: bool = True) -> DataFrame:
+                           end=MONTH_END, until_done: bool = True, max_files_per_trigger: int | None = None
+                           ) -> DataFrame:
     """Keep each user's active-date set current as events arrive.
 
     A streaming aggregation per user holds the set of its days (at most one
     entry per day of the range); each micro-batch emits the users it changed.
     Returns the current lists as of ``end``, newest day first.
     """
-    hits = user_hits(stream_table(spark, source_dir, "web_events"), start, end)
+    hits = user_hits(stream_table(spark, source_dir, "web_events", max_files_per_trigger), start, end)
     sets = hits.groupBy("user_id").agg(F.array_sort(F.collect_set("day")).alias("days"))
     _run(sets, "users_cumulated_stream", warehouse, "update", until_done=until_done)
     return read_users_cumulated_stream(spark, warehouse, end)
@@ -77,9 +78,10 @@ def read_users_cumulated_stream(spark: SparkSession, warehouse: str, as_of=MONTH
 
 
 def metric_array_stream(spark: SparkSession, source_dir: str, warehouse: str, month_start=MONTH_START,
-                        end=MONTH_END, until_done: bool = True) -> DataFrame:
+                        end=MONTH_END, until_done: bool = True, max_files_per_trigger: int | None = None
+                        ) -> DataFrame:
     """Keep each user's monthly hit array current: the batch array builder as a streaming aggregation."""
-    hits = user_hits(stream_table(spark, source_dir, "web_events"), month_start, end)
+    hits = user_hits(stream_table(spark, source_dir, "web_events", max_files_per_trigger), month_start, end)
     arrays = ma.metric_arrays(hits, month_start, end, METRIC_NAME)
     _run(arrays, "array_metrics_stream", warehouse, "update", until_done=until_done)
     schema = T.StructType([
@@ -90,14 +92,14 @@ def metric_array_stream(spark: SparkSession, source_dir: str, warehouse: str, mo
 
 
 def web_events_daily_hits_stream(spark: SparkSession, source_dir: str, warehouse: str,
-                                 until_done: bool = True) -> DataFrame:
+                                 until_done: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hits and exact distinct signed-in users per day and host, from a stream.
 
     Exact distinct counts need the users themselves, so the state is one
     counter per (day, host, user) spread over the state store's partitions;
     the final per-(day, host) totals are a small batch aggregate on read.
     """
-    ev = valid_events(stream_table(spark, source_dir, "web_events"))
+    ev = valid_events(stream_table(spark, source_dir, "web_events", max_files_per_trigger))
     per_user = ev.groupBy("event_day", F.lower("host").alias("host"), "user_id").agg(F.count(F.lit(1)).alias("n"))
     _run(per_user, "web_events_day_host_users", warehouse, "update", until_done=until_done)
     return read_daily_hits(spark, warehouse)
@@ -111,8 +113,8 @@ def read_daily_hits(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
-def fact_game_details_stream(spark: SparkSession, source_dir: str, warehouse: str, until_done: bool = True
-                             ) -> DataFrame:
+def fact_game_details_stream(spark: SparkSession, source_dir: str, warehouse: str, until_done: bool = True,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Load box scores into the fact table as they arrive.
 
     Keys seen in any earlier batch are dropped by streaming deduplication
@@ -121,7 +123,7 @@ def fact_game_details_stream(spark: SparkSession, source_dir: str, warehouse: st
     """
     from dimfold.sources.tables import read_table
 
-    details = stream_table(spark, source_dir, "game_details").dropDuplicates(fx.GRAIN)
+    details = stream_table(spark, source_dir, "game_details", max_files_per_trigger).dropDuplicates(fx.GRAIN)
     games = read_table(spark, source_dir, "games")
     facts = fx.fact_rows(details, games, deduped=True)
     _run(facts, "fct_game_details_stream", warehouse, "append", until_done=until_done)
