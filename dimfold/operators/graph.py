@@ -193,33 +193,33 @@ def degrees(pair_edges_df: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame, max_iterations: int = 200
+def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame, max_iterations: int = 500
                          ) -> DataFrame:
     """Label each vertex with the smallest vertex id reachable from it.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of that
-    label.  Every round is checkpointed to the session's checkpoint folder, so
-    lineage stays short and a lost executor only costs the current round.
+    Min-label propagation: each round a vertex takes the smallest label among
+    itself and its neighbours (one join of the edges with the labels on the
+    edge's source, then a partially aggregated minimum per vertex), so the
+    number of rounds is the graph's diameter.  Every join is keyed by vertex
+    id, never by label, so a giant component does not turn into one hot key.
+    Every round is checkpointed to the session's checkpoint folder, so lineage
+    stays short and a lost executor only costs the current round.  Raises if
+    the labels have not settled after ``max_iterations`` rounds.
     ``vertices``: ``id``; ``edges``: ``src, dst`` (either direction).
     """
     e = undirected(edges.select("src", "dst")).distinct().checkpoint()
     labels = vertices.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
         from_nbrs = e.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(from_nbrs).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.alias("x").join(best.alias("y"), F.col("x.label") == F.col("y.id"), "left").select(
-            F.col("x.id").alias("id"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
-        )
-        new = hop.checkpoint()
+        new = labels.unionByName(from_nbrs).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
         changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
+            # one row per component, joined back to its members; a giant
+            # component's members are split over tasks by adaptive skew-join handling
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-            return labels.join(sizes, "label").select(
-                "id", F.col("label").alias("component_id"), "component_size"
-            )
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+            return labels.join(sizes, "label").select("id", F.col("label").alias("component_id"), "component_size")
+    raise RuntimeError(f"connected components did not settle in {max_iterations} rounds")
 
 
 def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
