@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimfold.functions.columns import bits32, date_lit, typed_empty_array
@@ -114,19 +114,32 @@ def activity_bitmap(
     )
 
 
-def active_counts(day_sets: DataFrame, start: dt.date | str, end: dt.date | str, windows: dict[str, int] | None = None) -> DataFrame:
+def active_counts(day_sets: DataFrame, start: dt.date | str, end: dt.date | str, windows: dict[str, int] | None = None,
+                  method: str = "auto") -> DataFrame:
     """Distinct active users per day over trailing windows (default 1, 7 and 30 days).
 
-    Each user's days become a bit mask over the range; every (day, window)
-    count is then one conditional count in a single global aggregate, so the
-    users are scanned once and only one small row per task is shuffled.
+    ``method="mask"`` (the default for ranges up to 62 days): each user's days
+    become a bit mask, and every (day, window) count is one conditional count
+    in a single global aggregate, so users are scanned once and one small row
+    per task is shuffled.  ``method="intervals"`` works for any range: each
+    user's windows are merged into disjoint intervals by a fold over its
+    sorted days, the interval ends become +1/-1 events, and a running sum over
+    the (range-sized) day spine gives the counts.
     """
     windows = windows or {"dau": 1, "wau": 7, "mau": 30}
     s = dt.date.fromisoformat(start) if isinstance(start, str) else start
     e = dt.date.fromisoformat(end) if isinstance(end, str) else end
     n = (e - s).days + 1
-    if n > 62:
-        raise ValueError("active_counts covers at most 62 days per call; split the range")
+    if method == "auto":
+        method = "mask" if n <= 62 else "intervals"
+    if method == "mask":
+        if n > 62:
+            raise ValueError("the mask method covers at most 62 days; use method='intervals'")
+        return _active_counts_mask(day_sets, s, e, n, windows)
+    return _active_counts_intervals(day_sets, s, e, n, windows)
+
+
+def _active_counts_mask(day_sets, s, e, n, windows):
     sd = F.lit(s)
     in_range = F.filter("days", lambda x: (x >= sd) & (x <= F.lit(e)))
     mask = F.aggregate(
@@ -152,6 +165,51 @@ def active_counts(day_sets: DataFrame, start: dt.date | str, end: dt.date | str,
     return totals.select(F.inline(rows))
 
 
+def _merged_intervals(days: Column, width: int) -> Column:
+    """Disjoint [start, end] day intervals covering ``d .. d + width - 1`` for each sorted day."""
+    init = F.array().cast("array<struct<a:date,b:date>>")
+
+    def step(acc: Column, x: Column) -> Column:
+        last = F.try_element_at(acc, F.lit(-1))
+        extend = last.isNotNull() & (x <= F.date_add(last["b"], 1))
+        grown = F.concat(
+            F.slice(acc, 1, F.size(acc) - 1),
+            F.array(F.struct(last["a"].alias("a"), F.date_add(x, width - 1).alias("b"))),
+        )
+        return F.when(extend, grown).otherwise(
+            F.concat(acc, F.array(F.struct(x.alias("a"), F.date_add(x, width - 1).alias("b"))))
+        )
+
+    return F.aggregate(days, init, step)
+
+
+def _active_counts_intervals(day_sets, s, e, n, windows):
+    sd, ed = F.lit(s), F.lit(e)
+    in_range = F.filter("days", lambda x: (x >= sd) & (x <= ed))
+    events = None
+    for name, width in windows.items():
+        ev = day_sets.select(F.explode(_merged_intervals(in_range, width)).alias("iv")).select(
+            F.lit(name).alias("window"),
+            F.inline(F.array(
+                F.struct(F.col("iv.a").alias("day"), F.lit(1).alias("delta")),
+                F.struct(F.date_add("iv.b", 1).alias("day"), F.lit(-1).alias("delta")),
+            )),
+        )
+        events = ev if events is None else events.unionByName(ev)
+    spark = day_sets.sparkSession
+    spine = spark.range(1).select(F.explode(F.sequence(sd, ed)).alias("day"))
+    names = F.array(*[F.lit(w) for w in windows])
+    spine = spine.select("day", F.explode(names).alias("window"), F.lit(0).alias("delta"))
+    per_day = events.where(F.col("day") <= ed).unionByName(spine).groupBy("window", "day").agg(
+        F.sum("delta").alias("delta")
+    )
+    w = Window.partitionBy("window").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_day.withColumn("active", F.sum("delta").over(w)).where(F.col("day") >= sd)
+    return running.groupBy("day").pivot("window", list(windows)).agg(F.first("active")).select(
+        "day", *[F.col(name).cast("long").alias(name) for name in windows]
+    )
+
+
 def retention(day_sets: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Day-N retention by first-seen day.
 

@@ -261,3 +261,14 @@ def test_check_keys_and_domain(spark):
         check_keys(spark.createDataFrame([(None, "a")], "k long, v string"), ["k"], "t")
     with pytest.raises(DataQualityError):
         check_domain(ok, "v", ["a"], "t")
+
+
+def test_active_counts_methods_agree(spark, odd_dir):
+    from dimfold.plans import activity as plans
+    sets = plans.day_sets(spark, odd_dir)
+    a = act.active_counts(sets, D(2023, 1, 1), D(2023, 1, 31), method="mask")
+    b = act.active_counts(sets, D(2023, 1, 1), D(2023, 1, 31), method="intervals")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
+    long_range = act.active_counts(plans.day_sets(spark, odd_dir, D(2022, 11, 1), D(2023, 1, 31)),
+                                   D(2022, 11, 1), D(2023, 1, 31))
+    assert long_range.count() == 92
