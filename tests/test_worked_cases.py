@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from dimfold.operators import activity as act
 from dimfold.operators import dimensions as dim
