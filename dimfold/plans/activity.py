@@ -56,6 +56,11 @@ def datelists(spark: SparkSession, source_dir: str, as_of=MONTH_END, since=MONTH
     return act.datelists_as_of(day_sets(spark, source_dir, since, as_of), as_of)
 
 
+def datelist_snapshots(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
+    """Every daily date-list snapshot of ``[start, end]``, rebuilt from the log in one pass."""
+    return act.datelist_backfill(day_sets(spark, source_dir, start, end), start, end)
+
+
 def activity_bitmap(spark: SparkSession, source_dir: str, as_of=MONTH_END, since=MONTH_START) -> DataFrame:
     """32-day activity bitmap with monthly, weekly and daily flags (today = bit 31)."""
     return act.activity_bitmap(datelists(spark, source_dir, as_of, since), as_of)

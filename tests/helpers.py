@@ -32,12 +32,12 @@ def norm(v, json_cols=False):
         return round(float(v), 6)
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(recursive=False))
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
