@@ -193,6 +193,28 @@ def degrees(pair_edges_df: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def join_by_group_size(members: DataFrame, groups: DataFrame, key: str, size_col: str,
+                       max_broadcast_groups: int = 100_000) -> DataFrame:
+    """Join each member row to its group's row when some groups are huge.
+
+    ``groups`` holds one row per ``key`` with the group's member count in
+    ``size_col``.  A plain join on ``key`` would send all members of a giant
+    group to one task.  Instead, groups with more than ``total /
+    max_broadcast_groups`` members (so at most ``max_broadcast_groups`` of
+    them, whatever the data size) are broadcast and joined without a shuffle;
+    the members of all other groups, found by a broadcast anti join, take a
+    shuffled join in which no key holds more than that share of the rows.
+    """
+    total = groups.agg(F.sum(size_col)).first()[0] or 0
+    threshold = max(1, -(-total // max_broadcast_groups))
+    big = groups.where(F.col(size_col) > threshold)
+    hot = members.join(F.broadcast(big), key)
+    cold = members.join(F.broadcast(big.select(key)), key, "left_anti").join(
+        groups.where(F.col(size_col) <= threshold), key
+    )
+    return hot.unionByName(cold)
+
+
 def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame, max_iterations: int = 500
                          ) -> DataFrame:
     """Label each vertex with the smallest vertex id reachable from it.
@@ -204,7 +226,9 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     id, never by label, so a giant component does not turn into one hot key.
     Every round is checkpointed to the session's checkpoint folder, so lineage
     stays short and a lost executor only costs the current round.  Raises if
-    the labels have not settled after ``max_iterations`` rounds.
+    the labels have not settled after ``max_iterations`` rounds.  Component
+    sizes are attached with ``join_by_group_size``, so one giant component
+    does not land in a single task.
     ``vertices``: ``id``; ``edges``: ``src, dst`` (either direction).
     """
     e = undirected(edges.select("src", "dst")).distinct().checkpoint()
@@ -215,10 +239,9 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
         changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
-            # one row per component, joined back to its members; a giant
-            # component's members are split over tasks by adaptive skew-join handling
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-            return labels.join(sizes, "label").select("id", F.col("label").alias("component_id"), "component_size")
+            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
+            out = join_by_group_size(labels, sizes, "label", "component_size")
+            return out.select("id", F.col("label").alias("component_id"), "component_size")
     raise RuntimeError(f"connected components did not settle in {max_iterations} rounds")
 
 

@@ -271,3 +271,13 @@ def test_active_counts_methods_agree(spark, odd_dir):
     long_range = act.active_counts(plans.day_sets(spark, odd_dir, D(2022, 11, 1), D(2023, 1, 31)),
                                    D(2022, 11, 1), D(2023, 1, 31))
     assert long_range.count() == 92
+
+
+def test_join_by_group_size_matches_plain_join(spark):
+    from pyspark.sql import functions as F
+    members = spark.createDataFrame([(i, 1 if i < 90 else i) for i in range(100)], "id long, label long")
+    groups = members.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    plain = sorted(map(tuple, members.join(groups, "label").select("id", "label", "n").collect()))
+    for cap in (1, 5, 1000):
+        split = g.join_by_group_size(members, groups, "label", "n", max_broadcast_groups=cap)
+        assert sorted(map(tuple, split.select("id", "label", "n").collect())) == plain
