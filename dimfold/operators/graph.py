@@ -9,6 +9,7 @@ every vertex type.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -193,6 +194,18 @@ def degrees(pair_edges_df: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def kept_partitioned(df: DataFrame, column: str) -> DataFrame:
+    """A static input of an iterative job, hash-partitioned by ``column`` once.
+
+    Lineage is cut with a checkpoint, then the rows are hash-partitioned into
+    ``spark.sql.shuffle.partitions`` parts and kept on executor disks.  Joins
+    on ``column`` in later rounds then shuffle only the other (changing) side;
+    a lost block is rebuilt from the checkpoint.  Call ``unpersist`` when done.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.checkpoint().repartition(n, column).persist(StorageLevel.DISK_ONLY)
+
+
 def join_by_group_size(members: DataFrame, groups: DataFrame, key: str, size_col: str,
                        max_broadcast_groups: int = 100_000) -> DataFrame:
     """Join each member row to its group's row when some groups are huge.
@@ -231,7 +244,7 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     does not land in a single task.
     ``vertices``: ``id``; ``edges``: ``src, dst`` (either direction).
     """
-    e = undirected(edges.select("src", "dst")).distinct().checkpoint()
+    e = kept_partitioned(undirected(edges.select("src", "dst")).distinct(), "src")
     labels = vertices.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
         from_nbrs = e.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
@@ -239,6 +252,7 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
         changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
+            e.unpersist()
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
             out = join_by_group_size(labels, sizes, "label", "component_size")
             return out.select("id", F.col("label").alias("component_id"), "component_size")
@@ -254,6 +268,9 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
     directions of every undirected edge, so every vertex with an edge also
     has out-edges and only isolated vertices are dangling.
 
+    The normalised out-edges are kept hash-partitioned by source
+    (``kept_partitioned``), so a round shuffles only ``x``, never the edges.
+
     The fixed point ``r = (1 - d)/N + d * (P^T r + D/N)`` adds the same
     constant to every vertex, so ``r`` is proportional to the solution of
     ``x = 1 + d * P^T x`` (``x = 1`` on isolated vertices), and no global value
@@ -270,11 +287,8 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
     """
     v = vertices.select("id").distinct().checkpoint()
     totals = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    out = (
-        edges.join(totals, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
-        .repartition("src")
-        .checkpoint()
+    out = kept_partitioned(
+        edges.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")), "src"
     )
     # x is stored for vertices with edges; isolated vertices keep x = 1
     x = spark.createDataFrame([], "id long, x double")
@@ -298,6 +312,7 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
                 break
     scaled = x.select("id", (F.col("x") * F.lit(scale)).alias("x"))
     full = v.join(scaled, "id", "left").select("id", F.coalesce("x", F.lit(1.0)).alias("x")).checkpoint()
+    out.unpersist()
     total = full.agg(F.sum("x")).first()[0]
     if not total:
         return spark.createDataFrame([], "id long, rank double")
