@@ -162,53 +162,65 @@ def users_cumulated_day_job(spark: SparkSession, source_dir: str, warehouse: str
     return read_users_cumulated(spark, warehouse, [d])
 
 
-def read_array_metrics(spark: SparkSession, warehouse: str, version: int | None = None) -> DataFrame:
-    return storage.read_version(spark, _table(warehouse, ARRAY_METRICS_TABLE), ARRAY_METRICS, version)
+def array_metrics_slice(warehouse: str, month_start=MONTH_START, metric_name: str = METRIC_NAME) -> str:
+    """Folder of one (month, metric) slice of the monthly arrays.
+
+    Each slice is versioned on its own, so a daily upsert rewrites only the
+    current month of one metric, never the whole table.
+    """
+    return f"{_table(warehouse, ARRAY_METRICS_TABLE)}/month_start={_d(month_start).isoformat()}/metric_name={metric_name}"
+
+
+_SLICE_SCHEMA = T.StructType([ARRAY_METRICS["user_id"], ARRAY_METRICS["metric_array"]])
+
+
+def read_array_metrics(spark: SparkSession, warehouse: str, month_start=MONTH_START, metric_name: str = METRIC_NAME,
+                       version: int | None = None) -> DataFrame:
+    """The newest committed (or the given) version of one slice, with its key columns."""
+    rows = storage.read_version(spark, array_metrics_slice(warehouse, month_start, metric_name), _SLICE_SCHEMA,
+                                version)
+    return rows.select("user_id", F.lit(_d(month_start)).alias("month_start"),
+                       F.lit(metric_name).alias("metric_name"), "metric_array")
+
+
+def _write_slice(df: DataFrame, warehouse: str, month_start, metric_name: str, version: int) -> None:
+    storage.write_version(df.select("user_id", "metric_array"), array_metrics_slice(warehouse, month_start, metric_name),
+                          version)
 
 
 def metric_array_backfill_job(spark: SparkSession, source_dir: str, warehouse: str,
                               month_start=MONTH_START, end=MONTH_END) -> DataFrame:
-    """Rebuild the month's arrays from the raw log and store them as a new version.
+    """Rebuild a month's arrays from the raw log and store them as a new slice version.
 
-    Rows of other months and metrics in the current version are kept.  The
-    result depends only on the log, so a restarted run writes the same rows.
-    Keys stay unique by construction: the month's rows are one group per user
-    and replace every earlier row of that month and metric.
+    The result depends only on the log, so a restarted run writes the same
+    rows.  Keys are unique by construction (one group per user), and the new
+    version replaces every earlier row of that month and metric.
     """
-    path = _table(warehouse, ARRAY_METRICS_TABLE)
+    path = array_metrics_slice(warehouse, month_start)
     current = storage.latest_version(spark, path)
     dense = ma.metric_arrays(month_hits(spark, source_dir, month_start, end), month_start, end, METRIC_NAME)
-    target = read_array_metrics(spark, warehouse, current)
-    merged = storage.upsert(
-        target.where((F.col("month_start") != F.lit(_d(month_start))) | (F.col("metric_name") != METRIC_NAME)),
-        dense, ma.KEYS,
-    )
-    storage.write_version(merged, path, (current or 0) + 1)
-    return read_array_metrics(spark, warehouse).where(
-        (F.col("month_start") == F.lit(_d(month_start))) & (F.col("metric_name") == METRIC_NAME)
-    )
+    _write_slice(dense, warehouse, month_start, METRIC_NAME, (current or 0) + 1)
+    return read_array_metrics(spark, warehouse, month_start)
 
 
 def metric_array_update_job(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
                             month_start=MONTH_START, pad_late: bool = True) -> DataFrame:
-    """Upsert one day's hit counts into the monthly arrays as a new table version.
+    """Upsert one day's hit counts into the month's arrays as a new slice version.
 
-    The newest committed version is read and a new one written beside it, so
-    the input is never overwritten while being read; rerunning a day rewrites
-    the same slot and leaves the rows unchanged.
+    Only the month's slice is read (its newest committed version) and a new
+    version is written beside it, so the input is never overwritten while being
+    read; rerunning a day rewrites the same slot and leaves the rows unchanged.
     """
     d = _d(day)
-    path = _table(warehouse, ARRAY_METRICS_TABLE)
+    path = array_metrics_slice(warehouse, month_start)
     current = storage.latest_version(spark, path)
-    state = read_array_metrics(spark, warehouse, current)
+    state = read_array_metrics(spark, warehouse, month_start, METRIC_NAME, current)
     counts = ma.day_counts(month_hits(spark, source_dir, d, d), d)
     updates = ma.advance_metric_arrays(state, counts, month_start, d, METRIC_NAME, pad_late=pad_late)
     merged = storage.upsert(state, updates, ma.KEYS)
     check_keys(merged, ma.KEYS, ARRAY_METRICS_TABLE)
-    storage.write_version(merged, path, (current or 0) + 1)
-    return read_array_metrics(spark, warehouse).where(
-        (F.col("month_start") == F.lit(_d(month_start))) & (F.col("metric_name") == METRIC_NAME)
-    )
+    _write_slice(merged, warehouse, month_start, METRIC_NAME, (current or 0) + 1)
+    return read_array_metrics(spark, warehouse, month_start)
 
 
 def daily_activity_run(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,

@@ -104,7 +104,7 @@ def test_metric_array_update_and_rerun(spark, odd_dir, warehouse):
     expected = rows(activity.metric_arrays(spark, odd_dir, D31))
     assert rows(out) == expected
     assert rows(activity.metric_array_update_job(spark, odd_dir, warehouse, D31)) == expected
-    assert len(storage.committed_versions(spark, f"{warehouse}/array_metrics")) == 3
+    assert len(storage.committed_versions(spark, activity.array_metrics_slice(warehouse))) == 3
 
 
 def test_daily_run_equals_bitmap(spark, odd_dir, warehouse):
