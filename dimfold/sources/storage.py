@@ -7,7 +7,9 @@ Three layouts, all safe to repeat:
   rerun of a period gives the same partition.
 * versioned tables (``write_version``): each upsert writes a new, complete
   version folder next to the one it read, so the input is never overwritten
-  while it is being read.  Readers take the newest committed version.
+  while it is being read.  Readers take the newest committed version.  A
+  large table is versioned per slice (one folder per month and metric for
+  the monthly arrays), so an upsert rewrites only the slice it touches.
 * changelogs (``write_changelog_batch``): a streaming sink writes each
   micro-batch into its own folder, replacing it on replay, and readers keep
   the latest row per key.
