@@ -281,3 +281,13 @@ def test_join_by_group_size_matches_plain_join(spark):
     for cap in (1, 5, 1000):
         split = g.join_by_group_size(members, groups, "label", "n", max_broadcast_groups=cap)
         assert sorted(map(tuple, split.select("id", "label", "n").collect())) == plain
+
+
+def test_cli_runs_a_query_and_a_job(spark, small_dir, warehouse, tmp_path):
+    from dimfold import cli
+    out = str(tmp_path / "bitmap")
+    cli.main(["activity_bitmap", "--source", small_dir, "--output", out, "--as-of", "2023-01-31"])
+    from dimfold.plans import activity as plans
+    assert spark.read.parquet(out).count() == plans.activity_bitmap(spark, small_dir).count()
+    cli.main(["actors_scd2_backfill_job", "--source", small_dir, "--warehouse", warehouse, "--as-of", "2021"])
+    assert spark.read.parquet(f"{warehouse}/actors_history_scd").count() > 0
