@@ -206,6 +206,37 @@ def kept_partitioned(df: DataFrame, column: str) -> DataFrame:
     return df.checkpoint().repartition(n, column).persist(StorageLevel.DISK_ONLY)
 
 
+def split_by_source_degree(edges: DataFrame, max_broadcast_vertices: int = 100_000):
+    """Split static edges into (cold, hot, hubs) for joins on ``src`` repeated every round.
+
+    Hubs are sources with more than ``edges / max_broadcast_vertices`` edges,
+    so there are at most ``max_broadcast_vertices`` of them.  ``cold`` (edges
+    of all other sources) is kept hash-partitioned by ``src``; ``hot`` (the
+    hubs' edges) keeps its spread-out layout and is joined against a
+    broadcast of just the hubs' values (``join_on_source``), so no task holds
+    a hub's whole edge list.  Without hubs, ``hot`` and ``hubs`` are None.
+    """
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    total = degree.agg(F.sum("_deg")).first()[0] or 0
+    threshold = max(1, -(-total // max_broadcast_vertices))
+    hubs = degree.where(F.col("_deg") > threshold).select("src").checkpoint()
+    if hubs.limit(1).count() == 0:
+        return kept_partitioned(edges, "src"), None, None
+    hot = edges.join(F.broadcast(hubs), "src", "left_semi").checkpoint()
+    cold = kept_partitioned(edges.join(F.broadcast(hubs), "src", "left_anti"), "src")
+    return cold, hot, hubs
+
+
+def join_on_source(cold: DataFrame, hot: DataFrame | None, hubs: DataFrame | None, values: DataFrame,
+                   how: str) -> DataFrame:
+    """Join split edges to per-vertex ``values`` (one row per ``src``)."""
+    out = cold.join(values, "src", how)
+    if hot is not None:
+        hub_values = values.join(F.broadcast(hubs), "src", "left_semi")
+        out = out.unionByName(hot.join(F.broadcast(hub_values), "src", how))
+    return out
+
+
 def join_by_group_size(members: DataFrame, groups: DataFrame, key: str, size_col: str,
                        max_broadcast_groups: int = 100_000) -> DataFrame:
     """Join each member row to its group's row when some groups are huge.
@@ -228,15 +259,16 @@ def join_by_group_size(members: DataFrame, groups: DataFrame, key: str, size_col
     return hot.unionByName(cold)
 
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame, max_iterations: int = 500
-                         ) -> DataFrame:
+def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame, max_iterations: int = 500,
+                         max_broadcast_vertices: int = 100_000) -> DataFrame:
     """Label each vertex with the smallest vertex id reachable from it.
 
     Min-label propagation: each round a vertex takes the smallest label among
     itself and its neighbours (one join of the edges with the labels on the
     edge's source, then a partially aggregated minimum per vertex), so the
     number of rounds is the graph's diameter.  Every join is keyed by vertex
-    id, never by label, so a giant component does not turn into one hot key.
+    id, never by label, so a giant component does not turn into one hot key,
+    and hub vertices' edges are split off (``split_by_source_degree``).
     Every round is checkpointed to the session's checkpoint folder, so lineage
     stays short and a lost executor only costs the current round.  Raises if
     the labels have not settled after ``max_iterations`` rounds.  Component
@@ -244,15 +276,17 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     does not land in a single task.
     ``vertices``: ``id``; ``edges``: ``src, dst`` (either direction).
     """
-    e = kept_partitioned(undirected(edges.select("src", "dst")).distinct(), "src")
+    cold, hot, hubs = split_by_source_degree(undirected(edges.select("src", "dst")).distinct(), max_broadcast_vertices)
     labels = vertices.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
-        from_nbrs = e.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
+        from_nbrs = join_on_source(cold, hot, hubs, labels.withColumnRenamed("id", "src"), "inner").select(
+            F.col("dst").alias("id"), "label"
+        )
         new = labels.unionByName(from_nbrs).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
         changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
-            e.unpersist()
+            cold.unpersist()
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
             out = join_by_group_size(labels, sizes, "label", "component_size")
             return out.select("id", F.col("label").alias("component_id"), "component_size")
@@ -260,7 +294,7 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
 
 
 def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
-             check_every: int = 4, max_iterations: int = 500) -> DataFrame:
+             check_every: int = 4, max_iterations: int = 500, max_broadcast_vertices: int = 100_000) -> DataFrame:
     """Weighted PageRank of an undirected graph; isolated vertices spread their
     mass uniformly, and ranks sum to 1.
 
@@ -269,7 +303,8 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
     has out-edges and only isolated vertices are dangling.
 
     The normalised out-edges are kept hash-partitioned by source
-    (``kept_partitioned``), so a round shuffles only ``x``, never the edges.
+    (``split_by_source_degree``; hubs' edges stay spread and meet a broadcast
+    of the hubs' values), so a round shuffles only ``x``, never the edges.
 
     The fixed point ``r = (1 - d)/N + d * (P^T r + D/N)`` adds the same
     constant to every vertex, so ``r`` is proportional to the solution of
@@ -287,8 +322,9 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
     """
     v = vertices.select("id").distinct().checkpoint()
     totals = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    out = kept_partitioned(
-        edges.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")), "src"
+    cold, hot, hubs = split_by_source_degree(
+        edges.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")),
+        max_broadcast_vertices,
     )
     # x is stored for vertices with edges; isolated vertices keep x = 1
     x = spark.createDataFrame([], "id long, x double")
@@ -296,7 +332,7 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
     scale = 1.0
     for rounds in range(1, max_iterations + 1):
         src_x = x.select(F.col("id").alias("src"), "x")
-        contrib = out.join(src_x, "src", "left").groupBy(F.col("dst").alias("id")).agg(
+        contrib = join_on_source(cold, hot, hubs, src_x, "left").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.coalesce(F.col("x"), F.lit(1.0)) * F.col("p")).alias("_c")
         )
         x = contrib.select("id", (F.lit(1.0) + F.lit(damping) * F.col("_c")).alias("x"))
@@ -312,7 +348,7 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
                 break
     scaled = x.select("id", (F.col("x") * F.lit(scale)).alias("x"))
     full = v.join(scaled, "id", "left").select("id", F.coalesce("x", F.lit(1.0)).alias("x")).checkpoint()
-    out.unpersist()
+    cold.unpersist()
     total = full.agg(F.sum("x")).first()[0]
     if not total:
         return spark.createDataFrame([], "id long, rank double")
