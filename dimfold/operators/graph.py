@@ -194,7 +194,7 @@ def degrees(pair_edges_df: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def kept_partitioned(df: DataFrame, column: str) -> DataFrame:
+def kept_partitioned(df: DataFrame, column: str, checkpointed: bool = False) -> DataFrame:
     """A static input of an iterative job, hash-partitioned by ``column`` once.
 
     Lineage is cut with a checkpoint, then the rows are hash-partitioned into
@@ -203,27 +203,32 @@ def kept_partitioned(df: DataFrame, column: str) -> DataFrame:
     a lost block is rebuilt from the checkpoint.  Call ``unpersist`` when done.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.checkpoint().repartition(n, column).persist(StorageLevel.DISK_ONLY)
+    base = df if checkpointed else df.checkpoint()
+    return base.repartition(n, column).persist(StorageLevel.DISK_ONLY)
 
 
-def split_by_source_degree(edges: DataFrame, max_broadcast_vertices: int = 100_000):
+def split_by_source_degree(edges: DataFrame, hub_degree: int | None = None):
     """Split static edges into (cold, hot, hubs) for joins on ``src`` repeated every round.
 
-    Hubs are sources with more than ``edges / max_broadcast_vertices`` edges,
-    so there are at most ``max_broadcast_vertices`` of them.  ``cold`` (edges
-    of all other sources) is kept hash-partitioned by ``src``; ``hot`` (the
-    hubs' edges) keeps its spread-out layout and is joined against a
-    broadcast of just the hubs' values (``join_on_source``), so no task holds
-    a hub's whole edge list.  Without hubs, ``hot`` and ``hubs`` are None.
+    A hub is a source whose edges alone exceed an average partition (more
+    than ``edges / spark.sql.shuffle.partitions``, or ``hub_degree`` when
+    given), so there are fewer hubs than partitions.  ``cold`` (edges of all
+    other sources) is kept hash-partitioned by ``src``; ``hot`` (the hubs'
+    edges) keeps its spread-out layout and is joined against a broadcast of
+    just the hubs' values (``join_on_source``), so no task holds a hub's whole
+    edge list.  Without hubs, ``hot`` and ``hubs`` are None.
     """
+    edges = edges.checkpoint()
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    total = degree.agg(F.sum("_deg")).first()[0] or 0
-    threshold = max(1, -(-total // max_broadcast_vertices))
-    hubs = degree.where(F.col("_deg") > threshold).select("src").checkpoint()
+    if hub_degree is None:
+        total = degree.agg(F.sum("_deg")).first()[0] or 0
+        parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hub_degree = max(1, -(-total // parts))
+    hubs = degree.where(F.col("_deg") > hub_degree).select("src").checkpoint()
     if hubs.limit(1).count() == 0:
-        return kept_partitioned(edges, "src"), None, None
-    hot = edges.join(F.broadcast(hubs), "src", "left_semi").checkpoint()
-    cold = kept_partitioned(edges.join(F.broadcast(hubs), "src", "left_anti"), "src")
+        return kept_partitioned(edges, "src", checkpointed=True), None, None
+    hot = edges.join(F.broadcast(hubs), "src", "left_semi")
+    cold = kept_partitioned(edges.join(F.broadcast(hubs), "src", "left_anti"), "src", checkpointed=True)
     return cold, hot, hubs
 
 
@@ -260,7 +265,7 @@ def join_by_group_size(members: DataFrame, groups: DataFrame, key: str, size_col
 
 
 def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame, max_iterations: int = 500,
-                         max_broadcast_vertices: int = 100_000) -> DataFrame:
+                         hub_degree: int | None = None) -> DataFrame:
     """Label each vertex with the smallest vertex id reachable from it.
 
     Min-label propagation: each round a vertex takes the smallest label among
@@ -276,7 +281,7 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     does not land in a single task.
     ``vertices``: ``id``; ``edges``: ``src, dst`` (either direction).
     """
-    cold, hot, hubs = split_by_source_degree(undirected(edges.select("src", "dst")).distinct(), max_broadcast_vertices)
+    cold, hot, hubs = split_by_source_degree(undirected(edges.select("src", "dst")).distinct(), hub_degree)
     labels = vertices.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
         from_nbrs = join_on_source(cold, hot, hubs, labels.withColumnRenamed("id", "src"), "inner").select(
@@ -294,7 +299,7 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
 
 
 def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
-             check_every: int = 4, max_iterations: int = 500, max_broadcast_vertices: int = 100_000) -> DataFrame:
+             check_every: int = 4, max_iterations: int = 500, hub_degree: int | None = None) -> DataFrame:
     """Weighted PageRank of an undirected graph; isolated vertices spread their
     mass uniformly, and ranks sum to 1.
 
@@ -321,10 +326,11 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
     times ``tol``.
     """
     v = vertices.select("id").distinct().checkpoint()
+    edges = edges.checkpoint()
     totals = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     cold, hot, hubs = split_by_source_degree(
         edges.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")),
-        max_broadcast_vertices,
+        hub_degree,
     )
     # x is stored for vertices with edges; isolated vertices keep x = 1
     x = spark.createDataFrame([], "id long, x double")

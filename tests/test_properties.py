@@ -275,12 +275,12 @@ def test_graph_algorithms_with_hub_split(spark, small_dir):
     from dimfold.operators import graph as g
     players, edges = graph._pair_graph(spark, small_dir, "shares_team")
     plain = rows(g.connected_components(spark, players, edges))
-    split = rows(g.connected_components(spark, players, edges, max_broadcast_vertices=10_000_000))
+    split = rows(g.connected_components(spark, players, edges, hub_degree=1))
     assert split == plain
     players, edges = graph._pair_graph(spark, small_dir, "plays_against")
     e = g.undirected(edges, weight="weight")
     a = {r.id: r.rank for r in g.pagerank(spark, players, e).collect()}
-    b = {r.id: r.rank for r in g.pagerank(spark, players, e, max_broadcast_vertices=10_000_000).collect()}
+    b = {r.id: r.rank for r in g.pagerank(spark, players, e, hub_degree=1).collect()}
     assert a.keys() == b.keys()
     for k in a:
         assert b[k] == pytest.approx(a[k], rel=1e-4)
