@@ -38,14 +38,15 @@ def date_lit(d: dt.date | str) -> Column:
 
 
 def is_valid_event_time(c: Column | str) -> Column:
-    """True when the text has the event-time form and names a real instant."""
+    """True when the text has the event-time form and its first ten characters name a day."""
     c = as_col(c)
-    return (
-        c.isNotNull()
-        & c.rlike(EVENT_TIME_PATTERN)
-        & F.substring(c, 1, 10).try_cast("date").isNotNull()
-        & c.try_cast("timestamp_ntz").isNotNull()
-    )
+    return c.isNotNull() & c.rlike(EVENT_TIME_PATTERN) & F.substring(c, 1, 10).try_cast("date").isNotNull()
+
+
+def is_typed_event_time(c: Column | str) -> Column:
+    """A valid event time that also converts to a timestamp (a real time of day)."""
+    c = as_col(c)
+    return is_valid_event_time(c) & c.try_cast("timestamp_ntz").isNotNull()
 
 
 def event_day(c: Column | str) -> Column:
@@ -55,7 +56,7 @@ def event_day(c: Column | str) -> Column:
 
 
 def event_timestamp(c: Column | str) -> Column:
-    """The instant as a zone-less timestamp (NULL if invalid)."""
+    """The instant as a zone-less timestamp (NULL if it has no valid form or time)."""
     c = as_col(c)
     return F.when(is_valid_event_time(c), c.try_cast("timestamp_ntz"))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimfold.functions.columns import date_lit, event_day, event_timestamp, is_valid_event_time
+from dimfold.functions.columns import date_lit, event_day, event_timestamp, is_typed_event_time, is_valid_event_time
 
 # Source tags for site hosts, compared after trimming and lower-casing.
 HOST_SOURCES = {
@@ -67,8 +67,12 @@ def active_user_days(events: DataFrame, start: dt.date | str | None = None, end:
 
 
 def parse_events(events: DataFrame) -> DataFrame:
-    """Typed events: ``event_time`` as timestamp_ntz, ``event_day``, lower-case host."""
-    return events.where(is_valid_event_time("event_time")).select(
+    """Typed events: ``event_time`` as timestamp_ntz, ``event_day``, lower-case host.
+
+    Rows whose time cannot be typed (malformed, or an impossible time of day)
+    are left to ``rejected_events``.
+    """
+    return events.where(is_typed_event_time("event_time")).select(
         "url",
         "referrer",
         "user_id",
@@ -81,7 +85,7 @@ def parse_events(events: DataFrame) -> DataFrame:
 
 def rejected_events(events: DataFrame) -> DataFrame:
     """Raw rows that ``parse_events`` drops, with the reason."""
-    return events.where(~F.coalesce(is_valid_event_time("event_time"), F.lit(False))).withColumn(
+    return events.where(~F.coalesce(is_typed_event_time("event_time"), F.lit(False))).withColumn(
         "reason",
         F.when(F.col("event_time").isNull(), F.lit("null_event_time")).otherwise(F.lit("bad_event_time")),
     )

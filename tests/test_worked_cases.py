@@ -291,3 +291,15 @@ def test_cli_runs_a_query_and_a_job(spark, small_dir, warehouse, tmp_path):
     assert spark.read.parquet(out).count() == plans.activity_bitmap(spark, small_dir).count()
     cli.main(["actors_scd2_backfill_job", "--source", small_dir, "--warehouse", warehouse, "--as-of", "2021"])
     assert spark.read.parquet(f"{warehouse}/actors_history_scd").count() > 0
+
+
+def test_event_time_forms(spark):
+    from dimfold.functions.columns import event_day, event_timestamp, is_typed_event_time, is_valid_event_time
+    # made-up timestamps covering each form, including an impossible time of day
+    texts = ["2023-01-05 10:11:12.123456", "2023-01-05 10:11:12", "2023-01-05T10:11:12", "2023-1-5 10:11:12",
+             "2023-02-30 10:11:12", "2023-01-05 25:61:61", None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(is_valid_event_time("t"), is_typed_event_time("t"), event_day("t"), event_timestamp("t")).collect()
+    assert [r[0] for r in got] == [True, True, False, False, False, True, False, False]
+    assert [r[1] for r in got] == [True, True, False, False, False, False, False, False]
+    assert got[5][2] == D(2023, 1, 5) and got[5][3] is None
