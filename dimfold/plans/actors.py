@@ -231,22 +231,35 @@ def actors_yearly_run(spark: SparkSession, source_dir: str, warehouse: str, year
 
 
 def actors_replay_from_year_job(spark: SparkSession, source_dir: str, warehouse: str, from_year=2000,
-                                end=LAST_YEAR, run_id: str | None = None) -> DataFrame:
+                                end=LAST_YEAR, run_id: str | None = None, chunk_years: int | None = None
+                                ) -> DataFrame:
     """Rewrite snapshots ``from_year..end`` after a correction to year ``from_year``.
 
     Starts from the stored snapshot of ``from_year - 1`` (read, never
-    rewritten) and the credits of the replayed years, builds every replayed
-    year in one pass, and commits them in one job.  A marker written after the
-    commit under ``run_id`` lets a restart of the same replay skip work already
-    done; without ``run_id`` the replay always runs.
+    rewritten) and the credits of the replayed years, and builds the replayed
+    years in closed form.  By default all years are committed in one job.
+    With ``chunk_years``, years are committed that many at a time, each chunk
+    continuing from the snapshot the previous chunk wrote; with ``run_id``, a
+    progress marker after each commit lets a restarted replay continue at the
+    first year this run has not yet rewritten (and makes a finished replay a
+    no-op).
     """
     path = _table(warehouse, ACTORS_TABLE)
-    marker = f"{path}/_replay_{run_id}" if run_id else None
-    if marker is None or not storage.path_exists(spark, marker):
-        initial = read_actors(spark, warehouse, [from_year - 1])
-        replayed = dim.cumulative_snapshots(credits(spark, source_dir), from_year, end, initial=initial)
-        replayed = replayed.select(*dim.STATE_COLUMNS)
-        storage.write_periods(replayed, path, ["current_year"], sort_within=["actorid"])
-        if marker is not None:
-            spark.createDataFrame([(from_year, end)], "from_year int, end_year int").write.mode("overwrite").json(marker)
+    progress = f"{path}/_replay_{run_id}" if run_id else None
+    done_through = from_year - 1
+    if progress is not None:
+        marks = [int(n.split("=")[1]) for n in storage.list_children(spark, progress) if n.startswith("through=")]
+        done_through = max(marks, default=from_year - 1)
+    step = chunk_years or (end - from_year + 1)
+    first = done_through + 1
+    while first <= end:
+        last = min(end, first + step - 1)
+        initial = read_actors(spark, warehouse, [first - 1])
+        replayed = dim.cumulative_snapshots(credits(spark, source_dir), first, last, initial=initial)
+        storage.write_periods(replayed.select(*dim.STATE_COLUMNS), path, ["current_year"], sort_within=["actorid"])
+        if progress is not None:
+            spark.createDataFrame([(first, last)], "from_year int, to_year int").write.mode("overwrite").json(
+                f"{progress}/through={last}"
+            )
+        first = last + 1
     return read_actors(spark, warehouse, list(range(from_year, end + 1)))

@@ -284,3 +284,13 @@ def test_graph_algorithms_with_hub_split(spark, small_dir):
     assert a.keys() == b.keys()
     for k in a:
         assert b[k] == pytest.approx(a[k], rel=1e-4)
+
+
+def test_replay_in_chunks_resumes(spark, small_dir, warehouse):
+    actors.actors_cumulative_backfill_job(spark, small_dir, warehouse, 1999, 1999)
+    # a first run that stops after 2000-2004 is stood in by replaying only that far
+    actors.actors_replay_from_year_job(spark, small_dir, warehouse, 2000, 2004, run_id="r", chunk_years=5)
+    out = actors.actors_replay_from_year_job(spark, small_dir, warehouse, 2000, 2021, run_id="r", chunk_years=5)
+    assert storage.stored_periods(spark, f"{warehouse}/actors/_replay_r", "through") == ["2004", "2009", "2014", "2019", "2021"]
+    closed = actors.snapshots(spark, small_dir, 2000, 2021)
+    assert rows(out.select(*closed.columns)) == rows(closed)
