@@ -84,11 +84,18 @@ def metric_array_stream(spark: SparkSession, source_dir: str, warehouse: str, mo
     hits = user_hits(stream_table(spark, source_dir, "web_events", max_files_per_trigger), month_start, end)
     arrays = ma.metric_arrays(hits, month_start, end, METRIC_NAME)
     _run(arrays, "array_metrics_stream", warehouse, "update", until_done=until_done)
-    schema = T.StructType([
-        T.StructField("user_id", T.LongType()), T.StructField("month_start", T.DateType()),
-        T.StructField("metric_name", T.StringType()), T.StructField("metric_array", T.ArrayType(T.IntegerType())),
-    ])
-    return storage.read_changelog(spark, f"{warehouse.rstrip('/')}/array_metrics_stream", schema, ma.KEYS)
+    return read_metric_array_stream(spark, warehouse)
+
+
+ARRAY_METRICS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("month_start", T.DateType()),
+    T.StructField("metric_name", T.StringType()), T.StructField("metric_array", T.ArrayType(T.IntegerType())),
+])
+
+
+def read_metric_array_stream(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The current monthly arrays kept by ``metric_array_stream``."""
+    return storage.read_changelog(spark, f"{warehouse.rstrip('/')}/array_metrics_stream", ARRAY_METRICS, ma.KEYS)
 
 
 def web_events_daily_hits_stream(spark: SparkSession, source_dir: str, warehouse: str,
@@ -127,7 +134,12 @@ def fact_game_details_stream(spark: SparkSession, source_dir: str, warehouse: st
     games = read_table(spark, source_dir, "games")
     facts = fx.fact_rows(details, games, deduped=True)
     _run(facts, "fct_game_details_stream", warehouse, "append", until_done=until_done)
+    return read_fact_stream(spark, warehouse, facts.schema)
+
+
+def read_fact_stream(spark: SparkSession, warehouse: str, schema: T.StructType) -> DataFrame:
+    """The fact rows loaded so far by ``fact_game_details_stream``."""
     table = f"{warehouse.rstrip('/')}/fct_game_details_stream"
     if not storage.list_children(spark, table):
-        return spark.createDataFrame([], facts.schema)
+        return spark.createDataFrame([], schema)
     return spark.read.option("basePath", table).parquet(table).select(*fx.FACT_COLUMNS)
