@@ -194,41 +194,50 @@ def degrees(pair_edges_df: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def kept_partitioned(df: DataFrame, column: str, checkpointed: bool = False) -> DataFrame:
+def kept_partitioned(df: DataFrame, column: str, checkpointed: bool = False, partitions: int | None = None
+                     ) -> DataFrame:
     """A static input of an iterative job, hash-partitioned by ``column`` once.
 
     Lineage is cut with a checkpoint, then the rows are hash-partitioned into
-    ``spark.sql.shuffle.partitions`` parts and kept on executor disks.  Joins
+    ``partitions`` parts (default ``spark.sql.shuffle.partitions``) and kept
+    on executor disks.  Joins
     on ``column`` in later rounds then shuffle only the other (changing) side;
     a lost block is rebuilt from the checkpoint.  Call ``unpersist`` when done.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = df if checkpointed else df.checkpoint()
     return base.repartition(n, column).persist(StorageLevel.DISK_ONLY)
 
 
+EDGES_PER_PARTITION = 1_000_000
+
+
 def split_by_source_degree(edges: DataFrame, hub_degree: int | None = None):
     """Split static edges into (cold, hot, hubs) for joins on ``src`` repeated every round.
 
-    A hub is a source whose edges alone exceed an average partition (more
-    than ``edges / spark.sql.shuffle.partitions``, or ``hub_degree`` when
-    given), so there are fewer hubs than partitions.  ``cold`` (edges of all
-    other sources) is kept hash-partitioned by ``src``; ``hot`` (the hubs'
-    edges) keeps its spread-out layout and is joined against a broadcast of
-    just the hubs' values (``join_on_source``), so no task holds a hub's whole
-    edge list.  Without hubs, ``hot`` and ``hubs`` are None.
+    The edges are laid out in about one partition per million edges (at most
+    ``spark.sql.shuffle.partitions``), since every later round shuffles its
+    other side into that many parts.  A hub is a source whose edges alone
+    exceed an average partition (or ``hub_degree`` when given), so there are
+    fewer hubs than partitions.  ``cold`` (edges of all other sources) is kept
+    hash-partitioned by ``src``; ``hot`` (the hubs' edges) keeps its
+    spread-out layout and is joined against a broadcast of just the hubs'
+    values (``join_on_source``), so no task holds a hub's whole edge list.
+    Without hubs, ``hot`` and ``hubs`` are None.
     """
     edges = edges.checkpoint()
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    total = degree.agg(F.sum("_deg")).first()[0] or 0
+    cap = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(cap, -(-total // EDGES_PER_PARTITION)))
     if hub_degree is None:
-        total = degree.agg(F.sum("_deg")).first()[0] or 0
-        parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hub_degree = max(1, -(-total // parts))
     hubs = degree.where(F.col("_deg") > hub_degree).select("src").checkpoint()
     if hubs.limit(1).count() == 0:
-        return kept_partitioned(edges, "src", checkpointed=True), None, None
+        return kept_partitioned(edges, "src", checkpointed=True, partitions=parts), None, None
     hot = edges.join(F.broadcast(hubs), "src", "left_semi")
-    cold = kept_partitioned(edges.join(F.broadcast(hubs), "src", "left_anti"), "src", checkpointed=True)
+    cold = kept_partitioned(edges.join(F.broadcast(hubs), "src", "left_anti"), "src", checkpointed=True,
+                            partitions=parts)
     return cold, hot, hubs
 
 
