@@ -1,0 +1,88 @@
+"""Bigram counts in a compact trie: word, then the words that came before it.
+
+The second level holds the predecessors of all words in one sorted sequence in
+Elias-Fano coding, where a predecessor counts relative to its word, and one
+quantised probability for each.  The pointers from words to it are monotone and
+coded alike.  Levels are memory-mapped from an unnamed temporary file, so the
+system may page them out.
+"""
+
+from __future__ import annotations
+
+import tempfile
+
+import numpy as np
+
+STEP = 2.0 ** -11  # of log10, to which probabilities are rounded
+
+
+def _mapped(values: np.ndarray) -> np.ndarray:
+    if not values.nbytes:
+        return values
+    with tempfile.TemporaryFile() as f:  # the mapping outlives the open file
+        f.write(values.tobytes())
+        f.flush()
+        return np.memmap(f, values.dtype, "r", shape=values.shape)
+
+
+class EliasFano:
+    """A sorted sequence below ``universe``: low bits as they are, high bits in unary."""
+
+    def __init__(self, values: np.ndarray, universe: int):
+        n = len(values)
+        wanted = max(0, (universe // max(n, 1)).bit_length() - 1)
+        self.shift, kind = next((b, t) for b, t in ((8, np.uint8), (16, np.uint16), (32, np.uint32), (64, np.uint64)) if wanted <= b)
+        self.shift = min(self.shift, wanted)
+        high = (values >> np.uint64(self.shift)).astype(np.int64)
+        self.low = _mapped((values & np.uint64((1 << self.shift) - 1)).astype(kind))
+        self.top = (universe >> self.shift) + 1
+        unary = np.zeros(n + self.top + 1, np.uint8)
+        unary[high + np.arange(n)] = 1
+        self.bits = _mapped(np.packbits(unary))
+        self.n = n
+
+    def decoded(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each high part begins in the sequence (select of the zeros), and every high part (select of the ones)."""
+        unary = np.unpackbits(self.bits, count=self.n + self.top + 1)
+        zeros = np.flatnonzero(unary == 0)
+        return np.concatenate([[0], zeros - np.arange(len(zeros))]), np.flatnonzero(unary) - np.arange(self.n)
+
+    def values(self) -> np.ndarray:
+        return (self.decoded()[1].astype(np.uint64) << np.uint64(self.shift)) | self.low.astype(np.uint64)
+
+    def successor(self, wanted: np.ndarray) -> np.ndarray:
+        """Position of the first value that is not below each one wanted (``n`` if there is none)."""
+        begins = self.decoded()[0]
+        high = (wanted >> np.uint64(self.shift)).astype(np.int64)
+        low = wanted & np.uint64((1 << self.shift) - 1)
+        left, right = begins[high], begins[high + 1]
+        while (open_ := left < right).any():
+            middle = (left + right) // 2
+            below = open_ & (self.low[np.minimum(middle, self.n - 1)] < low)
+            left, right = np.where(below, middle + 1, left), np.where(open_ & ~below, middle, right)
+        return left
+
+
+class BigramTrie:
+    """Smoothed log10 values of seen (word, predecessor) pairs."""
+
+    def __init__(self, words: np.ndarray, word: np.ndarray, before: np.ndarray, log_value: np.ndarray):
+        """``words``: sorted; ``word`` (index into it) and ``before`` (32-bit): sorted pairs without repeats."""
+        self.words = words
+        starts = np.searchsorted(word, np.arange(len(words) + 1)).astype(np.uint64)
+        self.pointers = EliasFano(starts, len(word) + 1)
+        self.pairs = EliasFano((word.astype(np.uint64) << np.uint64(32)) | before, (len(words) + 1) << 32)
+        self.least = float(log_value.min()) if len(log_value) else 0.0
+        steps = np.rint((log_value - self.least) / STEP)
+        self.value = _mapped(steps.astype(np.uint16))
+
+    def find(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pair was seen, and its log10 value (0 if not); ``word`` are indexes into ``words``."""
+        if not self.pairs.n:
+            return np.zeros(len(word), bool), np.zeros(len(word))
+        wanted = (word.astype(np.uint64) << np.uint64(32)) | before
+        at = self.pairs.successor(wanted)
+        inside = at < self.pointers.values()[word + 1].astype(np.int64)  # still a predecessor of this word
+        at = np.minimum(at, self.pairs.n - 1)
+        seen = inside & (self.pairs.low[at] == (wanted & np.uint64((1 << self.pairs.shift) - 1))) & (self.pairs.decoded()[1][at] == (wanted >> np.uint64(self.pairs.shift)).astype(np.int64))
+        return seen, np.where(seen, self.least + self.value[at] * STEP, 0.0)
