@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dimfold.llm.bigram_trie import BigramTrie
 from dimfold.llm.textblocks import blocks, mix, word_hashes
 
-K = 2.0
+K = 200.0  # best likelihood of held-out texts among powers of ten times two
 HOT = 1000  # words with more than 1 / HOT of the training tokens are spread
 END = np.uint64(0x5EED_0F_E4D)
 
