@@ -91,7 +91,7 @@ def _deal(batches, shares: int, hot: np.ndarray):
                     "row": [row.astype(np.uint16 if len(docs) <= 1 << 16 else np.uint32).tobytes()]})
 
 
-def _score(table: pa.Table, total: int, distinct: int, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Table:
+def _score(table: pa.Table, total: int, distinct: int, hot: np.ndarray, hot_counts: np.ndarray, parts: int) -> pa.Table:
     """One share of the words: builds its trie and adds up its tokens for each document."""
     words, before, docs = [], [], []
     for w, n, b, d, r in zip(*(table[c].to_pylist() for c in ("words", "repeats", "before", "docs", "row"))):
@@ -116,10 +116,24 @@ def _score(table: pa.Table, total: int, distinct: int, hot: np.ndarray, hot_coun
     score = np.where(found, value, np.log10(K) + base[word]) - np.log10(counts + K)[word]
 
     def add(x=None):
-        return np.bincount(doc, x, minlength=len(ids))
+        return np.bincount(doc, x, minlength=len(ids)).astype("<f8")
 
-    return pa.table({"id": ids, "n_tokens": pa.array(add(), pa.int64()), "n_known": pa.array(add(counts[word] > 0).astype(np.int64)),
-                     "base_score": add(base[word]), "score": add(score)})
+    sums = np.stack([add(), add(counts[word] > 0), add(base[word]), add(score)], axis=1)
+    part = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    at = np.searchsorted(part[order], np.arange(parts + 1))
+    full = np.flatnonzero(np.diff(at))
+    return pa.table({"part": pa.array(full, pa.int32()), "ids": pa.array([ids[order[at[p]:at[p + 1]]].tobytes() for p in full], pa.binary()),
+                     "sums": pa.array([sums[order[at[p]:at[p + 1]]].tobytes() for p in full], pa.binary())})
+
+
+def _total(table: pa.Table, total: int) -> pa.Table:
+    """Adds up what the shares of the words found for one part of the documents."""
+    ids, row = np.unique(np.concatenate([np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()]), return_inverse=True)
+    sums = np.concatenate([np.frombuffer(x, "<f8").reshape(-1, 4) for x in table["sums"].to_pylist()])
+    tokens, known, base, score = (np.bincount(row, sums[:, i], minlength=len(ids)) for i in range(4))
+    return pa.table({"id": ids, "held_out": pa.array([held_out(i) for i in ids.tolist()], pa.bool_()), "n_tokens": np.rint(tokens).astype(np.int64),
+                     "n_known": np.rint(known).astype(np.int64), "train_tokens": np.full(len(ids), total, np.int64), "base_score": base, "score": score})
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,14 +147,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     total, distinct, hot, hot_counts = _vocabulary(rows)
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.mapInArrow(lambda b: _deal(b, shares, hot), "share int, words binary, repeats binary, before binary, docs binary, row binary")
-    sums = dealt.groupBy("share").applyInArrow(lambda t: _score(t, total, distinct, hot, hot_counts), "id long, n_tokens long, n_known long, base_score double, score double")
-    out = pa.int64()
-
-    def flag(batches):
-        for batch in batches:
-            kept_out = pa.array([held_out(i) for i in batch.column(0).to_pylist()], pa.bool_())
-            yield pa.record_batch([batch.column(0), kept_out, batch.column(1), batch.column(2), pa.array([total] * len(batch), out), *batch.columns[3:]],
-                                  names=[id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))).mapInArrow(
-        flag, f"`{id_col}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    sums = dealt.groupBy("share").applyInArrow(lambda t: _score(t, total, distinct, hot, hot_counts, shares), "part int, ids binary, sums binary")
+    return sums.groupBy("part").applyInArrow(
+        lambda t: _total(t, total), "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    ).withColumnRenamed("id", id_col)

@@ -20,6 +20,7 @@ _CACHE = 300_000
 # A pre-token never runs on from a character into following white space, so these
 # units (Unicode White_Space, then anything else) are encoded independently.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WHITE = frozenset(chr(c) for c in range(0x3001) if re.match(f"[{_SPACE}]", chr(c)))
 _UNIT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
@@ -32,15 +33,31 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a byte-level token has one character for each byte
+        for token, i in vocabulary.items():
+            self.lengths[i] = len(token)
+
+    def _learn(self, units: list[str]) -> None:
+        """Encode unknown units: in one text where they can follow each other, which is far cheaper than one by one."""
+        runs = [u for u in units if u[0] in _WHITE and u[-1] not in _WHITE]
+        ids = np.array(self.tokenizer.encode("".join(runs), add_special_tokens=False).ids, "<u4")
+        ends = np.cumsum([len(u.encode()) for u in runs])
+        cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
+        data, at = ids.tobytes(), 0
+        for unit, cut in zip(runs, (4 * cuts).tolist()):
+            self.known[unit] = data[at:cut]
+            at = cut
+        others = [u for u in units if u[0] not in _WHITE or u[-1] in _WHITE]
+        for unit, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[unit] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         units = [_UNIT.findall(t) for t in texts]
         if len(self.known) > _CACHE:
             self.known.clear()
-        new = list(set().union(*units).difference(self.known))
-        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[unit] = np.array(found.ids, "<u4").tobytes()
+        self._learn(list(set().union(*units).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, u)) for u in units]
 
 
@@ -56,8 +73,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     def encode(batches):
         tool = Encoder(definition.value)
         for batch in batches:
-            for at in range(0, len(batch), 250):
-                part = batch.slice(at, 250)
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100)
                 found = tool.encode([(t.as_py() or b"").decode("utf-8", "replace") for t in part.column(1)])
                 ends = np.concatenate([[0], np.cumsum([len(f) // 4 + 1 for f in found])]).astype(np.int32)
                 ids = np.frombuffer(b"".join(f + END.to_bytes(4, "little") for f in found), "<i4")
