@@ -25,7 +25,7 @@ from dimfold.session import configure
 from dimfold.streaming import jobs as streams
 
 MODULES = [activity, actors, facts, graph, web, streams]
-PERIOD_OPTIONS = ["day", "year", "as_of", "start", "end", "month_start", "from_year", "run_id"]
+PERIOD_OPTIONS = ["day", "year", "as_of", "start", "end", "month_start", "from_year", "run_id", "load_id"]
 
 
 def find_job(name: str):
@@ -58,11 +58,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--shuffle-partitions", type=int)
     for option in PERIOD_OPTIONS:
         parser.add_argument(f"--{option.replace('_', '-')}", dest=option)
+    parser.add_argument("--first", action="store_true", default=None, help="start the job's tables with this period")
     args = parser.parse_args(argv)
 
     fn = find_job(args.job)
     params = inspect.signature(fn).parameters
     kwargs = {k: _value(getattr(args, k)) for k in PERIOD_OPTIONS if getattr(args, k) is not None and k in params}
+    if args.first:
+        kwargs["first"] = True
     spark = configure(SparkSession.builder.appName(f"dimfold-{args.job}"), args.shuffle_partitions).getOrCreate()
     if "warehouse" in params:
         if not args.warehouse:

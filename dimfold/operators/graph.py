@@ -361,6 +361,8 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
             last, last_scale = x, scale
             if delta is None or delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks have not settled after {max_iterations} rounds; allow more or a larger tol")
     scaled = x.select("id", (F.col("x") * F.lit(scale)).alias("x"))
     full = v.join(scaled, "id", "left").select("id", F.coalesce("x", F.lit(1.0)).alias("x")).checkpoint()
     cold.unpersist()

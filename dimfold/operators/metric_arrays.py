@@ -23,6 +23,10 @@ def _as_date(d: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
+def _same_month(a: dt.date, b: dt.date) -> bool:
+    return (a.year, a.month) == (b.year, b.month)
+
+
 def metric_arrays(hits: DataFrame, month_start: dt.date | str, end: dt.date | str, metric_name: str,
                   key: str = "user_id", day: str = "day") -> DataFrame:
     """Dense arrays from ``month_start`` to ``end``: slot i = hits on day i, 0 when idle.
@@ -32,8 +36,8 @@ def metric_arrays(hits: DataFrame, month_start: dt.date | str, end: dt.date | st
     """
     ms, e = _as_date(month_start), _as_date(end)
     n = (e - ms).days + 1
-    if not 1 <= n <= MAX_SLOTS:
-        raise ValueError("end must fall within 31 days of month_start")
+    if n < 1 or not _same_month(ms, e):
+        raise ValueError("end must fall within the month of month_start")
     idx = F.datediff(F.col(day), F.lit(ms))
     scoped = hits.where((F.col(day) >= F.lit(ms)) & (F.col(day) <= F.lit(e))).select(key, idx.alias("_idx"))
     slots = [F.count_if(F.col("_idx") == i).cast("int") for i in range(n)]
@@ -61,16 +65,16 @@ def advance_metric_arrays(state: DataFrame, counts: DataFrame, month_start: dt.d
 
     ``state`` rows of other months or metrics pass through untouched.  With
     ``pad_late`` (the default) slot ``day_of_month`` is written: earlier slots are
-    zero-filled, a rerun of the same day rewrites the same slot, and a new entity
-    gets leading zeros.  With ``pad_late=False`` the count is appended to the
+    zero-filled, later slots stay as they are, a rerun of a day rewrites the same
+    slot, and a new entity gets leading zeros.  With ``pad_late=False`` the count is appended to the
     existing array and a new entity starts a one-slot array (the unpadded
     layout, which only stays aligned when every day is loaded exactly once).
-    Returns only the month's rows for this metric; combine with ``upsert``.
+    Returns only the month's rows for this metric, each stored entity among them.
     """
     ms, d = _as_date(month_start), _as_date(day)
     pos = (d - ms).days
-    if not 0 <= pos < MAX_SLOTS:
-        raise ValueError("day must fall within 31 days of month_start")
+    if pos < 0 or not _same_month(ms, d):
+        raise ValueError("day must fall within the month of month_start")
     scoped = state.where((F.col("month_start") == F.lit(ms)) & (F.col("metric_name") == F.lit(metric_name)))
     prev = scoped.select(F.col(key), F.col("metric_array").alias("_prev"))
     today = counts.select(F.col(key), F.col("count").cast("int").alias("_count"))
@@ -80,7 +84,8 @@ def advance_metric_arrays(state: DataFrame, counts: DataFrame, month_start: dt.d
         old = F.coalesce(F.col("_prev"), typed_empty_array("int"))
         head = F.slice(old, 1, pos) if pos > 0 else typed_empty_array("int")
         head = F.concat(head, F.array_repeat(F.lit(0), F.lit(pos) - F.size(head)))
-        arr = F.concat(head, F.array(count))
+        tail = F.slice(old, pos + 2, MAX_SLOTS)
+        arr = F.concat(head, F.array(count), tail)
     else:
         arr = F.when(F.col("_prev").isNull(), F.array(count)).otherwise(F.concat(F.col("_prev"), F.array(count)))
     return joined.select(key, F.lit(ms).alias("month_start"), F.lit(metric_name).alias("metric_name"),

@@ -145,20 +145,21 @@ def users_cumulated_backfill_job(spark: SparkSession, source_dir: str, warehouse
 
 
 def users_cumulated_day_job(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
-                            month_start=MONTH_START) -> DataFrame:
+                            first: bool = False) -> DataFrame:
     """Advance the date lists by one day: read snapshot ``day - 1``, write ``day``.
 
     Only the previous day's partition is read (partition pruning) and only the
     day's events are scanned; the snapshot for ``day`` is replaced, so a rerun
-    writes the same partition.
+    writes the same partition.  The previous day must be stored unless this is
+    the ``first`` day of the table.
     """
     d = _d(day)
     path = _table(warehouse, USERS_CUMULATED_TABLE)
-    prev = read_users_cumulated(spark, warehouse, [d - dt.timedelta(days=1)])
-    today = active_user_days(read_table(spark, source_dir, "web_events"), max(d, _d(month_start)), d).select("user_id")
+    prev = storage.read_previous(spark, path, USERS_CUMULATED, "date", d - dt.timedelta(days=1), first)
+    today = active_user_days(read_table(spark, source_dir, "web_events"), d, d).select("user_id")
     snap = act.advance_datelists(prev, today, d)
-    check_keys(snap, ["user_id", "date"], USERS_CUMULATED_TABLE)
-    storage.write_period(snap, path, "date", d.isoformat(), sort_within=["user_id"])
+    storage.write_period(snap, path, "date", d.isoformat(), sort_within=["user_id"],
+                         check=lambda rows: check_keys(rows, ["user_id"], USERS_CUMULATED_TABLE))
     return read_users_cumulated(spark, warehouse, [d])
 
 
@@ -183,9 +184,9 @@ def read_array_metrics(spark: SparkSession, warehouse: str, month_start=MONTH_ST
                        F.lit(metric_name).alias("metric_name"), "metric_array")
 
 
-def _write_slice(df: DataFrame, warehouse: str, month_start, metric_name: str, version: int) -> None:
+def _write_slice(df: DataFrame, warehouse: str, month_start, metric_name: str, version: int, check=None) -> None:
     storage.write_version(df.select("user_id", "metric_array"), array_metrics_slice(warehouse, month_start, metric_name),
-                          version)
+                          version, check)
 
 
 def metric_array_backfill_job(spark: SparkSession, source_dir: str, warehouse: str,
@@ -204,33 +205,35 @@ def metric_array_backfill_job(spark: SparkSession, source_dir: str, warehouse: s
 
 
 def metric_array_update_job(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
-                            month_start=MONTH_START, pad_late: bool = True) -> DataFrame:
-    """Upsert one day's hit counts into the month's arrays as a new slice version.
+                            pad_late: bool = True) -> DataFrame:
+    """Write one day's hit counts into its month's arrays as a new slice version; returns the slots up to that day.
 
     Only the month's slice is read (its newest committed version) and a new
     version is written beside it, so the input is never overwritten while being
-    read; rerunning a day rewrites the same slot and leaves the rows unchanged.
+    read; rerunning any day rewrites its own slot and leaves the others unchanged.
     """
     d = _d(day)
+    month_start = d.replace(day=1)
     path = array_metrics_slice(warehouse, month_start)
     current = storage.latest_version(spark, path)
     state = read_array_metrics(spark, warehouse, month_start, METRIC_NAME, current)
     counts = ma.day_counts(month_hits(spark, source_dir, d, d), d)
     updates = ma.advance_metric_arrays(state, counts, month_start, d, METRIC_NAME, pad_late=pad_late)
-    merged = storage.upsert(state, updates, ma.KEYS)
-    check_keys(merged, ma.KEYS, ARRAY_METRICS_TABLE)
-    _write_slice(merged, warehouse, month_start, METRIC_NAME, (current or 0) + 1)
-    return read_array_metrics(spark, warehouse, month_start)
+    _write_slice(updates, warehouse, month_start, METRIC_NAME, (current or 0) + 1,
+                 lambda rows: check_keys(rows, ["user_id"], ARRAY_METRICS_TABLE))
+    stored = read_array_metrics(spark, warehouse, month_start)
+    return stored.withColumn("metric_array", F.slice("metric_array", 1, d.day)) if pad_late else stored
 
 
 def daily_activity_run(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
-                       month_start=MONTH_START) -> DataFrame:
+                       first: bool = False) -> DataFrame:
     """The daily entry point: date lists to ``day``, arrays for ``day``, then the bitmap.
 
     Each step replaces what it writes, so a restarted run redoes the day with
-    the same results.  Returns the bitmap published for ``day``.
+    the same results; a month's arrays begin by themselves on its first day.
+    Returns the bitmap published for ``day``.
     """
     d = _d(day)
-    lists = users_cumulated_day_job(spark, source_dir, warehouse, d, month_start)
-    metric_array_update_job(spark, source_dir, warehouse, d, month_start)
+    lists = users_cumulated_day_job(spark, source_dir, warehouse, d, first)
+    metric_array_update_job(spark, source_dir, warehouse, d)
     return act.activity_bitmap(lists, d)

@@ -175,17 +175,20 @@ def actors_cumulative_backfill_job(spark: SparkSession, source_dir: str, warehou
     return read_actors(spark, warehouse, list(range(start, end + 1)))
 
 
-def actors_cumulative_year_job(spark: SparkSession, source_dir: str, warehouse: str, year=LAST_YEAR) -> DataFrame:
+def actors_cumulative_year_job(spark: SparkSession, source_dir: str, warehouse: str, year=LAST_YEAR,
+                               first: bool = False) -> DataFrame:
     """Merge year ``year`` into the stored snapshot of ``year - 1`` and write snapshot ``year``.
 
     Reads only partition ``year - 1`` and the year's credits; replaces
-    partition ``year``, so a rerun leaves the same partition.
+    partition ``year``, so a rerun leaves the same partition.  The previous year
+    must be stored unless this is the ``first`` year of the table.
     """
-    prev = read_actors(spark, warehouse, [year - 1])
+    path = _table(warehouse, ACTORS_TABLE)
+    prev = storage.read_previous(spark, path, ACTORS, "current_year", year - 1, first)
     year_credits = credits(spark, source_dir).where(F.col("year") == year)
     snap = dim.cumulate_period(prev, year_credits, year)
-    _check_snapshot(snap)
-    storage.write_period(snap, _table(warehouse, ACTORS_TABLE), "current_year", year, sort_within=["actorid"])
+    storage.write_period(snap, path, "current_year", year, sort_within=["actorid"],
+                         check=lambda rows: _check_snapshot(rows.withColumn("current_year", F.lit(year))))
     return read_actors(spark, warehouse, [year])
 
 
@@ -202,64 +205,60 @@ def actors_scd2_backfill_job(spark: SparkSession, source_dir: str, warehouse: st
 
 
 def actors_scd2_incremental_job(spark: SparkSession, source_dir: str, warehouse: str, year=LAST_YEAR,
-                                snapshot: DataFrame | None = None) -> DataFrame:
+                                snapshot: DataFrame | None = None, first: bool = False) -> DataFrame:
     """Advance the stored history from ``year - 1`` to ``year``.
 
     Reads only history ``snapshot_year = year - 1``.  The year's snapshot is
     ``snapshot`` when given (the stored actors partition), else derived from
     the credits.  The full history is written under ``snapshot_year = year``.
     """
-    hist = read_history(spark, warehouse, year - 1)
+    path = _table(warehouse, HISTORY_TABLE)
+    hist = storage.read_previous(spark, path, ACTORS_HISTORY, "snapshot_year", year - 1, first)
     if snapshot is None:
         snapshot = yearly_states(spark, source_dir, year, year)
     advanced = dim.scd2_advance(hist, snapshot, year)
-    check_keys(advanced, ["actorid", "start_year"], HISTORY_TABLE)
-    storage.write_period(advanced, _table(warehouse, HISTORY_TABLE), "snapshot_year", year,
-                         sort_within=["actorid", "start_year"])
+    storage.write_period(advanced, path, "snapshot_year", year, sort_within=["actorid", "start_year"],
+                         check=lambda rows: check_keys(rows, ["actorid", "start_year"], HISTORY_TABLE))
     return read_history(spark, warehouse, year)
 
 
-def actors_yearly_run(spark: SparkSession, source_dir: str, warehouse: str, year=LAST_YEAR) -> DataFrame:
+def actors_yearly_run(spark: SparkSession, source_dir: str, warehouse: str, year=LAST_YEAR, first: bool = False) -> DataFrame:
     """The yearly entry point: snapshot ``year``, then the history advanced to ``year``.
 
     Both steps replace what they write, so a restarted run redoes the year
     with identical output.
     """
-    snap = actors_cumulative_year_job(spark, source_dir, warehouse, year)
+    snap = actors_cumulative_year_job(spark, source_dir, warehouse, year, first)
     return actors_scd2_incremental_job(spark, source_dir, warehouse, year,
-                                       snapshot=snap.select("actorid", "quality_class", "is_active"))
+                                       snapshot=snap.select("actorid", "quality_class", "is_active"), first=first)
 
 
 def actors_replay_from_year_job(spark: SparkSession, source_dir: str, warehouse: str, from_year=2000,
-                                end=LAST_YEAR, run_id: str | None = None, chunk_years: int | None = None
-                                ) -> DataFrame:
+                                end=LAST_YEAR, run_id: str | None = None, chunk_years: int = 5) -> DataFrame:
     """Rewrite snapshots ``from_year..end`` after a correction to year ``from_year``.
 
     Starts from the stored snapshot of ``from_year - 1`` (read, never
     rewritten) and the credits of the replayed years, and builds the replayed
-    years in closed form.  By default all years are committed in one job.
-    With ``chunk_years``, years are committed that many at a time, each chunk
-    continuing from the snapshot the previous chunk wrote; with ``run_id``, a
-    progress marker after each commit lets a restarted replay continue at the
-    first year this run has not yet rewritten (and makes a finished replay a
-    no-op).
+    years in closed form.  ``chunk_years`` are committed at a time, each chunk
+    continuing from the snapshot the previous chunk wrote, with a progress
+    marker after each commit.  A replay that was stopped continues at the first
+    year it has not rewritten; once it has finished, the next call starts anew.
+    A caller that names its ``run_id`` gets a no-op for a finished one instead.
     """
     path = _table(warehouse, ACTORS_TABLE)
-    progress = f"{path}/_replay_{run_id}" if run_id else None
-    done_through = from_year - 1
-    if progress is not None:
-        marks = [int(n.split("=")[1]) for n in storage.list_children(spark, progress) if n.startswith("through=")]
-        done_through = max(marks, default=from_year - 1)
-    step = chunk_years or (end - from_year + 1)
+    attempt = 1
+    while run_id is None and str(end) in storage.stored_periods(spark, f"{path}/_replay_{from_year}-{end}-{attempt}", "through"):
+        attempt += 1
+    progress = f"{path}/_replay_{run_id or f'{from_year}-{end}-{attempt}'}"
+    done_through = max(map(int, storage.stored_periods(spark, progress, "through")), default=from_year - 1)
     first = done_through + 1
     while first <= end:
-        last = min(end, first + step - 1)
-        initial = read_actors(spark, warehouse, [first - 1])
+        last = min(end, first + chunk_years - 1)
+        initial = storage.read_previous(spark, path, ACTORS, "current_year", first - 1, first=False)
         replayed = dim.cumulative_snapshots(credits(spark, source_dir), first, last, initial=initial)
         storage.write_periods(replayed.select(*dim.STATE_COLUMNS), path, ["current_year"], sort_within=["actorid"])
-        if progress is not None:
-            spark.createDataFrame([(first, last)], "from_year int, to_year int").write.mode("overwrite").json(
-                f"{progress}/through={last}"
-            )
+        spark.createDataFrame([(first, last)], "from_year int, to_year int").write.mode("overwrite").json(
+            f"{progress}/through={last}"
+        )
         first = last + 1
     return read_actors(spark, warehouse, list(range(from_year, end + 1)))

@@ -3,6 +3,8 @@ reports a data team runs around it."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def game_details_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """One whole box-score row per (game, team, player)."""
     d = read_table(spark, source_dir, "game_details")
-    return dedupe(d, fx.GRAIN).select("game_id", "team_id", "player_id", "player_name", "comment", "min", "pts")
+    return dedupe(d.select("game_id", "team_id", "player_id", "player_name", "comment", "min", "pts"), fx.GRAIN)
 
 
 def fact_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,19 +89,21 @@ def fact_game_details_load_job(spark: SparkSession, source_dir: str, warehouse:
     key_violations(facts, fx.DECLARED_KEY).write.mode("overwrite").parquet(f"{root}/{FACT_TABLE}_key_violations")
     storage.write_periods(facts, f"{root}/{FACT_TABLE}", ["dim_season"],
                           sort_within=["dim_game_date", "dim_team_id", "dim_player_id"])
-    return spark.read.parquet(f"{root}/{FACT_TABLE}").select(*fx.FACT_COLUMNS)
+    return spark.read.schema(facts.schema).parquet(f"{root}/{FACT_TABLE}").select(*fx.FACT_COLUMNS)
 
 
-def game_details_quarantine_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+def game_details_quarantine_job(spark: SparkSession, source_dir: str, warehouse: str, load_id: str | None = None) -> DataFrame:
     """Write rows that fail a load check (with the reason) and the rows that pass.
 
-    Returns the quarantined rows.
+    Both are kept by ``load_id`` (default: today's date), which a rerun
+    replaces.  Returns the rows quarantined by this load.
     """
     details, games = _inputs(spark, source_dir)
     good, bad = fx.quarantine(details, games)
     root = warehouse.rstrip("/")
-    bad.write.mode("overwrite").parquet(f"{root}/game_details_quarantine")
-    good.write.mode("overwrite").parquet(f"{root}/game_details_clean")
-    return spark.read.parquet(f"{root}/game_details_quarantine").select(
+    load_id = load_id or dt.date.today().isoformat()
+    storage.write_period(bad, f"{root}/game_details_quarantine", "load_id", load_id)
+    storage.write_period(good, f"{root}/game_details_clean", "load_id", load_id)
+    return spark.read.schema(bad.schema).parquet(f"{root}/game_details_quarantine/load_id={load_id}").select(
         "game_id", "team_id", "player_id", "min", F.col("reason")
     )

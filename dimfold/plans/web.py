@@ -79,12 +79,16 @@ def top_users_by_hits(spark: SparkSession, source_dir: str, k: int = 20, start=M
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "hits", "active_days")
 
 
-def web_events_ingest_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
-    """Typed events written by ``event_day`` (replacing those days); bad rows quarantined."""
+def web_events_ingest_job(spark: SparkSession, source_dir: str, warehouse: str, load_id: str | None = None) -> DataFrame:
+    """Typed events written by ``event_day`` (replacing those days); bad rows quarantined.
+
+    Rejected rows are kept by ``load_id`` (default: today's date), which a rerun replaces.
+    """
     raw = _events(spark, source_dir)
     root = warehouse.rstrip("/")
-    rejected_events(raw).write.mode("overwrite").parquet(f"{root}/web_events_quarantine")
-    storage.write_periods(parse_events(raw), f"{root}/web_events", ["event_day"], sort_within=["host", "event_time"])
-    return spark.read.parquet(f"{root}/web_events").select(
+    storage.write_period(rejected_events(raw), f"{root}/web_events_quarantine", "load_id", load_id or dt.date.today().isoformat())
+    typed = parse_events(raw)
+    storage.write_periods(typed, f"{root}/web_events", ["event_day"], sort_within=["host", "event_time"])
+    return spark.read.schema(typed.schema).parquet(f"{root}/web_events").select(
         "url", "referrer", "user_id", "device_id", "host", "event_time", "event_day"
     )

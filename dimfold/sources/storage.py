@@ -4,7 +4,9 @@ Three layouts, all safe to repeat:
 
 * period tables (``write_periods``): one folder per period value; a write
   replaces exactly the periods it carries (dynamic partition overwrite), so a
-  rerun of a period gives the same partition.
+  rerun of a period gives the same partition.  A single period
+  (``write_period``) is staged, checked and then swapped in; what it replaces
+  stays beside it under a hidden name.
 * versioned tables (``write_version``): each upsert writes a new, complete
   version folder next to the one it read, so the input is never overwritten
   while it is being read.  Readers take the newest committed version.  A
@@ -17,7 +19,8 @@ Three layouts, all safe to repeat:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,6 +49,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _stage(df: DataFrame, path: str, check: Callable[[DataFrame], None] | None) -> str:
+    """Write ``df`` to a hidden folder under ``path`` and check what was written."""
+    spark = df.sparkSession
+    staged = f"{path}/_staged-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    if check is not None:
+        check(spark.read.schema(df.schema).parquet(staged))
+    return staged
+
+
+def _publish(spark: SparkSession, staged: str, path: str, name: str) -> None:
+    """Give a staged folder its name; a folder that has it is kept as ``_replaced-...``."""
+    fs, target = _fs(spark, f"{path}/{name}")
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(target) and not fs.rename(target, make(f"{path}/_replaced-{uuid.uuid4().hex}-{name.replace('=', '-')}")):
+        raise OSError(f"cannot set {path}/{name} aside")
+    if not fs.rename(make(staged), target):
+        raise OSError(f"cannot publish {path}/{name}")
+
+
 # ---------------------------------------------------------------- period tables
 
 
@@ -59,7 +82,8 @@ def write_periods(df: DataFrame, path: str, period_cols: Sequence[str], sort_wit
     """
     out = df.hint("rebalance", *period_cols)
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        # the period first, as the writer asks for, or it would sort again
+        out = out.sortWithinPartitions(*period_cols, *sort_within)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -68,18 +92,42 @@ def write_periods(df: DataFrame, path: str, period_cols: Sequence[str], sort_wit
     )
 
 
-def write_period(df: DataFrame, path: str, period_col: str, value, sort_within: Sequence[str] = ()) -> None:
-    """Replace one period folder, even when ``df`` is empty."""
+def write_period(df: DataFrame, path: str, period_col: str, value, sort_within: Sequence[str] = (),
+                 check: Callable[[DataFrame], None] | None = None) -> None:
+    """Replace one period folder, even when ``df`` is empty.
+
+    ``check`` gets the staged rows (without the period column) and raises to
+    keep the stored period as it is.
+    """
+    path = path.rstrip("/")
     out = df.drop(period_col)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{period_col}={value}")
+    _publish(df.sparkSession, _stage(out, path, check), path, f"{period_col}={value}")
 
 
 def stored_periods(spark: SparkSession, path: str, period_col: str) -> list[str]:
-    """Period values that have a folder under ``path`` (as text)."""
+    """Period values that are completely written under ``path`` (as text).
+
+    A folder without a committed file, as a killed write leaves it, does not count.
+    """
     prefix = f"{period_col}="
-    return sorted(n[len(prefix):] for n in list_children(spark, path) if n.startswith(prefix))
+    return sorted(
+        n[len(prefix):] for n in list_children(spark, path)
+        if n.startswith(prefix) and any(c == "_SUCCESS" or c.startswith("part-") for c in list_children(spark, f"{path}/{n}"))
+    )
+
+
+def read_previous(spark: SparkSession, path: str, schema: T.StructType, period_col: str, value, first: bool) -> DataFrame:
+    """The stored period that a job builds on, or no rows if the caller says that there is none (``first``).
+
+    Raises if the period is missing, since going on without it would lose its history.
+    """
+    if first:
+        return spark.createDataFrame([], schema)
+    if str(value) not in stored_periods(spark, path, period_col):
+        raise LookupError(f"{path} holds no {period_col}={value}; run that period first, or pass first=True to start here")
+    return read_periods(spark, path, schema, period_col, [value])
 
 
 def read_periods(spark: SparkSession, path: str, schema: T.StructType, period_col: str, values: Iterable | None = None) -> DataFrame:
@@ -115,9 +163,9 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType, version:
     return spark.read.schema(schema).parquet(f"{path}/{_VERSION_PREFIX}{version}")
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write a complete new version; an existing folder of that number is replaced."""
-    df.write.mode("overwrite").parquet(f"{path}/{_VERSION_PREFIX}{version}")
+def write_version(df: DataFrame, path: str, version: int, check: Callable[[DataFrame], None] | None = None) -> None:
+    """Write a complete new version once ``check`` (if given) accepts the staged rows."""
+    _publish(df.sparkSession, _stage(df, path, check), path, f"{_VERSION_PREFIX}{version}")
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -124,14 +124,15 @@ def fact_game_details_stream(spark: SparkSession, source_dir: str, warehouse: st
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Load box scores into the fact table as they arrive.
 
-    Keys seen in any earlier batch are dropped by streaming deduplication
-    (the first row of a key is kept), then each new row is joined to the
-    static games table and derived exactly as in the batch load.
+    Rows whose game is known enter streaming deduplication (the first row of a
+    key is kept) and are derived exactly as in the batch load.  A row that comes
+    before its game leaves no key behind, so it loads when it is sent again.
     """
     from dimfold.sources.tables import read_table
 
-    details = stream_table(spark, source_dir, "game_details", max_files_per_trigger).dropDuplicates(fx.GRAIN)
     games = read_table(spark, source_dir, "games")
+    known = games.select("game_id").distinct()
+    details = stream_table(spark, source_dir, "game_details", max_files_per_trigger).join(known, "game_id", "left_semi").dropDuplicates(fx.GRAIN)
     facts = fx.fact_rows(details, games, deduped=True)
     _run(facts, "fct_game_details_stream", warehouse, "append", until_done=until_done)
     return read_fact_stream(spark, warehouse, facts.schema)
