@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 1 << 15
-_CACHE = 150_000  # words remembered by a task
+_CACHE = 400_000  # words remembered by a task
 _NEVER = -(1 << 60)
 _WORD = re.compile(r" *[^ ]+| +")
 
