@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, source folder) and returns a DataFrame that is
 written before the next stage reads it.  All but the last keep the columns of
-the documents table.  ``python corpus_pipeline.py SOURCE`` is not provided: call
-``run`` with a session whose ``spark.checkpoint.dir`` every executor can reach.
+the documents table.  ``run`` needs a session whose ``spark.checkpoint.dir`` every
+executor can reach.
 """
 
 from __future__ import annotations
