@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         .withColumn("whole", F.floor("each"))
         .withColumn("odds", F.expr("(each - whole) / (1 - each + whole)"))
         .withColumn("missing", F.expr("target - whole * source_size"))
-        .withColumnRenamed("source", "of").checkpoint()
+        .withColumnRenamed("source", "of")
     )
     uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
     ranked = (
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     up_to = F.sum("words").over(Window.partitionBy("source").orderBy("cell"))
     edge = by_cell.withColumn("up_to", up_to).filter("up_to > missing").groupBy("source").agg(
         F.min(F.struct("cell", (F.col("missing") - F.col("up_to") + F.col("words")).alias("left"))).alias("edge")).select(
-        F.col("source").alias("of"), "edge.*").withColumnRenamed("cell", "edge").checkpoint()
+        F.col("source").alias("of"), "edge.*").withColumnRenamed("cell", "edge")
     at_edge = ranked.join(edge, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     inside = at_edge.filter("cell = edge").withColumn("sum", F.sum("size").over(
         Window.partitionBy("source", "cell").orderBy("rank", "id"))).filter("sum <= left").select("id", "source", "size").checkpoint()

@@ -38,10 +38,10 @@ def test_pieces_restore_texts_and_chunks_cost_nothing(spark):
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     texts = ["w " * rng.randint(0, 60) for _ in range(900)] + [None]
-    rows = source_mix.mix_sources(documents(spark, texts)).collect()
-    assert len(rows) == len(texts) and rows == source_mix.mix_sources(documents(spark, texts)).collect()
+    rows, again = ({r.doc_id: r for r in source_mix.mix_sources(documents(spark, texts)).collect()} for _ in range(2))
+    assert len(rows) == len(texts) and rows == again
     taken, sizes, targets = {}, {}, {}
-    for r in rows:
+    for r in rows.values():
         assert r.taken <= 3 * r.size
         taken[r.source] = taken.get(r.source, 0) + r.taken
         sizes[r.source], targets[r.source] = r.source_size, r.target
