@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = 0
-_CACHE = 300_000
+_CACHE = 600_000  # units remembered by a Python worker
 # A pre-token never runs on from a character into following white space, so these
 # units (Unicode White_Space, then anything else) are encoded independently.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -41,7 +42,7 @@ class Encoder:
     def _learn(self, units: list[str]) -> None:
         """Encode unknown units: in one text where they can follow each other, which is far cheaper than one by one."""
         runs = [u for u in units if u[0] in _WHITE and u[-1] not in _WHITE]
-        ids = np.array(self.tokenizer.encode("".join(runs), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(runs)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.cumsum([len(u.encode()) for u in runs])
         cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
         data, at = ids.tobytes(), 0
@@ -61,6 +62,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, u)) for u in units]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The worker's encoder, kept with its memory for the tasks that follow."""
+    return Encoder(definition)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", files: int | None = None) -> None:
     """Write (id, ids) of every whole text, closed by the end id, in ascending order of the unique long ids.
 
@@ -71,7 +78,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches):
-        tool = Encoder(definition.value)
+        tool = _encoder(definition.value)
         for batch in batches:
             for at in range(0, len(batch), 100):
                 part = batch.slice(at, 100)
