@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = 0
-_CACHE = 600_000  # units remembered by a Python worker
+_CACHE = 1_500_000  # units remembered by a Python worker
 # A pre-token never runs on from a character into following white space, so these
 # units (Unicode White_Space, then anything else) are encoded independently.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
