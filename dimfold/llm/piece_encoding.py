@@ -27,6 +27,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import Unigram
 
 CHUNK = 1 << 15
 _CACHE = 400_000  # words remembered by a task
@@ -46,6 +48,10 @@ class Vocabulary:
     words_apart: bool
     heads: set[str]
     scores: np.ndarray
+    viterbi: Tokenizer
+    viterbi_ids: np.ndarray
+    viterbi_lengths: np.ndarray
+    characters: frozenset[str]
     known: dict[str, bytes] = field(default_factory=dict)
 
     @classmethod
@@ -65,7 +71,10 @@ class Vocabulary:
         for i, score in pieces.values():
             scores[i] = score
         return cls(pieces, first_byte, byte_score, by_id, max(map(len, pieces)), not any(" " in p.lstrip(" ") for p in pieces),
-                   {p[:i] for p in pieces for i in range(1, len(p))}, scores)
+                   {p[:i] for p in pieces for i in range(1, len(p))}, scores,
+                   Tokenizer(Unigram([(p, float(score)) for p, (_, score) in pieces.items()])),
+                   np.array([i for i, _ in pieces.values()], "<i4"), np.array([len(p) for p in pieces]),
+                   frozenset(p for p in pieces if len(p) == 1))
 
     def steps(self, text: str, at: int) -> list[tuple[int, int]]:
         """(length, score) of what can follow position ``at``."""
@@ -106,14 +115,29 @@ class Vocabulary:
             size = back[size]
         return struct.pack(f"<{len(ids)}i", *reversed(ids))
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode unknown words: in one text where no piece can cross from one to the next and none needs byte pieces."""
+        runs = [w for w in words if self.words_apart and w[0] == " " != w[-1] and self.characters.issuperset(w)]
+        if runs:
+            found = np.array(self.viterbi.encode_batch_fast(["".join(runs)], add_special_tokens=False)[0].ids)
+            cuts = np.searchsorted(np.cumsum(self.viterbi_lengths[found]), np.cumsum([len(w) for w in runs])) + 1
+            data, at = self.viterbi_ids[found].tobytes(), 0
+            for word, cut in zip(runs, (4 * cuts).tolist()):
+                self.known[word] = data[at:cut]
+                at = cut
+        for word in set(words).difference(runs):
+            self.known[word] = self.best(word)
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids (little-endian 32-bit) of each text."""
+        words = [_WORD.findall(t) if self.words_apart else [t] for t in texts]
+        if len(self.known) > _CACHE:
+            self.known.clear()
+        self._learn(list(set().union(*words).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
     def encode(self, text: str) -> bytes:
-        words = _WORD.findall(text) if self.words_apart else [text]
-        known = self.known
-        if len(known) > _CACHE:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self.best(word)
-        return b"".join(map(known.__getitem__, words))
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.by_id.__getitem__, ids.tolist()))
@@ -183,8 +207,8 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = (x.as_py().decode("utf-8", "surrogateescape") for x in part.column(1))
-                yield pa.record_batch({"id": part.column(0), "ids": _ids([model.value.encode(t) for t in texts])})
+                texts = [x.as_py().decode("utf-8", "surrogateescape") for x in part.column(1)]
+                yield pa.record_batch({"id": part.column(0), "ids": _ids(model.value.encode_all(texts))})
 
     def cut(batches):
         for batch in batches:
