@@ -35,6 +35,15 @@ def test_pieces_restore_texts_and_chunks_cost_nothing(spark):
         assert words.total(np.array(cut[i], "<i4").tobytes()) == words.total(np.array(whole[i].ids, "<i4").tobytes())
 
 
+def test_words_encoded_together_equal_the_search_of_each():
+    words = piece_encoding.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("aeinorst  \n,é漢☃") for _ in range(rng.randrange(200))) for _ in range(300)]
+    words.encode_all([t for t in TEXTS if t] + texts)
+    assert len(words.known) > 1000
+    assert all(ids == words.best(word) for word, ids in words.known.items())
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     texts = ["w " * rng.randint(0, 60) for _ in range(900)] + [None]
