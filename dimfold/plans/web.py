@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimfold.functions.columns import date_lit, is_valid_event_time
 from dimfold.sources import storage
 from dimfold.sources.tables import read_table
-from dimfold.sources.web_events import host_source, parse_events, rejected_events, valid_events
+from dimfold.sources.web_events import host_source, parse_events, rejected_events, user_hits, valid_events
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -69,10 +69,8 @@ def approx_hits_per_user_quantiles(spark: SparkSession, source_dir: str, accurac
 
 def top_users_by_hits(spark: SparkSession, source_dir: str, k: int = 20, start=MONTH_START, end=MONTH_END) -> DataFrame:
     """The k users with the most hits in the month (ties by id), with active days."""
-    ev = valid_events(_events(spark, source_dir).where(F.col("user_id").isNotNull()))
-    ev = ev.where((F.col("event_day") >= date_lit(start)) & (F.col("event_day") <= date_lit(end)))
-    per_user = ev.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("hits"), F.count_distinct("event_day").cast("int").alias("active_days")
+    per_user = user_hits(_events(spark, source_dir), start, end).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("day").cast("int").alias("active_days")
     )
     top = per_user.orderBy(F.col("hits").desc(), F.col("user_id").asc()).limit(k)
     w = Window.orderBy(F.col("hits").desc(), F.col("user_id").asc())

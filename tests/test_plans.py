@@ -40,6 +40,10 @@ def test_event_filters_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<user_id:bigint,event_time:string>" in plan
 
 
+def test_month_reaches_the_scan_of_top_users(spark, small_dir):
+    assert "GreaterThanOrEqual(event_time,2023-01-01)" in _plan(web.top_users_by_hits(spark, small_dir))
+
+
 def test_period_read_prunes_partitions(spark, small_dir, warehouse):
     import datetime as dt
     from dimfold.sources import storage
