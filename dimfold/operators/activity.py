@@ -114,6 +114,46 @@ def activity_bitmap(
     )
 
 
+def weekly_rollup(bitmaps: DataFrame, key: str = "user_id") -> DataFrame:
+    """Weeks of activity from 32-day bitmaps: one digit per block of seven days, newest first.
+
+    The fifth block holds the four days that are left.  Reads only
+    ``datelist_int``, row by row.
+    """
+    weeks = [(0xFE000000 >> 7 * w) & 0xFFFFFFFF for w in range(5)]
+    active = [F.when(F.col("datelist_int").bitwiseAND(F.lit(days)) != 0, 1).otherwise(0) for days in weeks]
+    return bitmaps.select(
+        key,
+        sum((a * (1 << 4 - w) for w, a in enumerate(active)), F.lit(0)).cast("int").alias("weekly_int"),
+        F.concat(*(a.cast("string") for a in active)).alias("bits"),
+        sum(active, F.lit(0)).cast("int").alias("weeks_active"),
+    )
+
+
+def growth_accounting(day_sets: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Per day, how many users are new, retained, resurrected, churned or stale.
+
+    Each user's sorted days say on which day it was which; what the running
+    total of new users leaves over is stale.  Users are folded into one small
+    count per day and kind before the shuffle.
+    """
+    e = date_lit(end)
+    kinds = ["new", "retained", "resurrected", "churned"]
+    came = F.transform("days", lambda x, i: F.struct(
+        x.alias("day"),
+        F.when(i == 0, "new").when(F.get("days", i - 1) == F.date_sub(x, 1), "retained").otherwise("resurrected").alias("kind")))
+    left = F.transform(
+        F.filter("days", lambda x, i: (x < e) & ~F.coalesce(F.get("days", i + 1) == F.date_add(x, 1), F.lit(False))),
+        lambda x: F.struct(F.date_add(x, 1).alias("day"), F.lit("churned").alias("kind")))
+    counts = day_sets.select(F.inline(F.concat(came, left))).groupBy("day").agg(
+        *(F.count_if(F.col("kind") == k).alias(k) for k in kinds))
+    spine = day_sets.sparkSession.range(1).select(F.explode(F.sequence(date_lit(start), e)).alias("day"))
+    filled = spine.join(counts, "day", "left").select("day", *(F.coalesce(k, F.lit(0)).alias(k) for k in kinds))
+    seen = F.sum("new").over(Window.orderBy("day"))  # one row per day of the range
+    return filled.select("day", *(F.col(k).alias(f"n_{k}") for k in kinds),
+                         (seen - sum((F.col(k) for k in kinds), F.lit(0))).cast("long").alias("n_stale"))
+
+
 def active_counts(day_sets: DataFrame, start: dt.date | str, end: dt.date | str, windows: dict[str, int] | None = None,
                   method: str = "auto") -> DataFrame:
     """Distinct active users per day over trailing windows (default 1, 7 and 30 days).

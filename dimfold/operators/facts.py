@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimfold.functions.columns import ABSENCE_MARKERS, has_marker, is_loadable_minutes, minutes_played
@@ -129,3 +129,18 @@ def team_season_standings(games: DataFrame) -> DataFrame:
     return sides.groupBy("team_id", "season").agg(
         F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins")
     ).withColumn("losses", F.col("games") - F.col("wins")).select("team_id", "season", "games", "wins", "losses")
+
+
+def player_team_history(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Type-2 history of each player's team: one version per run of games for the same team.
+
+    A player's games are ordered by date, then game and team id; a return to an
+    earlier team starts a new version, a pause does not.  Repeated box-score rows
+    collapse before the join.
+    """
+    played = details.select(*GRAIN).distinct().join(games.select("game_id", F.col("game_date_est").alias("day")), "game_id")
+    w = Window.partitionBy("player_id").orderBy("day", "game_id", "team_id")
+    moved = F.when(F.lag("team_id").over(w) == F.col("team_id"), 0).otherwise(1)
+    numbered = played.withColumn("_moved", moved).withColumn("version", F.sum("_moved").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("player_id", F.col("version").cast("int").alias("version"), "team_id").agg(
+        F.min("day").alias("start_date"), F.max("day").alias("end_date"))

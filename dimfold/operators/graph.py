@@ -74,8 +74,8 @@ def appearances(details: DataFrame) -> DataFrame:
     return dedupe(details.select(*cols), ["game_id", "player_id"])
 
 
-def pair_edges(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
-    """Co-appearance edges between the players of each game, aggregated over games.
+def pair_counts(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
+    """``(s_id, o_id, edge_type, num_games, subject_points, object_points)`` of players who shared games.
 
     A self equi-join on the game with ``subject > object`` forms each unordered
     pair once; equal team abbreviations make ``shares_team``, anything else
@@ -104,12 +104,16 @@ def pair_edges(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
                     F.col("team_abbreviation").alias("o_team"), F.col("pts").alias("o_pts"))
     pairs = a.join(b, ["game_id", "_salt"]).where(F.col("s_id") > F.col("o_id"))
     edge_type = F.when(F.col("s_team") == F.col("o_team"), F.lit("shares_team")).otherwise(F.lit("plays_against"))
-    agg = pairs.groupBy("s_id", "o_id", edge_type.alias("edge_type")).agg(
+    return pairs.groupBy("s_id", "o_id", edge_type.alias("edge_type")).agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum("s_pts").alias("subject_points"),
         F.sum("o_pts").alias("object_points"),
     )
-    return to_edges(agg, "s_id", "player", "o_id", "player", F.col("edge_type"),
+
+
+def pair_edges(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
+    """Co-appearance edges between the players of each game, aggregated over games (see ``pair_counts``)."""
+    return to_edges(pair_counts(apps, max_group_rows), "s_id", "player", "o_id", "player", F.col("edge_type"),
                     [F.col("num_games"), F.col("subject_points"), F.col("object_points")])
 
 
@@ -308,7 +312,7 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
 
 
 def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
-             check_every: int = 4, max_iterations: int = 500, hub_degree: int | None = None) -> DataFrame:
+             max_iterations: int = 500, hub_degree: int | None = None) -> DataFrame:
     """Weighted PageRank of an undirected graph; isolated vertices spread their
     mass uniformly, and ranks sum to 1.
 
@@ -316,55 +320,48 @@ def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping
     directions of every undirected edge, so every vertex with an edge also
     has out-edges and only isolated vertices are dangling.
 
-    The normalised out-edges are kept hash-partitioned by source
-    (``split_by_source_degree``; hubs' edges stay spread and meet a broadcast
-    of the hubs' values), so a round shuffles only ``x``, never the edges.
+    The edges are kept hash-partitioned by source (``split_by_source_degree``;
+    hubs' edges stay spread and meet a broadcast of the hubs' values), so a
+    round shuffles only per-vertex values, never the edges.
 
     The fixed point ``r = (1 - d)/N + d * (P^T r + D/N)`` adds the same
     constant to every vertex, so ``r`` is proportional to the solution of
     ``x = 1 + d * P^T x`` (``x = 1`` on isolated vertices), and no global value
-    is needed per round: a round is one join of ``x`` with the normalised
-    out-edges (kept partitioned by source) and one partially aggregated sum
-    per target.  Starting from ``x = 1``, after ``k`` rounds each connected
-    component sums to exactly ``|K| (1 - d^(k+1)) / (1 - d)``, so dividing by
-    ``1 - d^(k+1)`` puts every component at its final total and leaves only the
-    faster-decaying modes.  Every ``check_every`` rounds ``x`` is checkpointed
-    and one small aggregate measures the largest relative change of the
-    rescaled values; iteration stops below ``tol``.  The error shrinks by at
-    least ``damping`` per round, so the remaining relative error is then a few
-    times ``tol``.
+    is needed per round.  An undirected graph's walk matrix has real
+    eigenvalues, so the rounds are Chebyshev steps, which mix the last two
+    results: with ``d = 0.85`` the error shrinks by about 0.56 a round, where
+    plain iteration reaches 0.85.  All start at ``1 / (1 - d)``, which gives each
+    component its final total from the first round on.
+
+    Each round is checkpointed, and one small aggregate measures the largest
+    relative change; iteration stops below ``tol``, when the remaining relative
+    error is a few times ``tol``, and raises after ``max_iterations`` rounds.
     """
     v = vertices.select("id").distinct().checkpoint()
-    edges = edges.checkpoint()
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    cold, hot, hubs = split_by_source_degree(
-        edges.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")),
-        hub_degree,
-    )
-    # x is stored for vertices with edges; isolated vertices keep x = 1
-    x = spark.createDataFrame([], "id long, x double")
-    last, last_scale = x, 1.0
-    scale = 1.0
+    cold, hot, hubs = split_by_source_degree(edges.select("src", "dst", "weight"), hub_degree)
+    kept = cold if hot is None else cold.unionByName(hot)
+    start = F.lit(1.0 / (1.0 - damping))
+    # one row per vertex with edges: its edges' total weight, this round's value and the one before
+    state = kept.groupBy(F.col("src").alias("id")).agg(F.sum("weight").cast("double").alias("w")).select(
+        "id", "w", start.alias("x"), start.alias("before")).checkpoint()
+    step = 1.0
     for rounds in range(1, max_iterations + 1):
-        src_x = x.select(F.col("id").alias("src"), "x")
-        contrib = join_on_source(cold, hot, hubs, src_x, "left").groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.coalesce(F.col("x"), F.lit(1.0)) * F.col("p")).alias("_c")
-        )
-        x = contrib.select("id", (F.lit(1.0) + F.lit(damping) * F.col("_c")).alias("x"))
-        scale = 1.0 / (1.0 - damping ** (rounds + 1))
-        if rounds % check_every == 0:
-            x = x.checkpoint()
-            delta = x.alias("n").join(last.alias("o"), "id", "left").agg(F.max(
-                F.abs(F.col("n.x") * scale - F.coalesce(F.col("o.x"), F.lit(1.0)) * last_scale)
-                / (F.col("n.x") * scale)
-            )).first()[0]
-            last, last_scale = x, scale
-            if delta is None or delta < tol:
-                break
+        if rounds > 1:
+            step = 1.0 / (1.0 - damping ** 2 * (0.5 if rounds == 2 else step / 4))
+        shares = state.select(F.col("id").alias("src"), (F.col("x") / F.col("w")).alias("share"))
+        received = join_on_source(cold, hot, hubs, shares, "inner").select(
+            F.col("dst").alias("id"), (F.col("share") * F.col("weight")).alias("got"))
+        # the state's rows join the sum instead of a second shuffle
+        both = received.unionByName(state, allowMissingColumns=True).groupBy("id").agg(
+            F.sum("got").alias("got"), *(F.max(c).alias(c) for c in ("w", "x", "before")))
+        mixed = F.lit(step) * (F.lit(1.0) + F.lit(damping) * F.col("got") - F.col("before")) + F.col("before")
+        state = both.select("id", "w", mixed.alias("new"), F.col("x").alias("before")).withColumnRenamed("new", "x").checkpoint()
+        change = state.agg(F.max(F.abs(F.col("x") - F.col("before")) / F.greatest(F.col("x"), F.lit(1.0)))).first()[0]
+        if change is None or change < tol:
+            break
     else:
         raise RuntimeError(f"ranks have not settled after {max_iterations} rounds; allow more or a larger tol")
-    scaled = x.select("id", (F.col("x") * F.lit(scale)).alias("x"))
-    full = v.join(scaled, "id", "left").select("id", F.coalesce("x", F.lit(1.0)).alias("x")).checkpoint()
+    full = v.join(state.select("id", "x"), "id", "left").select("id", F.coalesce("x", F.lit(1.0)).alias("x")).checkpoint()
     cold.unpersist()
     total = full.agg(F.sum("x")).first()[0]
     if not total:

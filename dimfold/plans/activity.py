@@ -4,6 +4,7 @@ and monthly hit arrays over the web event log (January 2023 by default)."""
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,16 @@ def activity_active_counts(spark: SparkSession, source_dir: str, start=MONTH_STA
     return out.select("day", *[F.col(c).cast("long").alias(c) for c in ("dau", "wau", "mau")])
 
 
+def activity_weekly_rollup(spark: SparkSession, source_dir: str, as_of=MONTH_END, since=MONTH_START) -> DataFrame:
+    """In which of the last five weeks each user was active, rolled up from the daily bitmaps."""
+    return act.weekly_rollup(activity_bitmap(spark, source_dir, as_of, since))
+
+
+def activity_growth_accounting(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
+    """New, retained, resurrected, churned and stale users on every day of the range."""
+    return act.growth_accounting(day_sets(spark, source_dir, start, end), start, end)
+
+
 def activity_retention(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
     """Day-N retention of users by the day they were first seen."""
     return act.retention(day_sets(spark, source_dir, start, end), start, end)
@@ -237,3 +248,26 @@ def daily_activity_run(spark: SparkSession, source_dir: str, warehouse: str, day
     lists = users_cumulated_day_job(spark, source_dir, warehouse, d, first)
     metric_array_update_job(spark, source_dir, warehouse, d)
     return act.activity_bitmap(lists, d)
+
+
+def daily_activity_replay_job(spark: SparkSession, source_dir: str, warehouse: str, start=None, end=None) -> DataFrame:
+    """Run the daily job over every day from ``start`` to ``end`` (default: the first and last day with a hit).
+
+    A replay that was stopped goes on at the first day without a stored date
+    list, after redoing the day before it, whose arrays may be missing.  Lists
+    carry on over month ends; a month's arrays start on its first day.  Returns
+    the arrays of all months replayed.
+    """
+    if start is None or end is None:
+        seen = user_hits(read_table(spark, source_dir, "web_events")).agg(F.min("day"), F.max("day")).first()
+        start, end = start or seen[0], end or seen[1]
+    if start is None:
+        return spark.createDataFrame([], ARRAY_METRICS)
+    s, e = _d(start), _d(end)
+    days = [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
+    stored = set(storage.stored_periods(spark, _table(warehouse, USERS_CUMULATED_TABLE), "date"))
+    done = next((i for i, d in enumerate(days) if d.isoformat() not in stored), len(days))
+    for d in days[max(done - 1, 0):]:
+        daily_activity_run(spark, source_dir, warehouse, d, first=d == s)
+    months = sorted({d.replace(day=1) for d in days})
+    return functools.reduce(DataFrame.unionByName, (read_array_metrics(spark, warehouse, m) for m in months))

@@ -39,6 +39,7 @@ ACTORS_HISTORY = T.StructType([
     T.StructField("snapshot_year", T.IntegerType()),
 ])
 ACTORS_TABLE = "actors"
+RECENT_ACTORS_TABLE = "actors_recent_films"
 HISTORY_TABLE = "actors_history_scd"
 
 
@@ -175,6 +176,18 @@ def actors_cumulative_backfill_job(spark: SparkSession, source_dir: str, warehou
     return read_actors(spark, warehouse, list(range(start, end + 1)))
 
 
+def actors_recent_films_job(spark: SparkSession, source_dir: str, warehouse: str, start=FIRST_YEAR, end=LAST_YEAR,
+                            keep_years: int | None = 10) -> DataFrame:
+    """Write snapshots ``start..end`` whose films cover only the latest ``keep_years`` years (``None``: all).
+
+    They stand in a table of their own; a rerun of any range replaces those years with the same rows.
+    """
+    path = _table(warehouse, RECENT_ACTORS_TABLE)
+    snaps = dim.cumulative_snapshots(credits(spark, source_dir), start, end, keep_years=keep_years)
+    storage.write_periods(snaps.select(*dim.STATE_COLUMNS), path, ["current_year"], sort_within=["actorid"])
+    return storage.read_periods(spark, path, ACTORS, "current_year", range(start, end + 1))
+
+
 def actors_cumulative_year_job(spark: SparkSession, source_dir: str, warehouse: str, year=LAST_YEAR,
                                first: bool = False) -> DataFrame:
     """Merge year ``year`` into the stored snapshot of ``year - 1`` and write snapshot ``year``.

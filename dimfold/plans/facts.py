@@ -92,6 +92,19 @@ def fact_game_details_load_job(spark: SparkSession, source_dir: str, warehouse:
     return spark.read.schema(facts.schema).parquet(f"{root}/{FACT_TABLE}").select(*fx.FACT_COLUMNS)
 
 
+def player_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which team each player played for, and from which game day to which."""
+    return fx.player_team_history(*_inputs(spark, source_dir)).select("player_id", "version", "team_id", "start_date", "end_date")
+
+
+def player_team_history_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+    """Rebuild and store the players' team history as a new version; earlier ones stay until removed."""
+    path = f"{warehouse.rstrip('/')}/player_team_history"
+    history = player_team_history(spark, source_dir)
+    storage.write_version(history.sortWithinPartitions("player_id", "version"), path, (storage.latest_version(spark, path) or 0) + 1)
+    return storage.read_version(spark, path, history.schema)
+
+
 def game_details_quarantine_job(spark: SparkSession, source_dir: str, warehouse: str, load_id: str | None = None) -> DataFrame:
     """Write rows that fail a load check (with the reason) and the rows that pass.
 

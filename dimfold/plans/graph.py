@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimfold.operators import graph as g
-from dimfold.operators.quality import check_table
+from dimfold.operators.quality import check_table, dedupe
 from dimfold.sources.tables import read_table
 
 VERTICES = T.StructType([
@@ -55,6 +55,15 @@ def graph_pair_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.pair_edges(appearances(spark, source_dir))
 
 
+def open_game_pair_edges(spark: SparkSession, source_dir: str, max_group_rows: int = 256) -> DataFrame:
+    """Pair edges of open games, which anyone may enter, so that one game can hold most of all pairs.
+
+    A game of more than ``max_group_rows`` players is divided over several tasks.
+    """
+    rows = read_table(spark, source_dir, "open_game_details").select("game_id", "player_id", "team_abbreviation", "pts")
+    return g.pair_edges(dedupe(rows, ["game_id", "player_id"]), max_group_rows)
+
+
 def graph_plays_in_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """One player -> game edge per appearance."""
     return g.plays_in_edges(appearances(spark, source_dir))
@@ -100,11 +109,8 @@ def graph_player_degree(spark: SparkSession, source_dir: str) -> DataFrame:
 def _pair_graph(spark: SparkSession, source_dir: str, edge_type: str):
     apps = appearances(spark, source_dir)
     players = _details(spark, source_dir).select(F.col("player_id").alias("id")).distinct()
-    edges = g.pair_edges(apps).where(F.col("edge_type") == edge_type).select(
-        F.col("subject_identifier").cast("long").alias("src"),
-        F.col("object_identifier").cast("long").alias("dst"),
-        F.get_json_object("properties", "$.num_games").cast("double").alias("weight"),
-    )
+    edges = g.pair_counts(apps).where(F.col("edge_type") == edge_type).select(
+        F.col("s_id").alias("src"), F.col("o_id").alias("dst"), F.col("num_games").cast("double").alias("weight"))
     return players, edges
 
 

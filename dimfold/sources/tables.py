@@ -1,4 +1,4 @@
-"""The five raw inputs and their explicit schemas.
+"""The six raw inputs and their explicit schemas.
 
 Every job reads through ``read_table`` so that a producer changing a column type
 fails the read instead of silently changing results.  Each table lives at
@@ -52,6 +52,14 @@ GAME_DETAILS = T.StructType(
     + [T.StructField(m, T.IntegerType()) for m in _BOX_SCORE_MEASURES]
 )
 
+OPEN_GAME_DETAILS = T.StructType([
+    T.StructField("game_id", T.LongType()),
+    T.StructField("player_id", T.LongType()),
+    T.StructField("player_name", T.StringType()),
+    T.StructField("team_abbreviation", T.StringType()),
+    T.StructField("pts", T.IntegerType()),
+])
+
 TEAMS = T.StructType([
     T.StructField("team_id", T.LongType()),
     T.StructField("abbreviation", T.StringType()),
@@ -74,6 +82,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "actor_films": ACTOR_FILMS,
     "games": GAMES,
     "game_details": GAME_DETAILS,
+    "open_game_details": OPEN_GAME_DETAILS,
     "teams": TEAMS,
     "web_events": WEB_EVENTS,
 }

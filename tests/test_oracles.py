@@ -12,6 +12,9 @@ QUERIES = {
     "activity_bitmap": activity.activity_bitmap,
     "activity_bitmap_lag1": activity.activity_bitmap_lag1,
     "activity_active_counts": activity.activity_active_counts,
+    "activity_weekly_rollup": activity.activity_weekly_rollup,
+    "activity_growth_accounting": activity.activity_growth_accounting,
+    "player_team_scd2": facts.player_team_history,
     "activity_retention": activity.activity_retention,
     "activity_longest_streak": activity.activity_longest_streak,
     "users_cumulated_day": activity.datelists,
