@@ -3,10 +3,11 @@
 Lines with a word form a document's sequence.  Each starts a gram: the lines
 that begin within the next ``least_words / 2`` words.  Of the grams that begin
 within as many words the smallest hash is a fingerprint, so every repeated run
-of ``least_words`` words has a fingerprint inside it wherever it stands.  Equal
-fingerprints align two documents; the match is extended line by line both ways,
-and a run of at least ``least_words`` words is deleted where it comes later (by
-id, then position).  Built from DataFrame functions only.
+of ``least_words`` words has a fingerprint inside it wherever it stands.  Where
+a fingerprint repeats, each place is aligned with the first that has the same
+``least_words`` words around it, so a gram that also stands alone elsewhere hides
+nothing.  The match is extended line by line both ways, and deleted where it
+comes later (by id, then position).  Built from DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -22,29 +23,34 @@ def _sequences(docs: DataFrame) -> DataFrame:
             size(filter(split(x, '[ \\t\\x0B\\f\\r]+'), y -> y != '')) as w)), x -> x.w > 0)""").alias("seq"))
 
 
-def _fingerprints(seqs: DataFrame, half: int) -> DataFrame:
-    """Selected grams (id, gram, p): position p starts the gram."""
+def _fingerprints(seqs: DataFrame, least_words: int) -> DataFrame:
+    """Selected grams (id, gram, p, runs): position p starts the gram; runs hash the ``least_words`` words it was selected from."""
+    half = least_words // 2
     doc = Window.partitionBy("id")
     ahead = doc.orderBy("start").rangeBetween(0, half - 1)
+    whole = doc.orderBy("start").rangeBetween(0, least_words - 1)
     return (
         seqs.select("id", F.posexplode("seq").alias("p", "x"))
         .select("id", "p", F.col("x.h").alias("h"), F.col("x.w").cast("long").alias("w"))
         .withColumn("start", F.sum("w").over(doc.orderBy("p")) - F.col("w"))
         .withColumn("gram", F.when(F.sum("w").over(ahead) >= half, F.xxhash64(F.collect_list("h").over(ahead))))
         .withColumn("least", F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "p"))).over(ahead))
-        .filter("least is not null").select("id", "least.*").distinct()
+        .withColumn("run", F.when(F.sum("w").over(whole) >= least_words, F.xxhash64(F.collect_list("h").over(whole))))
+        .filter("run is not null").groupBy("id", "least.gram", "least.p").agg(F.collect_set("run").alias("runs"))
     )
 
 
 def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Documents (id, text) -> (id, runs): first and last line number of each run that stands earlier elsewhere."""
     seqs = _sequences(docs).checkpoint()
-    prints = _fingerprints(seqs, least_words // 2).withColumn(
-        "before", F.lag("p").over(Window.partitionBy("id", "gram").orderBy("p"))).checkpoint()
-    first = prints.groupBy("gram").agg(F.min(F.struct("id", "p")).alias("o"), F.count("*").alias("c")).filter("c > 1").select(
-        "gram", F.col("o.id").alias("other"), F.col("o.p").alias("q"))
-    across = prints.filter("before is null").join(first, "gram").filter("id != other").select("id", "other", (F.col("p") - F.col("q")).alias("d"))
-    inside = prints.filter("before is not null").select("id", F.col("id").alias("other"), (F.col("p") - F.col("before")).alias("d"))
+    prints = _fingerprints(seqs, least_words).checkpoint()
+    shared = prints.groupBy("gram").agg(F.count("*").alias("c")).filter("c > 1")
+    places = prints.join(shared, "gram", "left_semi").select("id", "p", F.explode("runs").alias("run")).withColumn(
+        "before", F.lag("p").over(Window.partitionBy("id", "run").orderBy("p"))).checkpoint()
+    first = places.groupBy("run").agg(F.min(F.struct("id", "p")).alias("o"), F.count("*").alias("c")).filter("c > 1").select(
+        "run", F.col("o.id").alias("other"), F.col("o.p").alias("q"))
+    across = places.filter("before is null").join(first, "run").filter("id != other").select("id", "other", (F.col("p") - F.col("q")).alias("d"))
+    inside = places.filter("before is not null").select("id", F.col("id").alias("other"), (F.col("p") - F.col("before")).alias("d"))
     pairs = across.union(inside).distinct()
     aligned = pairs.join(seqs.withColumnRenamed("seq", "a"), "id").join(seqs.select(F.col("id").alias("other"), F.col("seq").alias("b")), "other")
     long_enough = f"if(s.w >= {least_words}, array_append(s.runs, struct(s.f as f, s.t as t)), s.runs)"
