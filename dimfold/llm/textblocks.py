@@ -8,6 +8,7 @@ whatever the batch size.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,8 +45,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS = _powers(_BASE, _HASH_BYTES)
-_INVERSES = _powers(_BASE_INVERSE, _HASH_BYTES)
+@functools.cache
+def _power_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse; built by the tasks that hash, not on import."""
+    return _powers(_BASE, _HASH_BYTES), _powers(_BASE_INVERSE, _HASH_BYTES)
 
 
 @dataclass
@@ -100,7 +103,9 @@ def word_hashes(block: Block, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     while done < len(start):
         to = max(done + 1, int(np.searchsorted(end, start[done] + _HASH_BYTES, "right")))
         base, size = start[done], int(end[to - 1] - start[done])
-        powers, inverses = (_POWERS, _INVERSES) if size <= _HASH_BYTES else (_powers(_BASE, size), _INVERSES)
+        powers, inverses = _power_tables()
+        if size > _HASH_BYTES:
+            powers = _powers(_BASE, size)
         total = np.zeros(size + 1, np.uint64)
         np.cumsum(fold[block.data[base:base + size]] * powers[:size], out=total[1:])
         out[done:to] = (total[end[done:to] - base] - total[start[done:to] - base]) * inverses[start[done:to] - base]
