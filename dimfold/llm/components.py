@@ -5,7 +5,7 @@ neighbours to its smallest one, then every vertex does so with its smaller
 neighbours.  Paths shrink geometrically, so the number of rounds grows with the
 logarithm of a component's size, not with its diameter.  Minima are aggregated
 before the shuffle, and joins on a hub vertex are splittable by adaptive
-execution.  Each round is checkpointed to the folder in ``spark.checkpoint.dir``.
+execution.  Each step is checkpointed to the folder in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -40,4 +40,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())
         state = found
-        edges = _point_to_smallest(_point_to_smallest(edges, True), False).checkpoint()
+        # each step uses its input several times: a checkpoint between them keeps plans small
+        edges = _point_to_smallest(edges, True).checkpoint()
+        edges = _point_to_smallest(edges, False).checkpoint()

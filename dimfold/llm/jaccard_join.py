@@ -166,25 +166,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         shared = rows.groupBy("token").agg(F.count("*").alias("c")).filter("c > 1").select("token")
         return rows.join(shared, "token")
 
-    groups = sets.groupBy("n", "head").agg(F.min("id").alias("g"))
+    heads_of = sets.select("id", "n", "head").checkpoint()
+    groups = heads_of.groupBy("n", "head").agg(F.min("id").alias("g"))
     led = sets.join(groups.select(F.col("g").alias("id")), "id", "left_semi").withColumnRenamed("id", "g")
     postings = tokens(led).checkpoint()
     centre = postings.groupBy("token").agg(F.min(F.struct("p", "g", "n")).alias("c")).select(
         "token", F.col("c.p").alias("cp"), F.col("c.g").alias("cg"), F.col("c.n").alias("cn"))
     stars = postings.select("token", "g", F.col("n").alias("gn"), F.col("p").alias("gp")).join(centre, "token").filter(
         F.col("g") != F.col("cg")).filter(_near("g", "c", threshold))
-    within = sets.join(groups, ["n", "head"]).filter("id != g")
+    within = heads_of.join(groups, ["n", "head"]).filter("id != g")
     pairs = stars.select(F.col("g").alias("a"), F.col("cg").alias("b")).union(within.select("id", "g")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = _verified(pairs, sets, docs, threshold, width)
+    links = _verified(pairs, known, docs, threshold, width)
     found = connected_components(links.toDF("u", "v"))
 
     # groups split by component; those that meet a different component on a token are compared in full
-    labelled = sets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = heads_of.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
     parts = labelled.groupBy("n", "head", "component").agg(F.min("id").alias("part"))
     member = labelled.select("id", "n", "head", "component").join(
         parts.withColumn("h2", F.col("head")).select("n", "head", "component", "part"), ["n", "head", "component"]).select("part", "id")
-    heads = sets.join(groups, ["n", "head"]).join(parts.select(F.col("part").alias("id"), "component"), "id").select("g", "id", "component")
+    heads = parts.join(groups, ["n", "head"]).select("g", F.col("part").alias("id"), "component").checkpoint()
     open_rows = postings.join(heads, "g").select("token", F.col("id").alias("part"), "component", "n", "p")
     sized = open_rows.groupBy("token", "component").agg(F.count("*").alias("c"))
     main = sized.groupBy("token").agg(F.max(F.struct("c", "component")).alias("top"), F.count("*").alias("k")).filter("k > 1").select(
@@ -199,7 +200,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     meet = meet.select("apart", "bpart").union(inside.select("apart", "bpart")).distinct()
     expanded = meet.join(member.toDF("apart", "a"), "apart").join(member.toDF("bpart", "b"), "bpart").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _verified(expanded, sets, docs, threshold, width)
+    more = _verified(expanded, known, docs, threshold, width)
     final = connected_components(links.union(more).toDF("u", "v"))
 
     # the class of equal sets, then the component of its representative
