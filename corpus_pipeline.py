@@ -27,7 +27,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Documents without later copies of repeated passages; one of which nothing is left goes."""
     queries.ready(spark)
     cut = line_dedup.remove_repeated_lines(docs)
-    changed = F.col("lines_removed") > 0
+    changed = F.col("words_removed") > 0
     return (cut.filter(~changed | F.col("text").rlike(r"\S"))
             .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(*docs.columns))
 

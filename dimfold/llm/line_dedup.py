@@ -1,82 +1,99 @@
-"""Removes passages that repeat, within or across documents, by winnowing line hashes.
-
-Lines with a word form a document's sequence.  Each starts a gram: the lines
-that begin within the next ``least_words / 2`` words.  Of the grams that begin
-within as many words the smallest hash is a fingerprint, so every repeated run
-of ``least_words`` words has a fingerprint inside it wherever it stands.  Where
-a fingerprint repeats, each place is aligned with the first that has the same
-``least_words`` words around it, so a gram that also stands alone elsewhere hides
-nothing.  The match is extended line by line both ways, and deleted where it
-comes later (by id, then position).  Built from DataFrame functions only.
+"""Removes passages that repeat, within or across documents, by winnowing word hashes.
+
+A passage may start and end anywhere in a line.  Of every ``least_words / 2``
+words in a row the one with the smallest hash is an anchor, and the words from
+there on, as many as surely still lie inside a run of ``least_words``, are its
+fingerprint.  So two equal runs have an equal fingerprint at the same place, and
+only runs around repeated fingerprints are compared as a whole.  Each run that
+stands earlier (by id, then position) is cut; runs that overlap make up the whole
+passage, word by word.  Built from DataFrame functions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SPACE = r"' \t\n\u000B\u000C\r'"
+_BETWEEN = r"'(?<=[ \\t\\n\\x0B\\f\\r])(?=[^ \\t\\n\\x0B\\f\\r])'"
+_HASHES = rf"transform(split(trim(BOTH {_SPACE} FROM text), '[ \\t\\n\\x0B\\f\\r]+'), x -> xxhash64(x))"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
 
-def _sequences(docs: DataFrame) -> DataFrame:
-    """(id, seq): line number, hash and words of each line that has a word."""
-    return docs.select("id", F.expr(r"""
-        filter(transform(split(text, '\n'), (x, i) -> struct(i as i, xxhash64(x) as h,
-            size(filter(split(x, '[ \\t\\x0B\\f\\r]+'), y -> y != '')) as w)), x -> x.w > 0)""").alias("seq"))
+def _least_ahead(values: str, width: int) -> str:
+    """SQL for the least of each ``width`` values in a row, from runs that grow up to fivefold a step."""
+    reach = 1
+    while reach < width:
+        steps = sorted({min(k * reach, width - reach) for k in range(1, 5)})
+        values = _let("a", values, f"transform(a, (x, i) -> least(x, {', '.join(f'get(a, i + {k})' for k in steps)}))")
+        reach = min(5 * reach, width)
+    return values
 
 
-def _fingerprints(seqs: DataFrame, least_words: int) -> DataFrame:
-    """Selected grams (id, gram, p, runs): position p starts the gram; runs hash the ``least_words`` words it was selected from."""
-    half = least_words // 2
-    doc = Window.partitionBy("id")
-    ahead = doc.orderBy("start").rangeBetween(0, half - 1)
-    whole = doc.orderBy("start").rangeBetween(0, least_words - 1)
-    return (
-        seqs.select("id", F.posexplode("seq").alias("p", "x"))
-        .select("id", "p", F.col("x.h").alias("h"), F.col("x.w").cast("long").alias("w"))
-        .withColumn("start", F.sum("w").over(doc.orderBy("p")) - F.col("w"))
-        .withColumn("gram", F.when(F.sum("w").over(ahead) >= half, F.xxhash64(F.collect_list("h").over(ahead))))
-        .withColumn("least", F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "p"))).over(ahead))
-        .withColumn("run", F.when(F.sum("w").over(whole) >= least_words, F.xxhash64(F.collect_list("h").over(whole))))
-        .filter("run is not null").groupBy("id", "least.gram", "least.p").agg(F.collect_set("run").alias("runs"))
-    )
+def _fingerprints(docs: DataFrame, least_words: int) -> DataFrame:
+    """(id, f, t, gram, block): the runs that start at words f to t have one anchor; its fingerprint, and the hash of all their words."""
+    ahead = max(1, least_words // 2)
+    ranked = "transform(h, (x, i) -> (x & -4294967296) | i)"  # the upper half of the hash, then the position
+    anchors = f"transform(slice({_least_ahead(ranked, ahead)}, 1, greatest(size(h) - {least_words - 1}, 0)), x -> int(x & 4294967295))"
+    changes = "filter(transform(m, (x, i) -> if(i = 0 or x != get(m, i - 1), i, null)), x -> x is not null)"
+    prints = f"""transform(c, (f, i) -> struct(f, coalesce(get(c, i + 1), size(m)) - 1 as t,
+        xxhash64(slice(h, m[f] + 1, {least_words - ahead + 1})) as gram,
+        xxhash64(slice(h, f + 1, coalesce(get(c, i + 1), size(m)) - 1 - f + {least_words})) as block))"""
+    return docs.select("id", F.explode(F.expr(_let("h", _HASHES, _let("m", anchors, _let("c", changes, prints))))).alias("x")).select("id", "x.*")
 
 
 def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
-    """Documents (id, text) -> (id, runs): first and last line number of each run that stands earlier elsewhere."""
-    seqs = _sequences(docs).checkpoint()
-    prints = _fingerprints(seqs, least_words).checkpoint()
+    """Documents (id, text) -> (id, runs): first and last word, from 0, of each passage whose words all stand earlier elsewhere.
+
+    A block that stands earlier as a whole is a later copy.  Run by run only the
+    others are compared, among which is the first place of every run.
+    """
+    prints = _fingerprints(docs, least_words).checkpoint()
     shared = prints.groupBy("gram").agg(F.count("*").alias("c")).filter("c > 1")
-    places = prints.join(shared, "gram", "left_semi").select("id", "p", F.explode("runs").alias("run")).withColumn(
-        "before", F.lag("p").over(Window.partitionBy("id", "run").orderBy("p"))).checkpoint()
-    first = places.groupBy("run").agg(F.min(F.struct("id", "p")).alias("o"), F.count("*").alias("c")).filter("c > 1").select(
-        "run", F.col("o.id").alias("other"), F.col("o.p").alias("q"))
-    across = places.filter("before is null").join(first, "run").filter("id != other").select("id", "other", (F.col("p") - F.col("q")).alias("d"))
-    inside = places.filter("before is not null").select("id", F.col("id").alias("other"), (F.col("p") - F.col("before")).alias("d"))
-    pairs = across.union(inside).distinct()
-    aligned = pairs.join(seqs.withColumnRenamed("seq", "a"), "id").join(seqs.select(F.col("id").alias("other"), F.col("seq").alias("b")), "other")
-    long_enough = f"if(s.w >= {least_words}, array_append(s.runs, struct(s.f as f, s.t as t)), s.runs)"
-    runs = F.expr(f"""
-        aggregate(
-            zip_with(slice(a, greatest(d, 0) + 1, size(a)), slice(b, greatest(-d, 0) + 1, size(b)),
-                     (x, y) -> struct(x.i as i, x.w as w, coalesce(x.h = y.h, false) as same)),
-            struct(-1 as f, -1 as t, 0L as w, cast(array() as array<struct<f: int, t: int>>) as runs),
-            (s, x) -> if(x.same,
-                struct(if(s.w = 0, x.i, s.f) as f, x.i as t, s.w + x.w as w, s.runs as runs),
-                struct(-1 as f, -1 as t, 0L as w, {long_enough} as runs)),
-            s -> {long_enough})""")
-    return aligned.select("id", F.explode(runs).alias("run")).groupBy("id").agg(F.collect_set("run").alias("runs"))
+    places = prints.join(shared, "gram", "left_semi").select("id", "f", "t", "block").checkpoint()
+    blocks = places.groupBy("block").agg(F.min(F.struct("id", "f")).alias("first"), F.count("*").alias("c")).filter("c > 1").select("block", "first")
+    places = places.join(blocks, "block", "left").select("id", "f", "t", F.coalesce(F.struct("id", "f") != F.col("first"), F.lit(False)).alias("copied")).checkpoint()
+    single = places.filter("not copied").groupBy("id").agg(F.collect_list(F.struct("f", "t")).alias("places"))
+    starts = "flatten(transform(places, p -> sequence(p.f, p.t)))"
+    windows = docs.join(single, "id").select("id", F.explode(F.expr(_let(
+        "h", _HASHES, f"transform({starts}, f -> struct(f, xxhash64(slice(h, f + 1, {least_words})) as run))"))).alias("x")).select("id", "x.*").checkpoint()
+    first = windows.groupBy("run").agg(F.min(F.struct("id", "f")).alias("first"), F.count("*").alias("c")).filter("c > 1").select("run", "first")
+    later = windows.join(first, "run").filter(F.struct("id", "f") != F.col("first")).select("id", "f", F.col("f").alias("t"))
+    return later.union(places.filter("copied").select("id", "f", "t")).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("f", "t"))).alias("s")).select("id", F.expr(f"""
+        zip_with(filter(s, (x, i) -> i = 0 or x.f > get(s, i - 1).t + {least_words}),
+                 filter(s, (x, i) -> i = size(s) - 1 or get(s, i + 1).f > x.t + {least_words}),
+                 (x, y) -> struct(x.f as f, y.t + {least_words - 1} as t))""").alias("runs"))
+
+
+def _without(text: str, runs: str) -> str:
+    """SQL for the text without these runs of words.  Of the white space on both sides of a cut, that with more line ends stays."""
+    line_ends = "length({0}) - length(replace({0}, '\\n', ''))".format
+    kept = f"array_join(slice(words, if(i = 0, 0, get(runs, i - 1).t + 1) + 1, r.f - if(i = 0, 0, get(runs, i - 1).t + 1)), '')"
+    before, after = (f"substring({x}, length(rtrim({_SPACE}, {x})) + 1)" for x in ("left", "get(words, r.t)"))
+    gap = _let("b", before, _let("e", after, f"if(r.t = size(words) - 1 or {line_ends('e')} > {line_ends('b')}, e, b)"))
+    parts = f"transform(runs, (r, i) -> {_let('left', kept, f'''if(left = '', '', concat(rtrim({_SPACE}, left), {gap}))''')})"
+    rest = "array_join(slice(words, element_at(runs, -1).t + 2, size(words)), '')"
+    body = _let("runs", runs, _let("words", f"split(ltrim({_SPACE}, {text}), {_BETWEEN})", f"concat(array_join({parts}, ''), {rest})"))
+    return f"concat(substring({text}, 1, length({text}) - length(ltrim({_SPACE}, {text}))), {body})"
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
-    """All rows and columns of ``docs`` with later copies of repeated runs cut from the text, plus lines_removed (long).
+    """All rows and columns of ``docs`` with later copies of repeated passages cut from the text, plus lines_removed and words_removed (long).
 
-    A document keeps its row even if no line is left.  Null texts stay null.
+    A document keeps its row even if no word is left.  Null texts stay null.
     Ids are unique longs.
     """
     runs = repeated_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), least_words).select(
         F.col("id").alias("__id"), F.col("runs").alias("__runs"))
-    joined = docs.join(runs, docs[id_col] == F.col("__id"), "left")
-    lines = F.split(F.col(text_col), "\n")
-    left = F.filter(lines, lambda x, i: ~F.exists("__runs", lambda r: i.between(r["f"], r["t"])))
-    text = F.when(F.col("__runs").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    removed = F.when(F.col("__runs").isNull(), 0).otherwise(F.size(lines) - F.size(left)).cast("long")
-    return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns), removed.alias("lines_removed"))
+    cut = F.when(F.col("__runs").isNull(), F.col(text_col)).otherwise(F.expr(_without(f"`{text_col}`", "__runs")))
+    joined = docs.join(runs, docs[id_col] == F.col("__id"), "left").withColumn("__cut", cut)
+    lines = F.size(F.split(text_col, "\n")) - F.when(F.col("__cut") == "", 0).otherwise(F.size(F.split("__cut", "\n")))
+    words = F.expr("aggregate(__runs, 0L, (n, r) -> n + r.t - r.f + 1)")
+    return joined.select(
+        *(F.col("__cut").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
+        F.when(F.col("__runs").isNull(), 0).otherwise(lines).cast("long").alias("lines_removed"),
+        F.coalesce(words, F.lit(0)).cast("long").alias("words_removed"))

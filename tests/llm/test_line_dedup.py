@@ -1,4 +1,4 @@
-"""Repeated passages against a search of every alignment of every two documents."""
+"""Repeated passages against a plain lookup of every run of words."""
 
 import random
 
@@ -6,28 +6,38 @@ from dimfold.llm.line_dedup import remove_repeated_lines
 
 
 def _later_copies(texts, least):
-    """(certain, possible) lines (id, i): in the shortest run of ``least`` words with an earlier copy, and in the longest."""
-    lines = {i: t.split("\n") for i, t in texts.items()}
-    certain, possible = set(), set()
-    for i, a in lines.items():
-        for j, b in lines.items():
-            if j > i:
-                continue
-            for d in range(1 if i == j else 1 - len(b), len(a)):
-                run = []
-                for x in range(len(a) + 1):
-                    if x < len(a) and 0 <= x - d < len(b) and a[x] == b[x - d]:
-                        run.append(x)
-                        continue
-                    sizes = [len(a[y].split()) for y in run]
-                    if sum(sizes) >= least:
-                        possible |= {(i, y) for y in run}
-                    for s in range(len(run)):
-                        e = next((e for e in range(s, len(run)) if sum(sizes[s:e + 1]) >= least), None)
-                        if e is not None:
-                            certain |= {(i, y) for y in run[s:e + 1]}
-                    run = []
-    return certain, possible
+    """Positions (id, i) of the words inside a run of ``least`` words that stands earlier, by plain lookup of every run."""
+    seen, later = set(), set()
+    for i in sorted(texts):
+        words = texts[i].split()
+        for s in range(len(words) - least + 1):
+            run = tuple(words[s:s + least])
+            if run in seen:
+                later |= {(i, s + k) for k in range(least)}
+            seen.add(run)
+    return later
+
+
+def _check_all(spark, texts):
+    later = _later_copies(texts, 50)
+    assert later
+    rows = remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words = texts[r.doc_id].split()
+        assert r.text.split() == [w for k, w in enumerate(words) if (r.doc_id, k) not in later]
+        assert r.words_removed == len(words) - len(r.text.split())
+        # lines that keep all their words stay lines of their own
+        lines, whole, gone, at = texts[r.doc_id].split("\n"), [], 0, 0
+        for line in lines:
+            cut = [(r.doc_id, k) in later for k in range(at, at + len(line.split()))]
+            whole += [line.strip()] * (bool(cut) and not any(cut))
+            gone += bool(cut) and all(cut)
+            at += len(cut)
+        left = r.text.split("\n") if r.text else []
+        assert gone <= r.lines_removed == len(lines) - len(left)
+        rest = iter(left)
+        assert all(any(x == y.strip() for y in rest) for x in whole)
 
 
 def test_every_later_copy_goes_and_nothing_else(spark):
@@ -42,19 +52,30 @@ def test_every_later_copy_goes_and_nothing_else(spark):
             parts += pool[at:at + rng.randint(1, 14)]
             parts.append(f"only here {i} {rng.random()}")
         texts[i] = "\n".join(parts)
-    certain, possible = _later_copies(texts, 50)
-    assert certain
-    rows = remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    for r in rows:
-        before = texts[r.doc_id].split("\n")
-        must = {y for i, y in certain if i == r.doc_id}
-        may = {y for i, y in possible if i == r.doc_id}
-        left = r.text.split("\n") if r.text else []
-        assert len(must) <= r.lines_removed <= len(may)
-        rest = iter(left)
-        assert all(x in rest for y, x in enumerate(before) if y not in may)
-        if must == may:
-            assert left == [x for y, x in enumerate(before) if y not in must]
+    _check_all(spark, texts)
+
+
+def test_passages_may_start_and_end_inside_lines(spark):
+    rng = random.Random(6)
+    # made-up stream of words, cut anywhere and broken into lines anew in every text
+    pool = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    texts = {}
+    for i in range(80):
+        words = []
+        for k in range(rng.randint(1, 4)):
+            at = rng.randrange(350)
+            words += [f"own{i}x{k}x{n}" for n in range(rng.randint(0, 9))] + pool[at:at + rng.randint(40, 90)]
+        texts[i] = "".join(w + rng.choice(["\n", *[" "] * 9]) for w in words)
+    texts[80] = "same " * 70 + "end"
+    _check_all(spark, texts)
+
+
+def test_a_cut_inside_a_line_keeps_the_rest_of_the_line(spark):
+    passage = " ".join(f"p{k}" for k in range(55))  # made-up passage
+    texts = [(0, f"a b {passage} c"), (1, f"one\ntwo {passage} three\nfour"), (2, f"five\n{passage} six"), (3, f"seven {passage}\neight"), (4, f" {passage} nine")]
+    rows = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [rows[i].text for i in range(5)] == [texts[0][1], "one\ntwo three\nfour", "five\nsix", "seven\neight", " nine"]
+    assert [(rows[i].lines_removed, rows[i].words_removed) for i in range(3)] == [(0, 0), (0, 55), (0, 55)]
 
 
 def test_a_gram_that_stands_alone_hides_no_passage(spark):
