@@ -1,8 +1,9 @@
-"""Scores every text by a bigram model learnt from the same table, in one shuffle of its tokens.
+"""Scores every text by a trigram model learnt from the same table, in one shuffle of its tokens.
 
-P(w | u) = (c(u w) + K P(w)) / (c(u) + K), with P(w) = (c(w) + 1) / (N + V + 1).  The
+P(w | v u) = (c(v u w) + B (c(u w) + K P(w))) / (c(v u) + B (c(u) + K)), with P(w) =
+(c(w) + 1) / (N + V + 1).  After unseen pairs v u that is the bigram value.  The
 logarithm splits into a part that depends on w and its predecessors and one that
-depends on the count of u alone.  So tokens are dealt by word: each share of the
+depends on u and its predecessor alone.  So tokens are dealt by word: each share of the
 words builds its part of the trie from the training documents and scores all
 documents' tokens with it, and a document's sums are added up at the end.  No
 machine holds the whole model.  Words with more than a thousandth of all tokens
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimfold.llm.bigram_trie import BigramTrie
+from dimfold.llm.ngram_trie import Level
 from dimfold.llm.textblocks import blocks, mix, word_hashes
 
 K = 200.0  # best likelihood of held-out texts among powers of ten times two
+B = 0.003  # weight of the bigram counts; best likelihood likewise, among 0.3, 0.1, 0.03, 0.01 and 0.003
 HOT = 1000  # words with more than 1 / HOT of the training tokens are spread
 END = np.uint64(0x5EED_0F_E4D)
+END_BEFORE = np.uint32(int(mix(np.array([END]))[0]) >> 32)
 
 
 def held_out(doc_id: int) -> bool:
@@ -67,7 +70,7 @@ def _vocabulary(docs: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
 
 
 def _deal(batches, shares: int, hot: np.ndarray):
-    """Packs tokens by share: sorted words with their number of tokens, then predecessor and document of each token."""
+    """Packs tokens by share: sorted words with their number of tokens, then both predecessors and document of each token."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for first, tokens, ends in _tokens(batch.column(1)):
@@ -76,10 +79,12 @@ def _deal(batches, shares: int, hot: np.ndarray):
             before = np.roll(tokens, 1)
             before[ends - sizes] = END
             before = (mix(before) >> np.uint64(32)).astype(np.uint32)
+            earlier = np.roll(before, 1)
+            earlier[ends - sizes] = END_BEFORE
             key = np.where(np.isin(tokens, hot), tokens + before, tokens)
             share = (mix(key) % np.uint64(shares)).astype(np.int64)
             order = np.lexsort((tokens, share))
-            share, tokens, before, doc = share[order], tokens[order], before[order], doc[order]
+            share, tokens, before, earlier, doc = share[order], tokens[order], before[order], earlier[order], doc[order]
             at = np.searchsorted(share, np.arange(shares + 1))
             for s in np.flatnonzero(np.diff(at)):
                 part = slice(at[s], at[s + 1])
@@ -87,33 +92,43 @@ def _deal(batches, shares: int, hot: np.ndarray):
                 docs, row = np.unique(doc[part], return_inverse=True)
                 yield pa.record_batch({
                     "share": pa.array([s], pa.int32()), "words": [words.tobytes()], "repeats": [n.astype(np.uint32).tobytes()],
-                    "before": [before[part].tobytes()], "docs": [ids[first + docs].tobytes()],
+                    "before": [before[part].tobytes()], "earlier": [earlier[part].tobytes()], "docs": [ids[first + docs].tobytes()],
                     "row": [row.astype(np.uint16 if len(docs) <= 1 << 16 else np.uint32).tobytes()]})
 
 
 def _score(table: pa.Table, total: int, distinct: int, hot: np.ndarray, hot_counts: np.ndarray, parts: int) -> pa.Table:
     """One share of the words: builds its trie and adds up its tokens for each document."""
-    words, before, docs = [], [], []
-    for w, n, b, d, r in zip(*(table[c].to_pylist() for c in ("words", "repeats", "before", "docs", "row"))):
+    words, before, earlier, docs = [], [], [], []
+    for w, n, b, e, d, r in zip(*(table[c].to_pylist() for c in ("words", "repeats", "before", "earlier", "docs", "row"))):
         b = np.frombuffer(b, np.uint32)
         words.append(np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(n, np.uint32)))
         before.append(b)
+        earlier.append(np.frombuffer(e, np.uint32))
         docs.append(np.frombuffer(d, np.int64)[np.frombuffer(r, np.uint16 if len(r) == 2 * len(b) else np.uint32)])
     vocabulary, word = np.unique(np.concatenate(words), return_inverse=True)
     ids, doc = np.unique(np.concatenate(docs), return_inverse=True)
-    before = np.concatenate(before)
+    before, earlier = np.concatenate(before), np.concatenate(earlier)
     train = ~np.array([held_out(i) for i in ids.tolist()], bool)[doc]
     counts = np.bincount(word[train], minlength=len(vocabulary))
     if len(hot):  # their tokens are spread over all shares
         at = np.minimum(np.searchsorted(hot, vocabulary), len(hot) - 1)
         counts = np.where(hot[at] == vocabulary, hot_counts[at], counts)
     single = (counts + 1) / (total + distinct + 1)
-    pairs, seen = np.unique((word[train].astype(np.uint64) << np.uint64(32)) | before[train], return_counts=True)
+    pairs, pair, seen = np.unique((word[train].astype(np.uint64) << np.uint64(32)) | before[train], return_inverse=True, return_counts=True)
     of = (pairs >> np.uint64(32)).astype(np.int64)
-    trie = BigramTrie(vocabulary, of, pairs & np.uint64(0xFFFFFFFF), np.log10(seen + K * single[of]))
-    found, value = trie.find(word, before)
+    weight = seen + K * single[of]
+    triples, thrice = np.unique((pair.astype(np.uint64) << np.uint64(32)) | earlier[train], return_counts=True)
+    above = (triples >> np.uint64(32)).astype(np.int64)
+    found, value, at = Level(len(vocabulary), of, pairs & np.uint64(0xFFFFFFFF), np.log10(weight)).find(word, before)
+    longer = np.zeros(len(word), bool)
+    best = np.zeros(len(word))
+    longer[found], best[found], _ = Level(len(pairs), above, triples & np.uint64(0xFFFFFFFF), np.log10(thrice + B * weight[above])).find(at[found], earlier[found])
     base = np.log10(single)
-    score = np.where(found, value, np.log10(K) + base[word]) - np.log10(counts + K)[word]
+    # a token also stands as context of the next one; an end as that of its text's first word, which follows every end
+    context = np.zeros(len(word))
+    context[found] = seen[at[found]]
+    context = np.where(vocabulary[word] == END, counts[word], context)
+    score = np.where(longer, best, np.log10(B) + np.where(found, value, np.log10(K) + base[word])) - np.log10(context + B * (counts[word] + K))
 
     def add(x=None):
         return np.bincount(doc, x, minlength=len(ids)).astype("<f8")
@@ -146,7 +161,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     total, distinct, hot, hot_counts = _vocabulary(rows)
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.mapInArrow(lambda b: _deal(b, shares, hot), "share int, words binary, repeats binary, before binary, docs binary, row binary")
+    dealt = rows.mapInArrow(lambda b: _deal(b, shares, hot), "share int, words binary, repeats binary, before binary, earlier binary, docs binary, row binary")
     sums = dealt.groupBy("share").applyInArrow(lambda t: _score(t, total, distinct, hot, hot_counts, shares), "part int, ids binary, sums binary")
     return sums.groupBy("part").applyInArrow(
         lambda t: _total(t, total), "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

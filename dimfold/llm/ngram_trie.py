@@ -1,9 +1,9 @@
-"""Bigram counts in a compact trie: word, then the words that came before it.
+"""N-gram counts in a compact trie: word, then the word before it, then the one before that.
 
-The second level holds the predecessors of all words in one sorted sequence in
-Elias-Fano coding, where a predecessor counts relative to its word, and one
-quantised probability for each.  The pointers from words to it are monotone and
-coded alike.  Levels are memory-mapped from an unnamed temporary file, so the
+Each level below the words holds the predecessors of all entries above it in one
+sorted sequence in Elias-Fano coding, where a predecessor counts relative to its
+entry, and one quantised probability for each.  The pointers from the entries to
+it are monotone and coded alike.  Levels are memory-mapped from an unnamed temporary file, so the
 system may page them out.
 """
 
@@ -63,26 +63,25 @@ class EliasFano:
         return left
 
 
-class BigramTrie:
-    """Smoothed log10 values of seen (word, predecessor) pairs."""
+class Level:
+    """Smoothed log10 values of the predecessors seen before each entry of the level above."""
 
-    def __init__(self, words: np.ndarray, word: np.ndarray, before: np.ndarray, log_value: np.ndarray):
-        """``words``: sorted; ``word`` (index into it) and ``before`` (32-bit): sorted pairs without repeats."""
-        self.words = words
-        starts = np.searchsorted(word, np.arange(len(words) + 1)).astype(np.uint64)
-        self.pointers = EliasFano(starts, len(word) + 1)
-        self.pairs = EliasFano((word.astype(np.uint64) << np.uint64(32)) | before, (len(words) + 1) << 32)
+    def __init__(self, above: int, entry: np.ndarray, before: np.ndarray, log_value: np.ndarray):
+        """``entry`` (index below ``above``) and ``before`` (32-bit): sorted pairs without repeats."""
+        starts = np.searchsorted(entry, np.arange(above + 1)).astype(np.uint64)
+        self.pointers = EliasFano(starts, len(entry) + 1)
+        self.pairs = EliasFano((entry.astype(np.uint64) << np.uint64(32)) | before, (above + 1) << 32)
         self.least = float(log_value.min()) if len(log_value) else 0.0
         steps = np.rint((log_value - self.least) / STEP)
         self.value = _mapped(steps.astype(np.uint16))
 
-    def find(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each pair was seen, and its log10 value (0 if not); ``word`` are indexes into ``words``."""
+    def find(self, entry: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each pair was seen, its log10 value (0 if not), and its index in this level (any if not)."""
         if not self.pairs.n:
-            return np.zeros(len(word), bool), np.zeros(len(word))
-        wanted = (word.astype(np.uint64) << np.uint64(32)) | before
+            return np.zeros(len(entry), bool), np.zeros(len(entry)), np.zeros(len(entry), np.int64)
+        wanted = (entry.astype(np.uint64) << np.uint64(32)) | before
         at = self.pairs.successor(wanted)
-        inside = at < self.pointers.values()[word + 1].astype(np.int64)  # still a predecessor of this word
+        inside = at < self.pointers.values()[entry + 1].astype(np.int64)  # still a predecessor of this entry
         at = np.minimum(at, self.pairs.n - 1)
         seen = inside & (self.pairs.low[at] == (wanted & np.uint64((1 << self.pairs.shift) - 1))) & (self.pairs.decoded()[1][at] == (wanted >> np.uint64(self.pairs.shift)).astype(np.int64))
-        return seen, np.where(seen, self.least + self.value[at] * STEP, 0.0)
+        return seen, np.where(seen, self.least + self.value[at] * STEP, 0.0), at

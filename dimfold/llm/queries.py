@@ -99,5 +99,5 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def scored_documents(spark: SparkSession, source: str) -> DataFrame:
-    """Documents with their log10 probability under a bigram model of six sevenths of them."""
+    """Documents with their log10 probability under a trigram model of six sevenths of them."""
     return language_model.score_texts(_documents(spark, source))

@@ -143,6 +143,30 @@ def test_model_beats_single_words_on_held_out_copies(spark):
     assert next(r for r in rows if r.doc_id == 0).n_tokens == 1
 
 
+def test_scores_are_those_of_a_trigram_model(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcdefg") for _ in range(rng.randint(0, 12))) for _ in range(200)]  # made-up words
+    rows = {r.doc_id: r for r in language_model.score_texts(documents(spark, texts)).collect()}
+    seen = [{}, {}, {}]  # counts of one, two and three words
+    after = [{}, {}]  # how often something follows one and two words
+    split = {i: ["", "", *t.split(), ""] for i, t in enumerate(texts)}
+    for i, words in split.items():
+        for k in range(2, len(words) * (not rows[i].held_out)):
+            for n, found in enumerate(seen):
+                found[tuple(words[k - n:k + 1])] = found.get(tuple(words[k - n:k + 1]), 0) + 1
+            for n, found in enumerate(after, 1):
+                found[tuple(words[k - n:k])] = found.get(tuple(words[k - n:k]), 0) + 1
+    total, k_, b_ = sum(seen[0].values()), language_model.K, language_model.B
+    for i, words in split.items():
+        score = 0.0
+        for k in range(2, len(words)):
+            v, u, w = words[k - 2:k + 1]
+            one = (seen[0].get((w,), 0) + 1) / (total + len(seen[0]) + 1)
+            two = seen[1].get((u, w), 0) + k_ * one
+            score += np.log10((seen[2].get((v, u, w), 0) + b_ * two) / (after[1].get((v, u), 0) + b_ * (after[0].get((u,), 0) + k_)))
+        assert rows[i].score == pytest.approx(score, abs=0.001 * len(words))
+
+
 def test_empty_tables(spark, warehouse):
     empty = spark.createDataFrame([], SCHEMA)
     for made in (quality_rules.rate_quality, source_mix.mix_sources, line_dedup.remove_repeated_lines, sharding.shard_by_bytes, language_model.score_texts):
