@@ -47,12 +47,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every row; a document that the mix repeats is encoded once."""
+    """Piece ids of every row; a document that the mix repeats is encoded once, and keeps all its rows."""
     queries.ready(spark)
-    copies = docs.groupBy("doc_id").agg(F.count("*").alias("copies"))
-    once = docs.dropDuplicates(["doc_id"])
-    ids = piece_encoding.encode_pieces(once, queries.piece_model())
-    return ids.join(copies, "doc_id").select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "copies", "ids")
+    ids = piece_encoding.encode_pieces(docs.dropDuplicates(["doc_id"]), queries.piece_model())
+    return docs.select("doc_id").join(ids, "doc_id").select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
 
 
 STAGES = [
