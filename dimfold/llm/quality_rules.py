@@ -2,8 +2,9 @@
 
 Every text is measured once.  Mergeable quantile sketches (KLL) of the measures,
 one per language and source, replace fixed cut-offs: a text is rejected when a
-measure lies far outside the middle half of its own group.  Sources with few
-texts in a language use the merged sketches of that whole language.
+measure lies far outside the middle half of its own group.  The fewer texts a
+source has in a language, the more the quartiles of that whole language, from the
+merged sketches, weigh in its own.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ MEASURES = {
     "word_length": ("word_chars / n_words", 0.5, True),
 }
 FENCE = 4.0  # widths of the middle half beyond it at which a text is rejected
-LEAST_TEXTS = 200  # fewer texts of a source in a language: the language's thresholds hold
+LANGUAGE_TEXTS = 200  # so many texts of a source in a language weigh as much as the whole language
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_stutters")
 
@@ -101,8 +102,9 @@ def rate_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = own.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(m).alias("all_" + m) for m in MEASURES))
 
     def quartile(m, q):
-        sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(m)).otherwise(F.col("all_" + m))
-        return F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        own_part = F.col("texts") / (F.col("texts") + LANGUAGE_TEXTS)
+        ours, whole = (F.kll_sketch_get_quantile_double(F.col(c), F.lit(q)) for c in (m, "all_" + m))
+        return own_part * ours + (1 - own_part) * whole
 
     limits = own.join(shared, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("l"), F.col("source").alias("s"),

@@ -71,6 +71,18 @@ def test_quality_counts_and_base_rule(spark):
     assert (rows[9].n_dup_lines, rows[5].word_chars, rows[6].n_symbols) == (59, 5, 4)
 
 
+def test_one_more_text_does_not_switch_thresholds(spark):
+    def text(length):
+        return " ".join(f"{k:0{length}d}" for k in range(24))  # made-up words of one length
+
+    kept = []
+    for n in (199, 200):
+        rows = [(i, text(4), "en", "large") for i in range(1000)] + [(1000 + i, text(7), "en", "small") for i in range(n)]
+        rated = quality_rules.rate_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+        kept.append(rated.filter("doc_id = 1000").first().kept)
+    assert kept == [True, True]
+
+
 def test_later_copies_of_passages_go(spark):
     def words(tag, n):
         return " ".join(f"{tag}{i}" for i in range(n))
