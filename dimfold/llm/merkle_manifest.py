@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STEPS = 12  # levels of a block
 PROOF = "array<struct<left: string, right: string>>"
 
 
@@ -33,10 +32,10 @@ def joined(*nodes: str) -> str:
     return hashlib.sha256("".join(nodes).encode()).hexdigest()
 
 
-def block_levels(nodes: list[str], whole: bool) -> list[list[str]]:
+def block_levels(nodes: list[str], whole: bool, steps: int) -> list[list[str]]:
     """All levels over a block's nodes; a block that is not a ``whole`` tree ends as high as its neighbours do."""
     levels = [nodes]
-    while len(levels[-1]) > 1 if whole else len(levels) <= STEPS:
+    while len(levels[-1]) > 1 if whole else len(levels) <= steps:
         levels.append([joined(*levels[-1][i:i + 2]) for i in range(0, len(levels[-1]), 2)])
     return levels
 
@@ -68,19 +67,19 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     return placed.join(parts, ["group", "part"]).withColumn("at", F.col("i") - F.col("first") + F.col("before")).drop("part", "i", "first", "n", "before")
 
 
-def _blocks(nodes: DataFrame):
-    return nodes.withColumn("block", F.shiftright("at", STEPS)).groupBy("group", "block")
+def _blocks(nodes: DataFrame, steps: int):
+    return nodes.withColumn("block", F.shiftright("at", steps)).groupBy("group", "block")
 
 
-def _top_nodes(nodes: DataFrame) -> DataFrame:
+def _top_nodes(nodes: DataFrame, steps: int) -> DataFrame:
     """(group, at, size, node) -> the same for the storey above, one row for each block."""
     def climb(table: pa.Table) -> pa.Table:
         table = table.sort_by("at")
         size = table["size"][0].as_py()
-        top = block_levels(table["node"].to_pylist(), size <= 1 << STEPS)[-1][0]
-        return pa.table({"group": table["group"][:1], "at": pa.array([table["at"][0].as_py() >> STEPS]), "size": pa.array([-(-size >> STEPS)]), "node": [top]})
+        top = block_levels(table["node"].to_pylist(), size <= 1 << steps, steps)[-1][0]
+        return pa.table({"group": table["group"][:1], "at": pa.array([table["at"][0].as_py() >> steps]), "size": pa.array([-(-size >> steps)]), "node": [top]})
 
-    return _blocks(nodes.select("group", "at", "size", "node")).applyInArrow(climb, "group string, at long, size long, node string")
+    return _blocks(nodes.select("group", "at", "size", "node"), steps).applyInArrow(climb, "group string, at long, size long, node string")
 
 
 def _proof_array(proofs: list[list[tuple[str, str]]]) -> pa.Array:
@@ -91,7 +90,7 @@ def _proof_array(proofs: list[list[tuple[str, str]]]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(sides, ["left", "right"]))
 
 
-def _proved(nodes: DataFrame, above: DataFrame) -> DataFrame:
+def _proved(nodes: DataFrame, above: DataFrame, steps: int) -> DataFrame:
     """Rows (group, at, size, node, ...) with the proofs (group, at, subroot, root, proof) of their blocks' top nodes -> the rows with their own.
 
     A row whose ``changed`` is a hash also gets the nodes copied for that version.
@@ -102,7 +101,7 @@ def _proved(nodes: DataFrame, above: DataFrame) -> DataFrame:
 
     def prove(table: pa.Table, top: pa.Table) -> pa.Table:
         table = table.sort_by("at")
-        levels = block_levels(table["node"].to_pylist(), table["size"][0].as_py() <= 1 << STEPS)
+        levels = block_levels(table["node"].to_pylist(), table["size"][0].as_py() <= 1 << steps, steps)
         onward = [(x["left"], x["right"]) for x in top["proof"][0].as_py()]
         proofs = [siblings(levels, i) + onward for i in range(len(table))]
         copies = [None if new is None else copied_path(new, p) for new, p in zip(table["changed"].to_pylist(), proofs)]
@@ -110,25 +109,25 @@ def _proved(nodes: DataFrame, above: DataFrame) -> DataFrame:
         return pa.table({**{c: table[c] for c in ("group", "at", "node", "changed", *(f.name for f in kept))}, **same,
                          "proof": _proof_array(proofs), "copied": pa.array(copies, pa.list_(pa.string()))})
 
-    return _blocks(nodes).cogroup(above.select("group", F.col("at").alias("block"), "subroot", "root", "proof").groupBy("group", "block")).applyInArrow(prove, schema)
+    return _blocks(nodes, steps).cogroup(above.select("group", F.col("at").alias("block"), "subroot", "root", "proof").groupBy("group", "block")).applyInArrow(prove, schema)
 
 
-def _with_proofs(storey: DataFrame, finish) -> DataFrame:
+def _with_proofs(storey: DataFrame, finish, steps: int) -> DataFrame:
     """Builds the storeys above these nodes, lets ``finish`` give their groups' single top nodes a proof, and leads the proofs down again."""
     storeys = [storey]
     while True:
-        top = _top_nodes(storeys[-1]).checkpoint()
+        top = _top_nodes(storeys[-1], steps).checkpoint()
         if top.filter("size > 1").isEmpty():
             break
         storeys.append(top)
     proofs = finish(top)
     for nodes in reversed(storeys):
         nodes = nodes if "changed" in nodes.columns else nodes.withColumn("changed", F.lit(None).cast("string"))
-        proofs = _proved(nodes, proofs)
+        proofs = _proved(nodes, proofs, steps)
     return proofs
 
 
-def merkle_manifest(leaves: DataFrame) -> DataFrame:
+def merkle_manifest(leaves: DataFrame, steps: int = 12) -> DataFrame:
     """Leaves (id, group, leaf, changed) -> the same rows with subroot, root, proof and version_root.
 
     ``leaf`` is the row's hash, ``changed`` the hash it has after a change, or null.
@@ -138,6 +137,7 @@ def merkle_manifest(leaves: DataFrame) -> DataFrame:
     and ``version_root`` its root; of an unchanged row it is hashed anew from the leaf.
     Groups are strings in bytewise order, null first; equal ids, null among them,
     stand in the order of their hashes.  An empty table gives an empty one.
+    A block spans ``steps`` levels.
     """
     marked = F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit(""))  # keeps the order, and null a group of its own
     rows = _numbered(leaves.select("id", marked.alias("group"), F.col("leaf").alias("node"), "changed"), "id", "node", "changed").checkpoint()
@@ -145,9 +145,9 @@ def merkle_manifest(leaves: DataFrame) -> DataFrame:
     def root_of(tops: DataFrame) -> DataFrame:
         subroots = _numbered(tops.select(F.lit("").alias("group"), F.col("group").alias("of"), "node"), "of").checkpoint()
         end = lambda top: top.select("group", "at", F.lit("").alias("subroot"), F.col("node").alias("root"), F.array().cast(PROOF).alias("proof"))
-        return _with_proofs(subroots, end).select(F.col("of").alias("group"), F.lit(0).cast("long").alias("at"), F.col("node").alias("subroot"), "root", "proof")
+        return _with_proofs(subroots, end, steps).select(F.col("of").alias("group"), F.lit(0).cast("long").alias("at"), F.col("node").alias("subroot"), "root", "proof")
 
     hashed = F.aggregate("proof", F.col("leaf"), lambda node, pair: F.sha2(F.concat(pair["left"], node, pair["right"]), 256))
-    return _with_proofs(rows, root_of).select(
+    return _with_proofs(rows, root_of, steps).select(
         "id", F.expr("if(`group` = '', null, substring(`group`, 2))").alias("group"), F.col("node").alias("leaf"), "changed", "subroot", "root", "proof", "copied",
     ).withColumn("version_root", F.coalesce(F.element_at("copied", -1), hashed))
