@@ -108,8 +108,7 @@ def rated_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Documents with how likely each is toxic, learnt from three quarters of the labelled ones."""
     docs = _documents(spark, source)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "toxic").filter("doc_id is not null and toxic is not null")
-    labelled = docs.join(labels.filter(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
-    model = toxicity.learn_toxicity(labelled.select(F.col("doc_id").alias("id"), "text", "toxic"))
+    labels = spark.read.parquet(f"{source}/labels.parquet").filter(~held_out).select(F.col("doc_id").alias("id"), "toxic")
+    model = toxicity.learn_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -214,16 +214,16 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -
     return tuple(w.tolist())
 
 
-def learn_toxicity(labelled: DataFrame, most: int = 5000) -> ToxicityModel:
-    """Texts with labels (id, text, toxic 0 or 1) -> model, fitted to at most ``most`` texts of each label, chosen by hashes of their ids.
+def learn_toxicity(texts: DataFrame, labels: DataFrame, most: int = 5000) -> ToxicityModel:
+    """Texts (id, text) and labels (id, toxic 0 or 1) -> model, fitted to at most ``most`` texts of each label, chosen by hashes of their ids.
 
-    Rows without a label are left out.  Without texts of both kinds every score is the share of toxic ones.
+    Rows without id or label are left out.  Without texts of both kinds every score is the share of toxic ones.
     """
-    labelled = labelled.filter("toxic in (0, 1)").select("id", F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    share = labelled.groupBy("toxic").count().collect()
-    n = {r["toxic"]: r["count"] for r in share}
-    chosen = [labelled.filter(F.col("toxic") == t).select("id", "toxic").orderBy(F.xxhash64("id"), "id").limit(most) for t in (0, 1)]
-    texts = _one_of_each_copy(labelled.join(F.broadcast(chosen[0].union(chosen[1]).distinct()), ["id", "toxic"]).select("text", "toxic")).checkpoint()
+    labels = labels.filter("toxic in (0, 1)").groupBy("id").agg(F.max("toxic").cast("int").alias("toxic")).filter("id is not null")
+    n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    chosen = [labels.filter(F.col("toxic") == t).orderBy(F.xxhash64("id"), "id").limit(most) for t in (0, 1)]
+    texts = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").select(F.col("text").cast("binary").alias("text"), "toxic")  # 2 * most ids at most
+    texts = _one_of_each_copy(texts).checkpoint()
     model = ToxicityModel(_lexicon(texts))
 
     def spellings(batches):

@@ -47,7 +47,8 @@ def _texts(n, seed):
 
 
 def test_model_tells_abuse_from_quotation_and_catches_misspellings(spark):
-    model = learn_toxicity(spark.createDataFrame(list(_texts(3000, 1)), "id long, text string, toxic int"))
+    known = spark.createDataFrame(list(_texts(3000, 1)), "id long, text string, toxic int")
+    model = learn_toxicity(known.select("id", "text"), known.select("id", "toxic"))
     assert {"blockhead$", "nitwit$", "dunderpate$"} <= model.terms.keys()
     unseen = list(_texts(300, 2))
     odd = [(1000, "you are a blokhead and a nitwitt you dunderpste you", 0), (1001, None, 0), (1002, "", 0), (1003, "word1 " * 50_000, 0)]
@@ -61,6 +62,7 @@ def test_model_tells_abuse_from_quotation_and_catches_misspellings(spark):
 def test_labels_of_one_kind_or_none(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     for rows in ([], [(1, "some text", 0)], [(1, "some text", None), (2, None, 1)]):
-        model = learn_toxicity(spark.createDataFrame(rows, "id long, text string, toxic int"))
+        known = spark.createDataFrame(rows, "id long, text string, toxic int")
+        model = learn_toxicity(known.select("id", "text"), known.select("id", "toxic"))
         assert all(0 <= r.score <= 1 for r in score_toxicity(docs, model).collect())
     assert score_toxicity(docs.limit(0), model).count() == 0
