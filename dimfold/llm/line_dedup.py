@@ -1,21 +1,27 @@
 """Removes passages that repeat, within or across documents, by winnowing word hashes.
 
-A passage may start and end anywhere in a line.  Of every ``least_words / 2``
+A passage may start and end anywhere in a line.  Of every ``2 / 3 * least_words``
 words in a row the one with the smallest hash is an anchor, and the words from
 there on, as many as surely still lie inside a run of ``least_words``, are its
 fingerprint.  So two equal runs have an equal fingerprint at the same place, and
 only runs around repeated fingerprints are compared as a whole.  Each run that
 stands earlier (by id, then position) is cut; runs that overlap make up the whole
 passage, word by word.  Built from DataFrame functions only.
+
+Most fingerprints stand alone and most documents repeat nothing.  A bit filter of
+fixed size keeps those out of the shuffles; it lets every true match pass.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPACE = r"' \t\n\u000B\u000C\r'"
 _BETWEEN = r"'(?<=[ \\t\\n\\x0B\\f\\r])(?=[^ \\t\\n\\x0B\\f\\r])'"
+SLOTS = 1 << 25  # bits of a filter, 2 ** 19 broadcast rows of 64 bits each
 _HASHES = rf"transform(split(trim(BOTH {_SPACE} FROM text), '[ \\t\\n\\x0B\\f\\r]+'), x -> xxhash64(x))"
 
 
@@ -34,9 +40,30 @@ def _least_ahead(values: str, width: int) -> str:
     return values
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the checkpoint folder, where they take a third of a checkpoint's space."""
+    spark = rows.sparkSession
+    folder = f"{spark.sparkContext.getCheckpointDir()}/passages-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _flagged(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Adds __maybe: true if the value is among the members, and for few others.  With very many members it is true for more."""
+    bits = members.select(F.expr(f"pmod(xxhash64(`{column}`), {SLOTS})").alias("s")).groupBy(F.expr("s div 64").alias("__slots")).agg(
+        F.expr("bit_or(shiftleft(1L, int(s % 64)))").alias("__bits"))
+    slot = f"pmod(xxhash64(`{column}`), {SLOTS})"
+    return rows.join(F.broadcast(bits), F.expr(f"{slot} div 64") == F.col("__slots"), "left").withColumn(
+        "__maybe", F.expr(f"coalesce(getbit(__bits, int({slot} % 64)) = 1, false)")).drop("__slots", "__bits")
+
+
+def _likely_in(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    return _flagged(rows, column, members).filter("__maybe").drop("__maybe")
+
+
 def _fingerprints(docs: DataFrame, least_words: int) -> DataFrame:
     """(id, f, t, gram, block): the runs that start at words f to t have one anchor; its fingerprint, and the hash of all their words."""
-    ahead = max(1, least_words // 2)
+    ahead = max(1, least_words * 2 // 3)
     ranked = "transform(h, (x, i) -> (x & -4294967296) | i)"  # the upper half of the hash, then the position
     anchors = f"transform(slice({_least_ahead(ranked, ahead)}, 1, greatest(size(h) - {least_words - 1}, 0)), x -> int(x & 4294967295))"
     changes = "filter(transform(m, (x, i) -> if(i = 0 or x != get(m, i - 1), i, null)), x -> x is not null)"
@@ -52,15 +79,18 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     A block that stands earlier as a whole is a later copy.  Run by run only the
     others are compared, among which is the first place of every run.
     """
-    prints = _fingerprints(docs, least_words).checkpoint()
-    shared = prints.groupBy("gram").agg(F.count("*").alias("c")).filter("c > 1")
-    places = prints.join(shared, "gram", "left_semi").select("id", "f", "t", "block").checkpoint()
+    prints = _stored(_fingerprints(docs, least_words))
+    shared = _stored(prints.groupBy("gram").agg(F.count("*").alias("c")).filter("c > 1").select("gram"))
+    places = _stored(_likely_in(prints, "gram", shared).join(shared, "gram", "left_semi").select("id", "f", "t", "gram", "block"))
     blocks = places.groupBy("block").agg(F.min(F.struct("id", "f")).alias("first"), F.count("*").alias("c")).filter("c > 1").select("block", "first")
-    places = places.join(blocks, "block", "left").select("id", "f", "t", F.coalesce(F.struct("id", "f") != F.col("first"), F.lit(False)).alias("copied")).checkpoint()
-    single = places.filter("not copied").groupBy("id").agg(F.collect_list(F.struct("f", "t")).alias("places"))
+    places = _stored(places.join(blocks, "block", "left").select("id", "f", "t", "gram", F.coalesce(F.struct("id", "f") != F.col("first"), F.lit(False)).alias("copied")))
+    # a fingerprint of which one place is left stood in equal blocks only
+    kept = places.filter("not copied")
+    mixed = kept.groupBy("gram").agg(F.count("*").alias("c")).filter("c > 1")
+    single = _stored(kept.join(mixed, "gram", "left_semi").groupBy("id").agg(F.collect_list(F.struct("f", "t")).alias("places")))
     starts = "flatten(transform(places, p -> sequence(p.f, p.t)))"
-    windows = docs.join(single, "id").select("id", F.explode(F.expr(_let(
-        "h", _HASHES, f"transform({starts}, f -> struct(f, xxhash64(slice(h, f + 1, {least_words})) as run))"))).alias("x")).select("id", "x.*").checkpoint()
+    windows = _stored(_likely_in(docs, "id", single).join(single, "id").select("id", F.explode(F.expr(_let(
+        "h", _HASHES, f"transform({starts}, f -> struct(f, xxhash64(slice(h, f + 1, {least_words})) as run))"))).alias("x")).select("id", "x.*"))
     first = windows.groupBy("run").agg(F.min(F.struct("id", "f")).alias("first"), F.count("*").alias("c")).filter("c > 1").select("run", "first")
     later = windows.join(first, "run").filter(F.struct("id", "f") != F.col("first")).select("id", "f", F.col("f").alias("t"))
     return later.union(places.filter("copied").select("id", "f", "t")).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("f", "t"))).alias("s")).select("id", F.expr(f"""
@@ -85,15 +115,20 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """All rows and columns of ``docs`` with later copies of repeated passages cut from the text, plus lines_removed and words_removed (long).
 
     A document keeps its row even if no word is left.  Null texts stay null.
-    Ids are unique longs.
+    Ids are unique longs.  Columns of these two names, as from a run before, are replaced.
     """
-    runs = repeated_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), least_words).select(
-        F.col("id").alias("__id"), F.col("runs").alias("__runs"))
+    docs = docs.drop("lines_removed", "words_removed")
+    runs = _stored(repeated_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), least_words).select(
+        F.col("id").alias(id_col), F.col("runs").alias("__runs")))
+    flagged = _flagged(docs, id_col, runs)
+    found = runs.select(F.col(id_col).alias("__id"), "__runs")
     cut = F.when(F.col("__runs").isNull(), F.col(text_col)).otherwise(F.expr(_without(f"`{text_col}`", "__runs")))
-    joined = docs.join(runs, docs[id_col] == F.col("__id"), "left").withColumn("__cut", cut)
+    joined = flagged.filter("__maybe").join(found, F.col(id_col) == F.col("__id"), "left").withColumn("__cut", cut)
     lines = F.size(F.split(text_col, "\n")) - F.when(F.col("__cut") == "", 0).otherwise(F.size(F.split("__cut", "\n")))
     words = F.expr("aggregate(__runs, 0L, (n, r) -> n + r.t - r.f + 1)")
-    return joined.select(
+    none = F.lit(0).cast("long")
+    changed = joined.select(
         *(F.col("__cut").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
         F.when(F.col("__runs").isNull(), 0).otherwise(lines).cast("long").alias("lines_removed"),
-        F.coalesce(words, F.lit(0)).cast("long").alias("words_removed"))
+        F.coalesce(words, none).alias("words_removed"))
+    return changed.union(flagged.filter("not __maybe").select(*(F.col(f"`{c}`") for c in docs.columns), none.alias("lines_removed"), none.alias("words_removed")))
