@@ -6,7 +6,8 @@ logarithm splits into a part that depends on w and its predecessors and one that
 depends on u and its predecessor alone.  So tokens are dealt by word: each share of the
 words builds its part of the trie from the training documents and scores all
 documents' tokens with it, and a document's sums are added up at the end.  No
-machine holds the whole model.  Words with more than a thousandth of all tokens
+machine holds the whole model, and the number of shares grows with that of
+tokens, so a share doesn't.  Words with more than a thousandth of all tokens
 are dealt by word and predecessor; there are fewer than a thousand of them.
 """
 
@@ -25,6 +26,7 @@ from dimfold.llm.textblocks import blocks, mix, word_hashes
 K = 200.0  # best likelihood of held-out texts among powers of ten times two
 B = 0.003  # weight of the bigram counts; best likelihood likewise, among 0.3, 0.1, 0.03, 0.01 and 0.003
 HOT = 1000  # words with more than 1 / HOT of the training tokens are spread
+SHARE = 250_000  # tokens of a share
 END = np.uint64(0x5EED_0F_E4D)
 END_BEFORE = np.uint32(int(mix(np.array([END]))[0]) >> 32)
 
@@ -108,6 +110,7 @@ def _score(table: pa.Table, total: int, distinct: int, hot: np.ndarray, hot_coun
     vocabulary, word = np.unique(np.concatenate(words), return_inverse=True)
     ids, doc = np.unique(np.concatenate(docs), return_inverse=True)
     before, earlier = np.concatenate(before), np.concatenate(earlier)
+    del words, docs
     train = ~np.array([held_out(i) for i in ids.tolist()], bool)[doc]
     counts = np.bincount(word[train], minlength=len(vocabulary))
     if len(hot):  # their tokens are spread over all shares
@@ -160,9 +163,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     total, distinct, hot, hot_counts = _vocabulary(rows)
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = -(-(total + 1) * 7 // (6 * SHARE))  # a seventh of all texts is held out
     dealt = rows.mapInArrow(lambda b: _deal(b, shares, hot), "share int, words binary, repeats binary, before binary, earlier binary, docs binary, row binary")
-    sums = dealt.groupBy("share").applyInArrow(lambda t: _score(t, total, distinct, hot, hot_counts, shares), "part int, ids binary, sums binary")
+    sums = dealt.groupBy("share").applyInArrow(lambda t: _score(t, total, distinct, hot, hot_counts, parts), "part int, ids binary, sums binary")
     return sums.groupBy("part").applyInArrow(
         lambda t: _total(t, total), "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ).withColumnRenamed("id", id_col)

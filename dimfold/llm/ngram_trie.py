@@ -4,7 +4,8 @@ Each level below the words holds the predecessors of all entries above it in one
 sorted sequence in Elias-Fano coding, where a predecessor counts relative to its
 entry, and one quantised probability for each.  The pointers from the entries to
 it are monotone and coded alike.  Levels are memory-mapped from an unnamed temporary file, so the
-system may page them out.
+system may page them out.  They are read as they are coded: a count of the bits
+before each 8 bytes leads to those that a lookup needs.
 """
 
 from __future__ import annotations
@@ -14,6 +15,11 @@ import tempfile
 import numpy as np
 
 STEP = 2.0 ** -11  # of log10, to which probabilities are rounded
+CHUNK = 1 << 14  # lookups worked on at once
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_ONES = _BITS.sum(axis=1).astype(np.uint8)
+# by wanted bit, byte and k: the place of the k-th such bit in the byte
+_PLACE = np.stack([np.argsort(_BITS != bit, axis=1, kind="stable") for bit in (0, 1)]).astype(np.uint8)
 
 
 def _mapped(values: np.ndarray) -> np.ndarray:
@@ -35,32 +41,44 @@ class EliasFano:
         self.shift = min(self.shift, wanted)
         high = (values >> np.uint64(self.shift)).astype(np.int64)
         self.low = _mapped((values & np.uint64((1 << self.shift) - 1)).astype(kind))
-        self.top = (universe >> self.shift) + 1
-        unary = np.zeros(n + self.top + 1, np.uint8)
+        top = (universe >> self.shift) + 1
+        unary = np.zeros(-(-(n + top + 1) // 64) * 64, np.uint8)
         unary[high + np.arange(n)] = 1
-        self.bits = _mapped(np.packbits(unary))
+        self.bits = _mapped(np.packbits(unary)).reshape(-1, 8)
+        self.ones = np.concatenate([[0], np.cumsum(unary.reshape(-1, 64).sum(axis=1, dtype=np.int64))]).astype(np.int32)
+        self.zeros = np.arange(len(self.ones), dtype=np.int32) * 64 - self.ones
         self.n = n
 
-    def decoded(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each high part begins in the sequence (select of the zeros), and every high part (select of the ones)."""
-        unary = np.unpackbits(self.bits, count=self.n + self.top + 1)
-        zeros = np.flatnonzero(unary == 0)
-        return np.concatenate([[0], zeros - np.arange(len(zeros))]), np.flatnonzero(unary) - np.arange(self.n)
-
-    def values(self) -> np.ndarray:
-        return (self.decoded()[1].astype(np.uint64) << np.uint64(self.shift)) | self.low.astype(np.uint64)
-
-    def successor(self, wanted: np.ndarray) -> np.ndarray:
-        """Position of the first value that is not below each one wanted (``n`` if there is none)."""
-        begins = self.decoded()[0]
+    def select(self, k: np.ndarray, bit: int) -> np.ndarray:
+        """Where the k-th (from 0) one or zero of the high parts stands."""
+        before = self.ones if bit else self.zeros
+        out = np.empty(len(k), np.int64)
+        for i in range(0, len(k), CHUNK):
+            part = k[i:i + CHUNK]
+            block = np.searchsorted(before, part, "right") - 1
+            data = self.bits[block]
+            count = np.cumsum(_ONES[data] if bit else 8 - _ONES[data], axis=1, dtype=np.uint8)
+            left = part - before[block]
+            byte = (count <= left[:, None]).sum(axis=1)
+            row = np.arange(len(part))
+            left -= np.where(byte > 0, count[row, byte - 1], 0)
+            out[i:i + CHUNK] = block * 64 + byte * 8 + _PLACE[bit, data[row, byte], left]
+        return out
+
+    def value(self, i: np.ndarray) -> np.ndarray:
+        return ((self.select(i, 1) - i).astype(np.uint64) << np.uint64(self.shift)) | self.low[i].astype(np.uint64)
+
+    def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position of the first value that is not below each one wanted (``n`` if there is none), and whether it is that value."""
         high = (wanted >> np.uint64(self.shift)).astype(np.int64)
         low = wanted & np.uint64((1 << self.shift) - 1)
-        left, right = begins[high], begins[high + 1]
+        left = np.where(high > 0, self.select(np.maximum(high - 1, 0), 0) - high + 1, 0)
+        end = right = self.select(high, 0) - high
         while (open_ := left < right).any():
             middle = (left + right) // 2
             below = open_ & (self.low[np.minimum(middle, self.n - 1)] < low)
             left, right = np.where(below, middle + 1, left), np.where(open_ & ~below, middle, right)
-        return left
+        return left, (left < end) & (self.low[np.minimum(left, self.n - 1)] == low)
 
 
 class Level:
@@ -80,8 +98,7 @@ class Level:
         if not self.pairs.n:
             return np.zeros(len(entry), bool), np.zeros(len(entry)), np.zeros(len(entry), np.int64)
         wanted = (entry.astype(np.uint64) << np.uint64(32)) | before
-        at = self.pairs.successor(wanted)
-        inside = at < self.pointers.values()[entry + 1].astype(np.int64)  # still a predecessor of this entry
+        at, equal = self.pairs.successor(wanted)
+        seen = equal & (at < self.pointers.value(entry + 1).astype(np.int64))  # still a predecessor of this entry
         at = np.minimum(at, self.pairs.n - 1)
-        seen = inside & (self.pairs.low[at] == (wanted & np.uint64((1 << self.pairs.shift) - 1))) & (self.pairs.decoded()[1][at] == (wanted >> np.uint64(self.pairs.shift)).astype(np.int64))
         return seen, np.where(seen, self.least + self.value[at] * STEP, 0.0), at
