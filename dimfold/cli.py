@@ -20,11 +20,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dimfold.plans import activity, actors, facts, graph, web
+from dimfold.plans import activity, actors, build, facts, graph, web
 from dimfold.session import configure
 from dimfold.streaming import jobs as streams
 
-MODULES = [activity, actors, facts, graph, web, streams]
+MODULES = [activity, actors, build, facts, graph, web, streams]
 PERIOD_OPTIONS = ["day", "year", "as_of", "start", "end", "month_start", "from_year", "run_id", "load_id"]
 
 

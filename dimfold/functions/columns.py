@@ -114,3 +114,9 @@ def bits32(value: Column | str) -> Column:
 
 def typed_empty_array(element_type: str) -> Column:
     return F.array().cast(f"array<{element_type}>")
+
+
+def row_digest(columns: list[str]) -> Column:
+    """256-bit digest of a row's values; rows that differ anywhere, NULL from '' included, have different ones."""
+    texts = (F.col(f"`{c}`").cast("string") for c in columns)
+    return F.unhex(F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256))

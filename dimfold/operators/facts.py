@@ -59,24 +59,26 @@ def fact_rows(details: DataFrame, games: DataFrame, deduped: bool = False) -> Da
     )
 
 
-def quarantine(details: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split box scores into (rows that pass, one row per failed check with its reason).
+def flag_loadable(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Box scores with ``reasons``: the load checks that each row fails, an empty array if none.
 
     ``unknown_game``: the game is not in ``games`` (found with one left join
     against the distinct game ids).  ``bad_minutes``: a minutes text that is
     neither 'A' nor 'A:B[:...]' with unsigned integers.
     """
     ids = games.select("game_id", F.lit(True).alias("_known")).distinct()
-    tagged = details.join(ids, "game_id", "left").withColumn("_unknown", F.col("_known").isNull()).withColumn(
-        "_bad_min", ~is_loadable_minutes("min")
-    )
-    reasons = F.filter(
-        F.array(F.when(F.col("_unknown"), F.lit("unknown_game")), F.when(F.col("_bad_min"), F.lit("bad_minutes"))),
-        lambda r: r.isNotNull(),
-    )
-    bad = tagged.select("game_id", "team_id", "player_id", "min", F.explode(reasons).alias("reason"))
-    good = tagged.where(~F.col("_unknown") & ~F.col("_bad_min")).drop("_known", "_unknown", "_bad_min")
-    return good.select(*details.columns), bad
+    reasons = F.array(F.when(F.col("_known").isNull(), F.lit("unknown_game")), F.when(~is_loadable_minutes("min"), F.lit("bad_minutes")))
+    return details.join(ids, "game_id", "left").select(*details.columns, F.array_compact(reasons).alias("reasons"))
+
+
+def quarantine(details: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split box scores into (rows that pass, one row per failed check with its reason)."""
+    flagged = flag_loadable(details, games)
+    return flagged.where(F.size("reasons") == 0).select(*details.columns), failed_checks(flagged)
+
+
+def failed_checks(flagged: DataFrame) -> DataFrame:
+    return flagged.select("game_id", "team_id", "player_id", "min", F.explode("reasons").alias("reason"))
 
 
 def player_season_totals(facts: DataFrame) -> DataFrame:

@@ -133,28 +133,30 @@ def vertex_counts(vertices: DataFrame) -> DataFrame:
     return vertices.groupBy("type").agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_by_edge_property(vertices: DataFrame, edges: DataFrame, vertex_type: str, edge_type: str, label: str,
-                         prop: str, k: int = 10, nulls_first: bool = True) -> DataFrame:
-    """Top-k vertex labels by the maximum of an edge property.
+def top_labels(labels: DataFrame, values: DataFrame, label: str, value: str, k: int = 10, nulls_first: bool = True) -> DataFrame:
+    """The k labels with the greatest value, from ``(id, label)`` and ``(id, value)`` rows.
 
-    Joins vertices to their outgoing edges on id and type, groups by the
-    label (vertices sharing a label merge), and keeps the k best with a total
-    order: the maximum descending (NULL first by default), then the label.
+    The maximum of each id is taken before the join, which then meets one row a
+    side.  Ids sharing a label merge.  The order is total: the maximum descending
+    (NULL first by default), then the label.
     """
-    v = vertices.where(F.col("type") == vertex_type).select(
-        F.col("identifier").alias("subject_identifier"), F.col("type").alias("subject_type"),
-        F.get_json_object("properties", f"$.{label}").alias(label),
-    )
-    e = edges.where(F.col("edge_type") == edge_type).select(
-        "subject_identifier", "subject_type",
-        F.get_json_object("properties", f"$.{prop}").try_cast("int").alias("_value"),
-    )
-    best = v.join(e, ["subject_identifier", "subject_type"]).groupBy(label).agg(F.max("_value").alias(f"max_{prop}"))
-    order = F.col(f"max_{prop}").desc_nulls_first() if nulls_first else F.col(f"max_{prop}").desc_nulls_last()
+    of_id = values.groupBy("id").agg(F.max(value).alias(value))
+    best = labels.join(of_id, "id").groupBy(label).agg(F.max(value).alias(f"max_{value}"))
+    order = F.col(f"max_{value}").desc_nulls_first() if nulls_first else F.col(f"max_{value}").desc_nulls_last()
     top = best.orderBy(order, F.col(label).asc()).limit(k)
     # the k rows are already in one partition after the limit; number them there
     w = Window.orderBy(order, F.col(label).asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), label, f"max_{prop}")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), label, f"max_{value}")
+
+
+def top_by_edge_property(vertices: DataFrame, edges: DataFrame, vertex_type: str, edge_type: str, label: str,
+                         prop: str, k: int = 10, nulls_first: bool = True) -> DataFrame:
+    """``top_labels`` over stored vertices and their outgoing edges: label and value are read from the JSON properties."""
+    v = vertices.where(F.col("type") == vertex_type).select(
+        F.col("identifier").alias("id"), F.get_json_object("properties", f"$.{label}").alias(label))
+    e = edges.where((F.col("edge_type") == edge_type) & (F.col("subject_type") == vertex_type)).select(
+        F.col("subject_identifier").alias("id"), F.get_json_object("properties", f"$.{prop}").try_cast("int").alias(prop))
+    return top_labels(v, e, label, prop, k, nulls_first)
 
 
 def properties_as_map(vertices: DataFrame) -> DataFrame:

@@ -92,6 +92,23 @@ def advance_metric_arrays(state: DataFrame, counts: DataFrame, month_start: dt.d
                          arr.alias("metric_array"))
 
 
+def apply_day_counts(state: DataFrame, counts: DataFrame, slots: list[int], key: str = "user_id") -> DataFrame:
+    """Padded arrays ``(key, metric_array)`` with whole days written over them: ``counts`` holds (key, slot, count).
+
+    Each of ``slots`` (1-based days) is replaced for every entity, 0 without a count; an array that ends
+    before one of them is padded.  The same as ``advance_metric_arrays`` day after
+    day, in one join.
+    """
+    if not slots:
+        return state.select(key, "metric_array")
+    days = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("_days"))
+    old = F.coalesce("metric_array", typed_empty_array("int"))
+    end = F.greatest(F.size(old), F.lit(max(slots)))
+    value = lambda i: F.when(i.isin(slots), F.try_element_at("_days", i)).otherwise(F.get(old, i - 1))
+    return state.select(key, "metric_array").join(days, key, "full").select(
+        key, F.transform(F.sequence(F.lit(1), end), lambda i: F.coalesce(value(i), F.lit(0)).cast("int")).alias("metric_array"))
+
+
 def array_length_histogram(state: DataFrame) -> DataFrame:
     """Number of rows per array length."""
     return state.groupBy(F.size("metric_array").cast("int").alias("array_length")).agg(

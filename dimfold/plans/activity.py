@@ -34,6 +34,11 @@ ARRAY_METRICS = T.StructType([
 ])
 USERS_CUMULATED_TABLE = "users_cumulated"
 ARRAY_METRICS_TABLE = "array_metrics"
+BITMAPS = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("datelist_int", T.LongType()), T.StructField("bits", T.StringType()),
+    *(T.StructField(c, T.BooleanType()) for c in ("monthly_active", "weekly_active", "daily_active")), T.StructField("date", T.DateType()),
+])
+BITMAPS_TABLE = "activity_bitmaps"
 
 
 def _d(x: dt.date | str) -> dt.date:
@@ -175,22 +180,25 @@ def users_cumulated_day_job(spark: SparkSession, source_dir: str, warehouse: str
 
 
 def array_metrics_slice(warehouse: str, month_start=MONTH_START, metric_name: str = METRIC_NAME) -> str:
-    """Folder of one (month, metric) slice of the monthly arrays.
-
-    Each slice is versioned on its own, so a daily upsert rewrites only the
-    current month of one metric, never the whole table.
-    """
+    """Folder of one (month, metric) slice of the monthly arrays, versioned on its own."""
     return f"{_table(warehouse, ARRAY_METRICS_TABLE)}/month_start={_d(month_start).isoformat()}/metric_name={metric_name}"
 
 
 _SLICE_SCHEMA = T.StructType([ARRAY_METRICS["user_id"], ARRAY_METRICS["metric_array"]])
+_DAY_SCHEMA = T.StructType([ARRAY_METRICS["user_id"], T.StructField("slot", T.IntegerType()), T.StructField("count", T.IntegerType())])
 
 
 def read_array_metrics(spark: SparkSession, warehouse: str, month_start=MONTH_START, metric_name: str = METRIC_NAME,
                        version: int | None = None) -> DataFrame:
-    """The newest committed (or the given) version of one slice, with its key columns."""
-    rows = storage.read_version(spark, array_metrics_slice(warehouse, month_start, metric_name), _SLICE_SCHEMA,
-                                version)
+    """One slice as of its newest committed (or the given) version, with its key columns.
+
+    Days stored since the last complete version are merged in while reading.
+    """
+    path = array_metrics_slice(warehouse, month_start, metric_name)
+    rows = storage.read_version(spark, path, _SLICE_SCHEMA, version)
+    days = storage.changes(spark, path, version)
+    if days:
+        rows = ma.apply_day_counts(rows, spark.read.schema(_DAY_SCHEMA).parquet(*days.values()), sorted(map(int, days)))
     return rows.select("user_id", F.lit(_d(month_start)).alias("month_start"),
                        F.lit(metric_name).alias("metric_name"), "metric_array")
 
@@ -216,29 +224,58 @@ def metric_array_backfill_job(spark: SparkSession, source_dir: str, warehouse: s
 
 
 def metric_array_update_job(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
-                            pad_late: bool = True) -> DataFrame:
+                            pad_late: bool = True, fold_after: int = 7) -> DataFrame:
     """Write one day's hit counts into its month's arrays as a new slice version; returns the slots up to that day.
 
-    Only the month's slice is read (its newest committed version) and a new
-    version is written beside it, so the input is never overwritten while being
-    read; rerunning any day rewrites its own slot and leaves the others unchanged.
+    The version holds only that day's counts, so a run writes as much as the day
+    brought.  Once more than ``fold_after`` days stand beside the last complete version,
+    a new complete one is written, which later reads start from.  Nothing is
+    overwritten; rerunning any day replaces its own slot and leaves the others
+    unchanged.  With ``pad_late=False`` (arrays without leading zeros) every version is complete.
     """
     d = _d(day)
     month_start = d.replace(day=1)
     path = array_metrics_slice(warehouse, month_start)
-    current = storage.latest_version(spark, path)
-    state = read_array_metrics(spark, warehouse, month_start, METRIC_NAME, current)
+    version = (storage.latest_version(spark, path) or 0) + 1
     counts = ma.day_counts(month_hits(spark, source_dir, d, d), d)
-    updates = ma.advance_metric_arrays(state, counts, month_start, d, METRIC_NAME, pad_late=pad_late)
-    _write_slice(updates, warehouse, month_start, METRIC_NAME, (current or 0) + 1,
-                 lambda rows: check_keys(rows, ["user_id"], ARRAY_METRICS_TABLE))
+    unique = lambda rows: check_keys(rows, ["user_id"], ARRAY_METRICS_TABLE)
+    if pad_late and version > 1:
+        slot = counts.select("user_id", F.lit(d.day).alias("slot"), F.col("count").cast("int").alias("count"))
+        storage.write_change(slot, path, version, str(d.day), unique)
+        if len(storage.changes(spark, path)) > fold_after:
+            _write_slice(read_array_metrics(spark, warehouse, month_start), warehouse, month_start, METRIC_NAME, version + 1, unique)
+    else:
+        state = read_array_metrics(spark, warehouse, month_start)
+        _write_slice(ma.advance_metric_arrays(state, counts, month_start, d, METRIC_NAME, pad_late=pad_late),
+                     warehouse, month_start, METRIC_NAME, version, unique)
     stored = read_array_metrics(spark, warehouse, month_start)
     return stored.withColumn("metric_array", F.slice("metric_array", 1, d.day)) if pad_late else stored
 
 
+def read_bitmaps(spark: SparkSession, warehouse: str, day=MONTH_END) -> DataFrame:
+    """The activity bitmap stored for a day."""
+    return storage.read_previous(spark, _table(warehouse, BITMAPS_TABLE), BITMAPS, "date", _d(day), False).drop("date")
+
+
+def _store_bitmap(lists: DataFrame, warehouse: str, day: dt.date) -> None:
+    storage.write_period(act.activity_bitmap(lists, day), _table(warehouse, BITMAPS_TABLE), "date", day.isoformat(), sort_within=["user_id"],
+                         check=lambda rows: check_keys(rows, ["user_id"], BITMAPS_TABLE))
+
+
+def activity_bitmap_job(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END) -> DataFrame:
+    """Rebuild the bitmap of one day from the log and store it; the daily run stores it from the date lists."""
+    _store_bitmap(datelists(spark, source_dir, day), warehouse, _d(day))
+    return read_bitmaps(spark, warehouse, day)
+
+
+def weekly_rollup_from_store(spark: SparkSession, warehouse: str, day=MONTH_END) -> DataFrame:
+    """In which of the last five weeks each user was active, from the bitmap stored for ``day`` alone."""
+    return act.weekly_rollup(read_bitmaps(spark, warehouse, day))
+
+
 def daily_activity_run(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
                        first: bool = False) -> DataFrame:
-    """The daily entry point: date lists to ``day``, arrays for ``day``, then the bitmap.
+    """The daily entry point: date lists to ``day``, arrays for ``day``, then the bitmap, which is stored too.
 
     Each step replaces what it writes, so a restarted run redoes the day with
     the same results; a month's arrays begin by themselves on its first day.
@@ -247,7 +284,8 @@ def daily_activity_run(spark: SparkSession, source_dir: str, warehouse: str, day
     d = _d(day)
     lists = users_cumulated_day_job(spark, source_dir, warehouse, d, first)
     metric_array_update_job(spark, source_dir, warehouse, d)
-    return act.activity_bitmap(lists, d)
+    _store_bitmap(lists, warehouse, d)
+    return read_bitmaps(spark, warehouse, d)
 
 
 def daily_activity_replay_job(spark: SparkSession, source_dir: str, warehouse: str, start=None, end=None) -> DataFrame:

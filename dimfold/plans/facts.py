@@ -81,15 +81,17 @@ def start_position_enum_violations(spark: SparkSession, source_dir: str) -> Data
 def fact_game_details_load_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
     """Load the fact table: write by season, replacing only the seasons loaded.
 
-    Declared-key violations (two games of a team on one date) are written to
-    ``fct_game_details_key_violations`` for review, not enforced.
+    Declared-key violations (two games of a team on one date) are looked up in what was
+    stored and written to ``fct_game_details_key_violations`` for review, not enforced.
     """
     facts = fact_rows(spark, source_dir)
     root = warehouse.rstrip("/")
-    key_violations(facts, fx.DECLARED_KEY).write.mode("overwrite").parquet(f"{root}/{FACT_TABLE}_key_violations")
     storage.write_periods(facts, f"{root}/{FACT_TABLE}", ["dim_season"],
                           sort_within=["dim_game_date", "dim_team_id", "dim_player_id"])
-    return spark.read.schema(facts.schema).parquet(f"{root}/{FACT_TABLE}").select(*fx.FACT_COLUMNS)
+    stored = spark.read.schema(facts.schema).parquet(f"{root}/{FACT_TABLE}")
+    loaded = read_table(spark, source_dir, "games").select(F.col("season").alias("dim_season")).distinct()
+    key_violations(stored.join(loaded, "dim_season", "left_semi"), fx.DECLARED_KEY).write.mode("overwrite").parquet(f"{root}/{FACT_TABLE}_key_violations")
+    return stored.select(*fx.FACT_COLUMNS)
 
 
 def player_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,17 +108,14 @@ def player_team_history_job(spark: SparkSession, source_dir: str, warehouse: str
 
 
 def game_details_quarantine_job(spark: SparkSession, source_dir: str, warehouse: str, load_id: str | None = None) -> DataFrame:
-    """Write rows that fail a load check (with the reason) and the rows that pass.
+    """Write rows that fail a load check (with the reasons) and the rows that pass, in one pass over the input.
 
     Both are kept by ``load_id`` (default: today's date), which a rerun
     replaces.  Returns the rows quarantined by this load.
     """
-    details, games = _inputs(spark, source_dir)
-    good, bad = fx.quarantine(details, games)
     root = warehouse.rstrip("/")
     load_id = load_id or dt.date.today().isoformat()
-    storage.write_period(bad, f"{root}/game_details_quarantine", "load_id", load_id)
-    storage.write_period(good, f"{root}/game_details_clean", "load_id", load_id)
-    return spark.read.schema(bad.schema).parquet(f"{root}/game_details_quarantine/load_id={load_id}").select(
-        "game_id", "team_id", "player_id", "min", F.col("reason")
-    )
+    flagged = fx.flag_loadable(*_inputs(spark, source_dir)).withColumn("rejected", F.size("reasons") > 0)
+    storage.write_split_period(flagged, {True: f"{root}/game_details_quarantine", False: f"{root}/game_details_clean"}, "rejected", "load_id", load_id)
+    stored = spark.read.schema(flagged.drop("rejected").schema).parquet(f"{root}/game_details_quarantine/load_id={load_id}")
+    return fx.failed_checks(stored)

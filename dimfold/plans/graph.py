@@ -87,11 +87,9 @@ def graph_vertex_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def graph_top_players(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k player names with the highest single-game points (NULL first)."""
-    apps = appearances(spark, source_dir)
-    return g.top_by_edge_property(
-        g.player_vertices(_details(spark, source_dir)), g.plays_in_edges(apps), "player", "plays_in",
-        "player_name", "pts", k=k,
-    ).withColumnRenamed("max_pts", "max_points")
+    names = _details(spark, source_dir).groupBy(F.col("player_id").alias("id")).agg(F.max("player_name").alias("player_name"))
+    points = appearances(spark, source_dir).select(F.col("player_id").alias("id"), "pts")
+    return g.top_labels(names, points, "player_name", "pts", k).withColumnRenamed("max_pts", "max_points")
 
 
 def graph_properties_map(spark: SparkSession, source_dir: str) -> DataFrame:

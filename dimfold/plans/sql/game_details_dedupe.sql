@@ -1,5 +1,5 @@
--- One box-score row per (game, team, player): the greatest whole row in column order, NULL lowest.
+-- One box-score row per (game, team, player): of those that differ, the greatest in column order, NULL lowest.
 SELECT game_id, team_id, player_id, player_name, comment, min, pts FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY game_id, team_id, player_id ORDER BY team_abbreviation DESC NULLS LAST, team_city DESC NULLS LAST, player_name DESC NULLS LAST, nickname DESC NULLS LAST, start_position DESC NULLS LAST, comment DESC NULLS LAST, min DESC NULLS LAST, fgm DESC NULLS LAST, fga DESC NULLS LAST, fg3m DESC NULLS LAST, fg3a DESC NULLS LAST, ftm DESC NULLS LAST, fta DESC NULLS LAST, oreb DESC NULLS LAST, dreb DESC NULLS LAST, reb DESC NULLS LAST, ast DESC NULLS LAST, stl DESC NULLS LAST, blk DESC NULLS LAST, "TO" DESC NULLS LAST, pf DESC NULLS LAST, pts DESC NULLS LAST, plus_minus DESC NULLS LAST) AS rn
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY game_id, team_id, player_id ORDER BY player_name DESC NULLS LAST, comment DESC NULLS LAST, min DESC NULLS LAST, pts DESC NULLS LAST) AS rn
   FROM game_details
 ) WHERE rn = 1

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimfold.functions.columns import date_lit, is_valid_event_time
+from dimfold.functions.columns import date_lit, is_valid_event_time, row_digest
 from dimfold.sources import storage
 from dimfold.sources.tables import read_table
 from dimfold.sources.web_events import host_source, parse_events, rejected_events, user_hits, valid_events
@@ -24,16 +24,13 @@ def _events(spark: SparkSession, source_dir: str) -> DataFrame:
 def web_events_host_conform(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULL users, bad times and repeated rows per source tag.
 
-    Whole rows are grouped first (repeats collapse map-side), then tagged and
-    summed per source, so each raw row is shuffled at most once in small form.
+    Rows are told apart by a digest, so URLs are read but never shuffled.
     """
     ev = _events(spark, source_dir)
-    rows = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = rows.select(
-        host_source(F.col("host")).alias("source"), "_n",
-        F.col("user_id").isNull().alias("_null_user"),
+    tagged = ev.select(
+        row_digest(ev.columns).alias("_row"), host_source(F.col("host")).alias("source"), F.col("user_id").isNull().alias("_null_user"),
         (~F.coalesce(is_valid_event_time("event_time"), F.lit(False))).alias("_bad_time"),
-    )
+    ).groupBy("_row", "source", "_null_user", "_bad_time").agg(F.count(F.lit(1)).alias("_n"))
     return tagged.groupBy("source").agg(
         F.sum("_n").alias("n_rows"),
         F.sum(F.when(F.col("_null_user"), F.col("_n")).otherwise(0)).alias("n_null_user"),

@@ -14,20 +14,26 @@ Three layouts, all safe to repeat:
   the monthly arrays), so an upsert rewrites only the slice it touches.
 * changelogs (``write_changelog_batch``): a streaming sink writes each
   micro-batch into its own folder, replacing it on replay, and readers keep
-  the latest row per key.
+  the latest row per key.  Now and then older batches are folded into one.
+
+Nothing stored by an earlier run is ever deleted; ``superseded_folders`` lists
+what no reader needs any more.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "version="
+_CHANGE_MARK = "-changed-"
 _BATCH_COLUMN = "batch_id"
+_FOLDED = "_folded-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,9 +59,14 @@ def _stage(df: DataFrame, path: str, check: Callable[[DataFrame], None] | None)
     """Write ``df`` to a hidden folder under ``path`` and check what was written."""
     spark = df.sparkSession
     staged = f"{path}/_staged-{uuid.uuid4().hex}"
-    df.write.parquet(staged)
-    if check is not None:
-        check(spark.read.schema(df.schema).parquet(staged))
+    try:
+        df.write.parquet(staged)
+        if check is not None:
+            check(spark.read.schema(df.schema).parquet(staged))
+    except Exception:
+        fs, folder = _fs(spark, staged)
+        fs.delete(folder, True)  # written by this call, and of no use to anyone
+        raise
     return staged
 
 
@@ -106,6 +117,23 @@ def write_period(df: DataFrame, path: str, period_col: str, value, sort_within:
     _publish(df.sparkSession, _stage(out, path, check), path, f"{period_col}={value}")
 
 
+def write_split_period(df: DataFrame, paths: dict[bool, str], split_col: str, period_col: str, value) -> None:
+    """Compute ``df`` once and replace one period in two tables: rows with a true ``split_col`` go to one, all others to the other."""
+    spark = df.sparkSession
+    whole = f"{paths[True].rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    df.withColumn(split_col, F.coalesce(split_col, F.lit(False))).write.partitionBy(split_col).parquet(whole)
+    for side, path in paths.items():
+        path, part = path.rstrip("/"), f"{whole}/{split_col}={str(side).lower()}"
+        if path_exists(spark, part):
+            fs, folder = _fs(spark, path)
+            fs.mkdirs(folder)
+            _publish(spark, part, path, f"{period_col}={value}")
+        else:
+            write_period(df.drop(split_col).limit(0), path, period_col, value)
+    fs, folder = _fs(spark, whole)
+    fs.delete(folder, True)  # the folder staged above, now empty
+
+
 def stored_periods(spark: SparkSession, path: str, period_col: str) -> list[str]:
     """Period values that are completely written under ``path`` (as text).
 
@@ -141,26 +169,39 @@ def read_periods(spark: SparkSession, path: str, schema: T.StructType, period_co
 # ------------------------------------------------------------- versioned tables
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
+    """(number, changed part or '', folder) of every committed version, in order."""
     out = []
     for name in list_children(spark, path):
         if name.startswith(_VERSION_PREFIX) and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            out.append(int(name[len(_VERSION_PREFIX):]))
+            number, _, part = name[len(_VERSION_PREFIX):].partition(_CHANGE_MARK)
+            out.append((int(number), part, f"{path}/{name}"))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions, complete ones and changes."""
+    return [number for number, _, _ in _versions(spark, path)]
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     versions = committed_versions(spark, path)
     return versions[-1] if versions else None
 
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-    """The given (default: newest committed) version; an empty frame if none."""
-    if version is None:
-        version = latest_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/{_VERSION_PREFIX}{version}")
+    """The newest complete version, up to ``version`` if given; an empty frame if none."""
+    complete = [folder for number, part, folder in _versions(spark, path) if not part and (version is None or number <= version)]
+    return spark.read.schema(schema).parquet(complete[-1]) if complete else spark.createDataFrame([], schema)
+
+
+def changes(spark: SparkSession, path: str, version: int | None = None) -> dict[str, str]:
+    """Changed part -> folder of its newest change since the newest complete version (both up to ``version`` if given)."""
+    found: dict[str, str] = {}
+    for number, part, folder in _versions(spark, path):
+        if version is None or number <= version:
+            found = {**found, part: folder} if part else {}
+    return found
 
 
 def write_version(df: DataFrame, path: str, version: int, check: Callable[[DataFrame], None] | None = None) -> None:
@@ -168,14 +209,31 @@ def write_version(df: DataFrame, path: str, version: int, check: Callable[[DataF
     _publish(df.sparkSession, _stage(df, path, check), path, f"{_VERSION_PREFIX}{version}")
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``target`` with the same key.
+def write_change(df: DataFrame, path: str, version: int, part: str, check: Callable[[DataFrame], None] | None = None) -> None:
+    """Write a version that holds only the new rows of one part of the table."""
+    _publish(df.sparkSession, _stage(df, path, check), path, f"{_VERSION_PREFIX}{version}{_CHANGE_MARK}{part}")
 
-    An anti join keeps untouched target rows; both sides shuffle on the key
-    once, and no row of either side is duplicated.
+
+def superseded_folders(spark: SparkSession, path: str, keep: int = 1) -> list[str]:
+    """Folders anywhere under ``path`` that no reader needs, for a clean-up outside this library.
+
+    These are replaced periods, stages that a killed run left behind, versions older than
+    the newest ``keep`` complete ones, changes that these contain, and folded batches.  No
+    job may be writing below ``path`` meanwhile, as its stage would be listed too.
     """
-    kept = target.join(updates.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
+    versions = _versions(spark, path)
+    complete = [number for number, part, _ in versions if not part]
+    oldest = complete[-keep] if len(complete) >= keep else 0
+    out = [folder for number, _, folder in versions if number < oldest]
+    names = list_children(spark, path)
+    folded, _ = _batches(spark, path)
+    for name in names:
+        old = name.startswith((_FOLDED, f"{_BATCH_COLUMN}=")) and int(name.replace("=", "-").rsplit("-", 1)[1]) <= folded and name != f"{_FOLDED}{folded}"
+        if old or name.startswith(("_replaced-", "_staged-")):
+            out.append(f"{path}/{name}")
+        elif "." not in name and not name.startswith(("_", _VERSION_PREFIX, _BATCH_COLUMN)):
+            out += superseded_folders(spark, f"{path}/{name}", keep)
+    return sorted(out)
 
 
 # ------------------------------------------------------------------ changelogs
@@ -186,11 +244,38 @@ def write_changelog_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/{_BATCH_COLUMN}={batch_id}")
 
 
-def read_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key over all written batches."""
-    full = T.StructType(list(schema.fields) + [T.StructField(_BATCH_COLUMN, T.LongType())])
-    if not list_children(spark, path):
+def _batches(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """The last batch that the newest folded state contains (-1 if none), and the batches after it."""
+    names = list_children(spark, path)
+    folded = [int(n[len(_FOLDED):]) for n in names if n.startswith(_FOLDED) and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    last = max(folded, default=-1)
+    return last, sorted(b for n in names if n.startswith(f"{_BATCH_COLUMN}=") and (b := int(n.split("=")[1])) > last)
+
+
+def read_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Latest row per key over all written batches (up to one of them, if given).
+
+    An aggregate, not a window: each task keeps one row of a key before the shuffle.
+    """
+    last, batches = _batches(spark, path)
+    parts = [spark.read.schema(schema).parquet(f"{path}/{_FOLDED}{last}").withColumn(_BATCH_COLUMN, F.lit(last).cast("long"))] if last >= 0 else []
+    batches = [b for b in batches if upto is None or b <= upto]
+    if batches:
+        full = T.StructType(list(schema.fields) + [T.StructField(_BATCH_COLUMN, T.LongType())])
+        parts.append(spark.read.schema(full).option("basePath", path).parquet(*(f"{path}/{_BATCH_COLUMN}={b}" for b in batches)))
+    if not parts:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(full).option("basePath", path).parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col(_BATCH_COLUMN).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", _BATCH_COLUMN)
+    others = [c for c in schema.names if c not in keys]
+    latest = functools.reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(F.max_by(F.struct(F.lit(1).alias("_"), *others), _BATCH_COLUMN).alias("_row"))
+    return latest.select(*(F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in schema.names))
+
+
+def fold_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], after: int = 50) -> None:
+    """Once more than ``after`` batches wait, store the latest rows up to the last but one as the state that later reads start from.
+
+    The last batch stays out, since a restarted stream may write it again.
+    """
+    _, batches = _batches(spark, path)
+    if len(batches) > after:
+        upto = batches[-2]
+        _publish(spark, _stage(read_changelog(spark, path, schema, keys, upto), path, None), path, f"{_FOLDED}{upto}")

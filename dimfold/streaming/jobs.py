@@ -23,12 +23,17 @@ METRIC_NAME = "site_hits"
 
 def _run(stream: DataFrame, name: str, warehouse: str, mode: str, keys: Sequence[str] | None = None,
          until_done: bool = True):
-    """Start ``stream`` with a replay-safe changelog sink under ``warehouse/name``."""
+    """Start ``stream`` with a replay-safe changelog sink under ``warehouse/name``.
+
+    With ``keys``, old batches are folded now and then into the latest row per key.
+    """
     root = warehouse.rstrip("/")
     table = f"{root}/{name}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         storage.write_changelog_batch(batch, table, batch_id)
+        if keys:
+            storage.fold_changelog(batch.sparkSession, table, batch.schema, keys)
 
     writer = (
         stream.writeStream.outputMode(mode)
@@ -66,7 +71,7 @@ def users_cumulated_stream(spark: SparkSession, source_dir: str, warehouse: str,
     """
     hits = user_hits(stream_table(spark, source_dir, "web_events", max_files_per_trigger), start, end)
     sets = hits.groupBy("user_id").agg(F.array_sort(F.collect_set("day")).alias("days"))
-    _run(sets, "users_cumulated_stream", warehouse, "update", until_done=until_done)
+    _run(sets, "users_cumulated_stream", warehouse, "update", ["user_id"], until_done=until_done)
     return read_users_cumulated_stream(spark, warehouse, end)
 
 
@@ -83,7 +88,7 @@ def metric_array_stream(spark: SparkSession, source_dir: str, warehouse: str, mo
     """Keep each user's monthly hit array current: the batch array builder as a streaming aggregation."""
     hits = user_hits(stream_table(spark, source_dir, "web_events", max_files_per_trigger), month_start, end)
     arrays = ma.metric_arrays(hits, month_start, end, METRIC_NAME)
-    _run(arrays, "array_metrics_stream", warehouse, "update", until_done=until_done)
+    _run(arrays, "array_metrics_stream", warehouse, "update", ma.KEYS, until_done=until_done)
     return read_metric_array_stream(spark, warehouse)
 
 
@@ -108,7 +113,7 @@ def web_events_daily_hits_stream(spark: SparkSession, source_dir: str, warehouse
     """
     ev = valid_events(stream_table(spark, source_dir, "web_events", max_files_per_trigger))
     per_user = ev.groupBy("event_day", F.lower("host").alias("host"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    _run(per_user, "web_events_day_host_users", warehouse, "update", until_done=until_done)
+    _run(per_user, "web_events_day_host_users", warehouse, "update", ["event_day", "host", "user_id"], until_done=until_done)
     return read_daily_hits(spark, warehouse)
 
 
