@@ -26,7 +26,7 @@ from dimfold.llm.textblocks import blocks, mix, word_hashes
 K = 200.0  # best likelihood of held-out texts among powers of ten times two
 B = 0.003  # weight of the bigram counts; best likelihood likewise, among 0.3, 0.1, 0.03, 0.01 and 0.003
 HOT = 1000  # words with more than 1 / HOT of the training tokens are spread
-SHARE = 250_000  # tokens of a share
+SHARE = 1_400_000  # tokens of a share: more take more memory, fewer split a text's sums into more parts
 END = np.uint64(0x5EED_0F_E4D)
 END_BEFORE = np.uint32(int(mix(np.array([END]))[0]) >> 32)
 
@@ -38,7 +38,7 @@ def held_out(doc_id: int) -> bool:
 
 def _tokens(column: pa.Array):
     """Per block: first row, tokens with an end after each row's words, and where each row's tokens end."""
-    for block in blocks(column):
+    for block in blocks(column, 8 << 20):
         words, starts = word_hashes(block, lower=True)
         yield block.first, np.insert(words, starts[1:], END), starts[1:] + np.arange(1, len(block) + 1)
 
@@ -107,8 +107,10 @@ def _score(table: pa.Table, total: int, distinct: int, hot: np.ndarray, hot_coun
         before.append(b)
         earlier.append(np.frombuffer(e, np.uint32))
         docs.append(np.frombuffer(d, np.int64)[np.frombuffer(r, np.uint16 if len(r) == 2 * len(b) else np.uint32)])
+    del table
     vocabulary, word = np.unique(np.concatenate(words), return_inverse=True)
     ids, doc = np.unique(np.concatenate(docs), return_inverse=True)
+    word, doc = word.astype(np.int32), doc.astype(np.int32)
     before, earlier = np.concatenate(before), np.concatenate(earlier)
     del words, docs
     train = ~np.array([held_out(i) for i in ids.tolist()], bool)[doc]
@@ -133,23 +135,23 @@ def _score(table: pa.Table, total: int, distinct: int, hot: np.ndarray, hot_coun
     context = np.where(vocabulary[word] == END, counts[word], context)
     score = np.where(longer, best, np.log10(B) + np.where(found, value, np.log10(K) + base[word])) - np.log10(context + B * (counts[word] + K))
 
-    def add(x=None):
-        return np.bincount(doc, x, minlength=len(ids)).astype("<f8")
-
-    sums = np.stack([add(), add(counts[word] > 0), add(base[word]), add(score)], axis=1)
+    sums = {"tokens": (None, "<u4"), "known": (counts[word] > 0, "<u4"), "base": (base[word], "<f8"), "score": (score, "<f4")}
     part = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     at = np.searchsorted(part[order], np.arange(parts + 1))
     full = np.flatnonzero(np.diff(at))
-    return pa.table({"part": pa.array(full, pa.int32()), "ids": pa.array([ids[order[at[p]:at[p + 1]]].tobytes() for p in full], pa.binary()),
-                     "sums": pa.array([sums[order[at[p]:at[p + 1]]].tobytes() for p in full], pa.binary())})
+    columns = {"ids": ids} | {name: np.bincount(doc, x, minlength=len(ids)).astype(kind) for name, (x, kind) in sums.items()}
+    return pa.table({"part": pa.array(full, pa.int32())} | {
+        name: pa.array([x[order[at[p]:at[p + 1]]].tobytes() for p in full], pa.binary()) for name, x in columns.items()})
 
 
 def _total(table: pa.Table, total: int) -> pa.Table:
     """Adds up what the shares of the words found for one part of the documents."""
-    ids, row = np.unique(np.concatenate([np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()]), return_inverse=True)
-    sums = np.concatenate([np.frombuffer(x, "<f8").reshape(-1, 4) for x in table["sums"].to_pylist()])
-    tokens, known, base, score = (np.bincount(row, sums[:, i], minlength=len(ids)) for i in range(4))
+    def column(name: str, kind: str) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
+
+    ids, row = np.unique(column("ids", "<i8"), return_inverse=True)
+    tokens, known, base, score = (np.bincount(row, column(*c), minlength=len(ids)) for c in (("tokens", "<u4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f4")))
     return pa.table({"id": ids, "held_out": pa.array([held_out(i) for i in ids.tolist()], pa.bool_()), "n_tokens": np.rint(tokens).astype(np.int64),
                      "n_known": np.rint(known).astype(np.int64), "train_tokens": np.full(len(ids), total, np.int64), "base_score": base, "score": score})
 
@@ -166,7 +168,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = -(-(total + 1) * 7 // (6 * SHARE))  # a seventh of all texts is held out
     dealt = rows.mapInArrow(lambda b: _deal(b, shares, hot), "share int, words binary, repeats binary, before binary, earlier binary, docs binary, row binary")
-    sums = dealt.groupBy("share").applyInArrow(lambda t: _score(t, total, distinct, hot, hot_counts, parts), "part int, ids binary, sums binary")
+    sums = dealt.groupBy("share").applyInArrow(lambda t: _score(t, total, distinct, hot, hot_counts, parts), "part int, ids binary, tokens binary, known binary, base binary, score binary")
     return sums.groupBy("part").applyInArrow(
         lambda t: _total(t, total), "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ).withColumnRenamed("id", id_col)

@@ -1,6 +1,6 @@
 """Removes passages that repeat, within or across documents, by winnowing word hashes.
 
-A passage may start and end anywhere in a line.  Of every ``2 / 3 * least_words``
+A passage may start and end anywhere in a line.  Of every ``least_words / 2``
 words in a row the one with the smallest hash is an anchor, and the words from
 there on, as many as surely still lie inside a run of ``least_words``, are its
 fingerprint.  So two equal runs have an equal fingerprint at the same place, and
@@ -63,13 +63,15 @@ def _likely_in(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
 
 def _fingerprints(docs: DataFrame, least_words: int) -> DataFrame:
     """(id, f, t, gram, block): the runs that start at words f to t have one anchor; its fingerprint, and the hash of all their words."""
-    ahead = max(1, least_words * 2 // 3)
+    ahead = max(1, least_words // 2)
     ranked = "transform(h, (x, i) -> (x & -4294967296) | i)"  # the upper half of the hash, then the position
     anchors = f"transform(slice({_least_ahead(ranked, ahead)}, 1, greatest(size(h) - {least_words - 1}, 0)), x -> int(x & 4294967295))"
     changes = "filter(transform(m, (x, i) -> if(i = 0 or x != get(m, i - 1), i, null)), x -> x is not null)"
-    prints = f"""transform(c, (f, i) -> struct(f, coalesce(get(c, i + 1), size(m)) - 1 as t,
-        xxhash64(slice(h, m[f] + 1, {least_words - ahead + 1})) as gram,
-        xxhash64(slice(h, f + 1, coalesce(get(c, i + 1), size(m)) - 1 - f + {least_words})) as block))"""
+    size = least_words - ahead + 1
+    end = f"coalesce(get(c, i + 1), size(m)) + {least_words - 1}"  # behind the last word of the last run
+    gram = _let("g", f"xxhash64(slice(h, m[f] + 1, {size}))", f"""struct(f, {end} - {least_words} as t, g as gram,
+        xxhash64(g, m[f] - f, slice(h, f + 1, m[f] - f), slice(h, m[f] + {size + 1}, {end} - m[f] - {size})) as block)""")
+    prints = f"transform(c, (f, i) -> {gram})"
     return docs.select("id", F.explode(F.expr(_let("h", _HASHES, _let("m", anchors, _let("c", changes, prints))))).alias("x")).select("id", "x.*")
 
 

@@ -9,6 +9,7 @@ chunks.  Pages whose payload another page already holds refer to it instead.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import zlib
 
@@ -110,13 +111,13 @@ def _page(record_id: str) -> int:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per page: page_id, record_type, refers_to, digest (as stored), payload (binary, null for revisits).
 
-    Fails if a segment is missing, a length disagrees or a payload does not match its digest.
+    A file may be compressed as a whole or record by record.  Fails if a segment is missing, a length disagrees or a payload does not match its digest.
     """
     def parse(batches):
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for f, block in parse_records(zlib.decompress(content.as_py(), 31)):
+                for f, block in parse_records(gzip.decompress(content.as_py())):
                     refers, total = f.get("warc-refers-to"), f.get("warc-segment-total-length")
                     rows.append((_page(f.get("warc-segment-origin-id", f["warc-record-id"])), f["warc-type"], refers and _page(refers),
                                  f.get("warc-payload-digest"), int(f.get("warc-segment-number", 0)), total and int(total), block))

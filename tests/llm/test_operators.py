@@ -1,5 +1,7 @@
 """Each corpus operator on small rows: against brute force, an exact round trip or its own promises."""
 
+import glob
+import gzip
 import os
 import random
 import zlib
@@ -130,12 +132,23 @@ def test_archives_restore_pages(spark, warehouse):
     assert all(bytes(rows[i].payload) == (t or "").encode() for i, _, t in pages if i != 12)
 
 
+def test_archives_may_be_compressed_record_by_record(spark, warehouse):
+    pages = spark.createDataFrame([(i, "http://test", f"page {i} " * 20) for i in range(9)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{warehouse}/w")
+    expected = sorted(warc.read_archives(spark, f"{warehouse}/w").collect())
+    os.makedirs(f"{warehouse}/split")
+    for k, path in enumerate(glob.glob(f"{warehouse}/w/**/*.gz", recursive=True)):
+        with open(path, "rb") as f, open(f"{warehouse}/split/{k}.warc.gz", "wb") as out:
+            starts = gzip.decompress(f.read()).split(b"WARC/1.1\r\n")
+            out.write(b"".join(gzip.compress(b"WARC/1.1\r\n" + record) for record in starts[1:]))
+    assert len(expected) == 9 and sorted(warc.read_archives(spark, f"{warehouse}/split").collect()) == expected
+
+
 def test_token_files_restore_ids(spark, warehouse):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tool = Tokenizer.from_file(path)
-    tool.encode_special_tokens = True
     with open(path, encoding="utf-8") as f:
         token_files.write_tokens(documents(spark), f"{warehouse}/t", f.read())
     stored = {r.doc_id: r.ids for r in token_files.read_tokens(spark, f"{warehouse}/t").collect()}
