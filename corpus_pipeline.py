@@ -17,7 +17,7 @@ from dimfold.llm import jaccard_join, line_dedup, piece_encoding, quality_rules,
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep.  Null and empty texts go."""
     queries.ready(spark)
     kept = quality_rules.rate_quality(docs).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
@@ -33,17 +33,17 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near copies."""
+    """One document, that with the smallest id, of each class of near copies.  Texts without words are copies of nothing."""
     queries.ready(spark)
     kept = jaccard_join.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many rows of each document as the mix takes copies."""
+    """As many rows of each document as the mix takes copies.  Texts without words have none."""
     queries.ready(spark)
-    copies = source_mix.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    copies = source_mix.mix_sources(docs).filter("copies > 0").select("doc_id", F.col("copies").cast("int").alias("__copies"))
+    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "__copies")).alias("__copy")).drop("__copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
