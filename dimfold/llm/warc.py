@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
