@@ -1,19 +1,24 @@
 """Quality rules with thresholds that adapt to each language and source.
 
-Every text is measured once.  Mergeable quantile sketches (KLL) of the measures,
-one per language and source, replace fixed cut-offs: a text is rejected when a
-measure lies far outside the middle half of its own group.  The fewer texts a
-source has in a language, the more the quartiles of that whole language, from the
-merged sketches, weigh in its own.
+Every text is measured once.  Mergeable quantile sketches of the measures, one per
+language and source, replace fixed cut-offs: a text is rejected when a measure
+lies far outside the middle half of its own group.  The fewer texts a source has in
+a language, the more the quartiles of that whole language, from the merged
+sketches, weigh in its own.
+
+A sketch counts values in cells whose borders grow by a fixed ratio (DDSketch).
+Its quantiles are off by at most that ratio, and adding up counts in any order
+gives the same sketch, so a rerun gives every text the same verdict.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimfold.llm.spread import join_spread
 from dimfold.llm.textblocks import WORD_CHARACTER, blocks, byte_flags, window_hashes, word_hashes
 
 WINDOW = 8
@@ -31,6 +36,7 @@ MEASURES = {
     "word_length": ("word_chars / n_words", 0.5, True),
 }
 FENCE = 4.0  # widths of the middle half beyond it at which a text is rejected
+RATIO = 1.01  # from one border of a sketch's cells to the next
 LANGUAGE_TEXTS = 200  # so many texts of a source in a language weigh as much as the whole language
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_stutters")
@@ -85,6 +91,21 @@ def measure(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
     return docs.select(*keep, F.col(text_col).cast("binary").alias("__text")).mapInArrow(count, schema)
 
 
+def sketches(values: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group, measure and cell, the number of texts ``n``; ``value`` is the cell's upper border, 0 for zeros."""
+    measures = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("v")) for m in MEASURES)))
+    border = F.when(F.col("v") > 0, F.pow(F.lit(RATIO), F.ceil(F.log("v") / float(np.log(RATIO))))).otherwise(0.0)
+    return values.select(*groups, measures.alias("m")).select(*groups, "m.*").groupBy(*groups, "measure", border.alias("value")).agg(F.count("*").alias("n"))
+
+
+def quartiles(cells: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group and measure: lower and upper quartile of its sketch, and the number of texts."""
+    group = Window.partitionBy(*groups, "measure")
+    return cells.withColumns({"up_to": F.sum("n").over(group.orderBy("value")), "texts": F.sum("n").over(group)}).groupBy(*groups, "measure").agg(
+        *(F.min(F.when(F.col("up_to") >= q * F.col("texts"), F.col("value"))).alias(name) for name, q in (("low", 0.25), ("high", 0.75))),
+        F.first("texts").alias("texts"))
+
+
 def rate_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """One row per document: id, the counts, base_failed, kept, and failed (names of the measures that reject it).
 
@@ -97,19 +118,14 @@ def rate_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    ["id", "lang", "source"], text_col)
     rows = rows.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")).checkpoint()
     values = rows.withColumns({m: F.when(~F.col("base_failed"), F.expr(e).cast("double")) for m, (e, _, _) in MEASURES.items()})
-    own = values.filter("not base_failed").groupBy("lang", "source").agg(
-        F.count("*").alias("texts"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)).checkpoint()
-    shared = own.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(m).alias("all_" + m) for m in MEASURES))
-
-    def quartile(m, q):
-        own_part = F.col("texts") / (F.col("texts") + LANGUAGE_TEXTS)
-        ours, whole = (F.kll_sketch_get_quantile_double(F.col(c), F.lit(q)) for c in (m, "all_" + m))
-        return own_part * ours + (1 - own_part) * whole
-
-    limits = own.join(shared, F.col("lang").eqNullSafe(F.col("of"))).select(
-        F.col("lang").alias("l"), F.col("source").alias("s"),
-        *(quartile(m, q).alias(f"{m}_{n}") for m in MEASURES for n, q in (("low", 0.25), ("high", 0.75))))
-    joined = values.join(limits, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
+    cells = sketches(values.filter("not base_failed"), ["lang", "source"]).checkpoint()
+    merged = cells.groupBy("lang", "measure", "value").agg(F.sum("n").alias("n"))
+    whole = quartiles(merged, ["lang"]).select(F.col("lang").alias("of"), F.col("measure").alias("by"), F.col("low").alias("all_low"), F.col("high").alias("all_high"))
+    blended = quartiles(cells, ["lang", "source"]).join(whole, F.col("lang").eqNullSafe(F.col("of")) & (F.col("measure") == F.col("by"))).withColumn(
+        "own", F.col("texts") / (F.col("texts") + LANGUAGE_TEXTS))
+    limits = blended.groupBy("lang", "source").agg(
+        *(F.max(F.when(F.col("measure") == m, F.expr(f"own * {n} + (1 - own) * all_{n}"))).alias(f"{m}_{n}") for m in MEASURES for n in ("low", "high")))
+    joined = join_spread(values, limits, ["lang", "source"], "id", "left")
     failed = []
     for m, (_, least, both) in MEASURES.items():
         reach = f"{FENCE} * greatest({m}_high - {m}_low, {least})"

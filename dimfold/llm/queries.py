@@ -49,7 +49,7 @@ def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
     """How many copies of each document the mix takes, with its source's target."""
-    return source_mix.mix_sources(_documents(spark, source)).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return source_mix.mix_sources(_documents(spark, source)).select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "expected")
 
 
 def rated_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -60,6 +60,19 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - targets[s]) <= 30 and targets[s] <= 3 * sizes[s] for s in sizes)
 
 
+def test_copies_follow_each_documents_own_odds(spark):
+    rng = random.Random(6)
+    rows = [(i, "w " * rng.choice((2, 9, 40)), "small" if i % 4 else "large") for i in range(12000)]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 3), most_repeats=2)
+    classes = found.groupBy("source", "size").agg(F.avg("copies").alias("copies"), F.avg("expected").alias("expected"),
+                                               F.sum("taken").alias("taken"), F.avg("target").alias("target")).orderBy("size").collect()
+    for source in ("small", "large"):
+        short, medium, long = (r for r in classes if r.source == source)
+        assert short.expected > medium.expected > long.expected
+        assert all(abs(r.copies - r.expected) < 0.06 for r in (short, medium, long))
+        assert short.taken + medium.taken + long.taken == pytest.approx(short.target, abs=40)
+
+
 def test_targets_stop_at_the_cap(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 1000), (None, 0)], "source string, source_size long")
     found = {r.source: r.target for r in source_mix.source_targets(sizes, (5, 2, 1), 3).collect()}
@@ -73,6 +86,15 @@ def test_quality_counts_and_base_rule(spark):
     assert (rows[9].n_dup_lines, rows[5].word_chars, rows[6].n_symbols) == (59, 5, 4)
 
 
+def test_sketches_give_quartiles_within_their_ratio(spark):
+    rng = np.random.default_rng(9)
+    values = rng.lognormal(size=(3000, len(quality_rules.MEASURES))) * (rng.random((3000, 1)) > 0.1)
+    table = spark.createDataFrame([("en", *map(float, v)) for v in values], ["lang", *quality_rules.MEASURES])
+    for r in quality_rules.quartiles(quality_rules.sketches(table, ["lang"]), ["lang"]).collect():
+        exact = np.quantile(values[:, list(quality_rules.MEASURES).index(r.measure)], (0.25, 0.75), method="inverted_cdf")
+        assert r.texts == 3000 and np.allclose((r.low, r.high), exact, rtol=quality_rules.RATIO - 1)
+
+
 def test_one_more_text_does_not_switch_thresholds(spark):
     def text(length):
         return " ".join(f"{k:0{length}d}" for k in range(24))  # made-up words of one length
