@@ -6,9 +6,15 @@ a unigram model).  Long texts are cut into chunks that any task can work on:
 1. each chunk yields a transfer matrix: the best score from a first cut ``i``
    characters into the chunk to a first cut ``j`` characters beyond its end.  No
    piece is longer than ``reach`` characters, so the matrix is small.
-2. a text's matrices combine in max-plus algebra into the best cut at each chunk
+2. a text's matrices combine in max-plus algebra into the best scores at each chunk
    border.
-3. each chunk is then encoded by itself, between the cuts found.
+3. from these, each chunk finds the first cut that leads to each cut beyond its end;
+   followed back from the text's end, they give one cut at each border.
+4. each chunk is then encoded by itself, between the cuts found.
+
+Of equally good segmentations, that with the longest last piece counts, then the
+longest before it, and so on.  Steps 3 and 4 keep this order, so a text's ids
+don't depend on where it was cut.
 
 The vocabulary comes from a SentencePiece model file.  Models trained as BPE hold
 ranks instead of probabilities, so scores follow Zipf's law over the order of the
@@ -173,18 +179,33 @@ class Vocabulary:
         out[:, :ends] = np.maximum(head[:, None] + middle + tail[None, :], _NEVER)
         return out
 
-
-def border_cuts(matrices: list[np.ndarray]) -> list[int]:
-    """Best first cut in each chunk, from the matrices of one text in order, and 0 for its end."""
-    reached = np.full(len(matrices[0]), _NEVER, np.int64)
-    reached[0] = 0
-    before = []
-    for m in matrices:
-        total = np.maximum(reached[:, None] + m, _NEVER)
-        before.append(total.argmax(axis=0))
-        reached = total.max(axis=0)
+    def entries(self, text: str, size: int, reached: np.ndarray) -> np.ndarray:
+        """For each first cut beyond the chunk ``text[:size]``, the first cut in it on the best way there; ``reached`` scores the latter."""
+        word = re.search(r"(?<=[^ ]) ", text[:size]) if self.words_apart else None
+        end = word.start() if word else size
+        body = text[:end] if word else text
+        score, origin = [_NEVER] * (len(body) + self.reach), list(range(len(body) + self.reach))
+        score[:self.reach] = reached.tolist()
+        for at in range(end):
+            for length, gain in self.steps(body, at):
+                if score[at] + gain > score[at + length]:
+                    score[at + length], origin[at + length] = score[at] + gain, origin[at]
+        return np.full(self.reach, origin[end]) if word else np.array(origin[end:end + self.reach])
+
+
+def border_scores(matrices: list[np.ndarray]) -> list[np.ndarray]:
+    """Best scores of the first cuts in each chunk, from the matrices of one text in order."""
+    reached = [np.full(len(matrices[0]), _NEVER, np.int64)]
+    reached[0][0] = 0
+    for m in matrices[:-1]:
+        reached.append(np.maximum(reached[-1][:, None] + m, _NEVER).max(axis=0))
+    return reached
+
+
+def border_cuts(entries: list[np.ndarray]) -> list[int]:
+    """Best first cut in each chunk, followed back from the text's end, and 0 for that end."""
     cuts = [0]
-    for came_from in reversed(before):
+    for came_from in reversed(entries):
         cuts.append(int(came_from[cuts[-1]]))
     return cuts[::-1]
 
@@ -227,7 +248,18 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     def combine(table):
         table = table.sort_by("k")
         reach = model.value.reach
-        cuts = border_cuts([np.frombuffer(m.as_py(), np.int64).reshape(reach, reach) for m in table["matrix"]])
+        scores = border_scores([np.frombuffer(m.as_py(), np.int64).reshape(reach, reach) for m in table["matrix"]])
+        return pa.table({"id": table["id"], "k": table["k"], "reached": pa.array([x.tobytes() for x in scores], pa.binary())})
+
+    def enter(batches):
+        for batch in batches:
+            _, _, size, body, reached = (batch.column(i).to_pylist() for i in range(5))
+            found = [model.value.entries(b.decode("utf-8", "surrogateescape"), n, np.frombuffer(r, np.int64)).astype(np.int64).tobytes() for n, b, r in zip(size, body, reached)]
+            yield pa.record_batch({"id": batch.column(0), "k": batch.column(1), "entries": pa.array(found, pa.binary())})
+
+    def follow(table):
+        table = table.sort_by("k")
+        cuts = border_cuts([np.frombuffer(e.as_py(), np.int64) for e in table["entries"]])
         return pa.table({"id": table["id"], "k": table["k"], "first": pa.array(cuts[:-1], pa.int64()), "beyond": pa.array(cuts[1:], pa.int64())})
 
     def between(batches):
@@ -237,7 +269,9 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
             yield pa.record_batch({"id": batch.column(0), "k": batch.column(1), "ids": _ids([model.value.encode(t) for t in texts])})
 
     chunks = rows.filter(long_text).mapInArrow(cut, "id long, k long, size long, body binary").repartition("id", "k").checkpoint()
-    cuts = chunks.mapInArrow(transfer, "id long, k long, matrix binary").groupBy("id").applyInArrow(combine, "id long, k long, first long, beyond long")
+    scores = chunks.mapInArrow(transfer, "id long, k long, matrix binary").groupBy("id").applyInArrow(combine, "id long, k long, reached binary")
+    entries = chunks.join(scores, ["id", "k"]).select("id", "k", "size", "body", "reached").mapInArrow(enter, "id long, k long, entries binary")
+    cuts = entries.groupBy("id").applyInArrow(follow, "id long, k long, first long, beyond long")
     parts = chunks.join(cuts, ["id", "k"]).select("id", "k", "size", "body", "first", "beyond").mapInArrow(between, "id long, k long, ids array<int>")
     joined = parts.groupBy("id").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("k", "ids"))), lambda x: x["ids"])).alias("ids"))
     return rows.filter(~long_text).mapInArrow(short, "id long, ids array<int>").union(joined).withColumnRenamed("id", id_col)

@@ -37,6 +37,15 @@ def test_pieces_restore_texts_and_chunks_cost_nothing(spark):
         assert words.total(np.array(cut[i], "<i4").tobytes()) == words.total(np.array(whole[i].ids, "<i4").tobytes())
 
 
+def test_pieces_do_not_depend_on_where_a_text_is_cut(spark):
+    rng = random.Random(7)
+    made = ["".join(rng.choice(letters) for _ in range(rng.randrange(60, 900))) for letters in ("ab", "aeinorst", "aeinorst ", "=-", "é漢n ") for _ in range(12)]
+    made += ["a" * 700, " " * 500, "=" * 333 + " end", "banana" * 90]
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    whole, *cut = ({r.doc_id: r.ids for r in piece_encoding.encode_pieces(documents(spark, made), model, chunk=n).collect()} for n in (1 << 15, 64, 201))
+    assert len(whole) == len(made) and all(ids == whole for ids in cut)
+
+
 def test_words_encoded_together_equal_the_search_of_each():
     words = piece_encoding.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rng = random.Random(5)
