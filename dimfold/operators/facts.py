@@ -146,3 +146,44 @@ def player_team_history(details: DataFrame, games: DataFrame) -> DataFrame:
     numbered = played.withColumn("_moved", moved).withColumn("version", F.sum("_moved").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("player_id", F.col("version").cast("int").alias("version"), "team_id").agg(
         F.min("day").alias("start_date"), F.max("day").alias("end_date"))
+
+
+APPEARANCE_SOURCES = ("league", "open")
+_SHARED = ["game_id", "player_id", "player_name", "team_abbreviation", "pts"]
+
+
+def conform_appearances(league: DataFrame, open_games: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """League and open-game box scores in one shape, with the checks that each row fails.
+
+    Rows equal in all columns become one, with their number in ``n_rows``.  What
+    only one source has goes into ``properties`` as text, nulls left out.  A league
+    row must name a known game and team; an open row an unknown game, and a known team or none.
+    """
+    def shaped(rows, source):
+        own = [c for c in rows.columns if c not in _SHARED]
+        pairs = F.array(*(F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value")) for c in own)) if own else None
+        properties = F.map_from_entries(F.filter(pairs, lambda p: p["value"].isNotNull())) if own else F.expr("cast(map() as map<string, string>)")
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows")).select(
+            F.lit(source).alias("source"), *_SHARED, properties.alias("properties"), "n_rows")
+
+    known_games = games.select(F.col("game_id").alias("_game")).where("_game is not null").distinct()
+    known_teams = teams.select(F.col("abbreviation").alias("_team")).where("_team is not null").distinct()
+    rows = shaped(league, "league").unionByName(shaped(open_games, "open"))
+    is_open, in_games, in_teams = F.col("source") == "open", F.col("_game").isNotNull(), F.col("_team").isNotNull()
+    failed = F.array_compact(F.array(
+        F.when(~is_open & ~in_games, "unknown_game"),
+        F.when(is_open & in_games, "league_game"),
+        F.when(~in_teams & ~(is_open & F.col("team_abbreviation").isNull()), "unknown_team"),
+    ))
+    return (
+        rows.join(known_games, F.col("game_id") == F.col("_game"), "left")
+        .join(known_teams, F.col("team_abbreviation") == F.col("_team"), "left")
+        .withColumn("failed", failed).drop("_game", "_team")
+    )
+
+
+def appearance_report(rows: DataFrame) -> DataFrame:
+    """Per source and failed check (null: all rows of the source): rows read, and distinct rows."""
+    checks = F.concat(F.array(F.lit(None).cast("string")), "failed")
+    return rows.select("source", "n_rows", F.explode(checks).alias("failed_check")).groupBy("source", "failed_check").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_distinct"))

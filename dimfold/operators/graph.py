@@ -313,6 +313,31 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     raise RuntimeError(f"connected components did not settle in {max_iterations} rounds")
 
 
+def separation(members: DataFrame, start: str | None = None) -> DataFrame:
+    """``(member, group)`` rows -> each member's distance: the least number of shared groups on a way from ``start``.
+
+    ``start`` defaults to the smallest member.  Members that no way reaches have
+    distance null; null groups link nobody.  Each round goes from the members
+    found last to their groups and on to those groups' members, so a large group
+    costs its rows, never its pairs.  There are as many rounds as the largest distance.
+    """
+    members = members.where(F.col("member").isNotNull()).select("member", "group").distinct().checkpoint()
+    links = members.where(F.col("group").isNotNull())
+    if start is None:
+        start = members.agg(F.min("member")).first()[0]
+    latest = members.where(F.col("member") == F.lit(start)).select("member").distinct().withColumn("distance", F.lit(0)).checkpoint()
+    found, distance = latest, 0
+    while not latest.isEmpty():
+        distance += 1
+        groups = links.join(latest.select("member"), "member", "left_semi").select("group").distinct()
+        latest = links.join(groups, "group", "left_semi").select("member").distinct().join(found, "member", "left_anti").withColumn(
+            "distance", F.lit(distance)).checkpoint()
+        found = found.unionByName(latest)
+        if distance % 20 == 0:  # keeps the plan short on long chains
+            found = found.checkpoint()
+    return members.select("member").distinct().join(found, "member", "left")
+
+
 def pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
              max_iterations: int = 500, hub_degree: int | None = None) -> DataFrame:
     """Weighted PageRank of an undirected graph; isolated vertices spread their

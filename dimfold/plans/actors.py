@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from dimfold.functions.columns import QUALITY_CLASSES
 from dimfold.operators import dimensions as dim
+from dimfold.operators.graph import separation
 from dimfold.operators.quality import check_keys, check_table, repeated_key_report
 from dimfold.sources import storage
 from dimfold.sources.tables import read_table
@@ -275,3 +276,9 @@ def actors_replay_from_year_job(spark: SparkSession, source_dir: str, warehouse:
         )
         first = last + 1
     return read_actors(spark, warehouse, list(range(from_year, end + 1)))
+
+
+def actor_separation(spark: SparkSession, source_dir: str, start: str | None = None) -> DataFrame:
+    """How many shared films link each actor to ``start`` (default: the smallest id); null if none do."""
+    credits = read_table(spark, source_dir, "actor_films").select(F.col("actorid").alias("member"), F.col("filmid").alias("group"))
+    return separation(credits, start).withColumnRenamed("member", "actorid")

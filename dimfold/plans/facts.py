@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimfold.functions.columns import START_POSITIONS
 from dimfold.operators import facts as fx
-from dimfold.operators.quality import dedupe, enum_violations, key_violations, repeated_key_report
+from dimfold.operators.quality import check_domain, dedupe, enum_violations, key_violations, repeated_key_report
 from dimfold.sources import storage
 from dimfold.sources.tables import read_table
 
@@ -119,3 +119,24 @@ def game_details_quarantine_job(spark: SparkSession, source_dir: str, warehouse:
     storage.write_split_period(flagged, {True: f"{root}/game_details_quarantine", False: f"{root}/game_details_clean"}, "rejected", "load_id", load_id)
     stored = spark.read.schema(flagged.drop("rejected").schema).parquet(f"{root}/game_details_quarantine/load_id={load_id}")
     return fx.failed_checks(stored)
+
+
+def player_appearances_conform_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+    """League and open-game appearances in one table by source; returns the rows that pass all checks.
+
+    Checked rows are stored once; the shared table, the quarantine (with every
+    failed check) and the report per source and check are taken from them.
+    """
+    root = warehouse.rstrip("/")
+    rows = fx.conform_appearances(*(read_table(spark, source_dir, t) for t in ("game_details", "open_game_details", "games", "teams")))
+    checked = f"{root}/player_appearances_checked"
+    storage.write_version(rows, checked, (storage.latest_version(spark, checked) or 0) + 1,
+                          lambda staged: check_domain(staged, "source", fx.APPEARANCE_SOURCES, "player_appearances"))
+    rows = storage.read_version(spark, checked, rows.schema)
+    passed, failed = rows.where(F.size("failed") == 0).drop("failed", "n_rows"), rows.where(F.size("failed") > 0)
+    for source in fx.APPEARANCE_SOURCES:
+        for part, table in ((failed, "player_appearances_quarantine"), (passed, "player_appearances")):
+            storage.write_period(part.where(F.col("source") == source), f"{root}/{table}", "source", source)
+    report = f"{root}/player_appearances_report"
+    storage.write_version(fx.appearance_report(rows), report, (storage.latest_version(spark, report) or 0) + 1)
+    return storage.read_periods(spark, f"{root}/player_appearances", passed.schema, "source").select(*passed.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimfold.functions.columns import date_lit, is_valid_event_time, row_digest
+from dimfold.operators.sessions import sessions
 from dimfold.sources import storage
 from dimfold.sources.tables import read_table
 from dimfold.sources.web_events import host_source, parse_events, rejected_events, user_hits, valid_events
@@ -87,3 +88,22 @@ def web_events_ingest_job(spark: SparkSession, source_dir: str, warehouse: str,
     return spark.read.schema(typed.schema).parquet(f"{root}/web_events").select(
         "url", "referrer", "user_id", "device_id", "host", "event_time", "event_day"
     )
+
+
+def web_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each signed-in user's visits: start, end, hits and landing page."""
+    events = read_table(spark, source_dir, "web_events")
+    return sessions(parse_events(events.where(F.col("user_id").isNotNull())))
+
+
+def web_sessions_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+    """Store all sessions by the day they start on; a day that has none any more is emptied."""
+    path = f"{warehouse.rstrip('/')}/web_sessions"
+    found = web_sessions(spark, source_dir).withColumn("session_day", F.to_date("session_start"))
+    stored = storage.stored_periods(spark, path, "session_day")
+    if stored:
+        days = {str(r[0]) for r in found.select("session_day").distinct().collect()}  # one row per day of the log
+        for day in set(stored) - days:
+            storage.write_period(found.limit(0), path, "session_day", day)
+    storage.write_periods(found, path, ["session_day"], sort_within=["user_id", "session_start"])
+    return storage.read_periods(spark, path, found.schema, "session_day").drop("session_day")

@@ -25,6 +25,7 @@ QUERIES = {
     "metric_array_rollup_3day": activity.metric_array_rollup_3day,
     "top_users_by_hits": web.top_users_by_hits,
     "web_events_out_of_window": web.web_events_out_of_window,
+    "web_sessions": web.web_sessions,
     "web_events_host_conform": web.web_events_host_conform,
     "actor_name_conflicts": actors.actor_name_conflicts,
     "actor_films_repeated_rows": actors.actor_films_repeated_rows,
