@@ -44,11 +44,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: i
     )
 
 
-def expected_copies(classes: DataFrame, targets: DataFrame, most_repeats: int, damping: float) -> DataFrame:
+def expected_copies(classes: DataFrame, targets: DataFrame, damping: float) -> DataFrame:
     """(source, class, words) of each size class -> plus source_size, target, expected copies of its documents, and missing.
 
-    A class holds texts of up to twice its smallest size.  From class to class,
-    expected copies fall by ``2 ** damping``, but none exceeds ``most_repeats``;
+    A class holds texts of up to twice its smallest size.  All documents get
+    the whole copies that fit the target; from class to class, the odds of one more fall by ``2 ** damping``;
     over a source, copies times words add up to its target.  ``missing``: the
     source's words still to be sampled once all whole copies are taken.
     """
@@ -57,10 +57,11 @@ def expected_copies(classes: DataFrame, targets: DataFrame, most_repeats: int, d
     before, rest = filling.rowsBetween(Window.unboundedPreceding, -1), filling.rowsBetween(0, Window.unboundedFollowing)
     return (
         classes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+        .withColumn("whole", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
         .withColumn("favour", F.pow(F.lit(2.0), -damping * F.col("class")))
-        .withColumn("level", (F.col("target") - most_repeats * F.coalesce(F.sum("words").over(before), F.lit(0))) / F.sum(F.col("favour") * F.col("words")).over(rest))
-        .withColumn("level", F.first(F.expr(f"if({most_repeats} > level * favour, level, null)"), ignorenulls=True).over(source.orderBy("class").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("expected", F.coalesce(F.least(F.lit(float(most_repeats)), F.col("level") * F.col("favour")), F.lit(float(most_repeats))))
+        .withColumn("level", (F.col("target") - F.col("whole") * F.col("source_size") - F.coalesce(F.sum("words").over(before), F.lit(0))) / F.sum(F.col("favour") * F.col("words")).over(rest))
+        .withColumn("level", F.first(F.expr("if(1 > level * favour, level, null)"), ignorenulls=True).over(source.orderBy("class").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("expected", F.col("whole") + F.coalesce(F.least(F.lit(1.0), F.col("level") * F.col("favour")), F.lit(1.0)))
         .withColumn("missing", F.col("target") - F.sum(F.floor("expected") * F.col("words")).over(source))
         .select("source", "class", "source_size", "target", "expected", "missing")
     )
@@ -91,7 +92,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     classes = rows.groupBy("source", "class").agg(F.sum("size").alias("words"))
     targets = source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_repeats)
     ranked = (
-        join_spread(rows, expected_copies(classes, targets, most_repeats, damping), ["source", "class"], "id")
+        join_spread(rows, expected_copies(classes, targets, damping), ["source", "class"], "id")
         .withColumn("expected", F.expr("if(size = 0, 0D, expected)"))
         .withColumn("u", (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 12) + 0.5) / float(1 << 52))
         .withColumn("odds", F.expr("(expected - floor(expected)) / (1 - expected + floor(expected))"))

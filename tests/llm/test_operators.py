@@ -72,7 +72,7 @@ def test_mix_meets_targets(spark):
 def test_copies_follow_each_documents_own_odds(spark):
     rng = random.Random(6)
     rows = [(i, "w " * rng.choice((2, 9, 40)), "small" if i % 4 else "large") for i in range(12000)]
-    found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 3), most_repeats=2)
+    found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 6), most_repeats=2)
     classes = found.groupBy("source", "size").agg(F.avg("copies").alias("copies"), F.avg("expected").alias("expected"),
                                                F.sum("taken").alias("taken"), F.avg("target").alias("target")).orderBy("size").collect()
     for source in ("small", "large"):
