@@ -74,14 +74,18 @@ def appearances(details: DataFrame) -> DataFrame:
     return dedupe(details.select(*cols), ["game_id", "player_id"])
 
 
-def pair_counts(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
-    """``(s_id, o_id, edge_type, num_games, subject_points, object_points)`` of players who shared games.
+def pair_totals(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
+    """``(s_id, o_id, same_team, num_games, subject_points, object_points)`` of players who shared games.
 
     A self equi-join on the game with ``subject > object`` forms each unordered
-    pair once; equal team abbreviations make ``shares_team``, anything else
-    (NULL included) ``plays_against``.  The pairs are partially aggregated per
+    pair once; ``same_team`` is true if the team abbreviations are equal, false
+    otherwise (NULL included).  The pairs are partially aggregated per
     task before the shuffle on the pair key.
 
+    A game has many more pairs than appearances, so the join keeps all
+    ``spark.sql.shuffle.partitions`` parts: merged by the size of their input,
+    their pairs would outgrow a task's memory.
+
     A game with more than ``max_group_rows`` appearances is split: its subject
     side is spread over ``ceil(k / max_group_rows)`` salt buckets by player and
     its object side is copied once per bucket, so the game's pairs are formed
@@ -90,9 +94,10 @@ def pair_counts(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame
     copied.  ``None`` turns the split off.
     """
     if max_group_rows:
-        sizes = apps.groupBy("game_id").agg(F.count(F.lit(1)).alias("_k"))
-        apps = apps.join(sizes, "game_id").withColumn(
-            "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(max_group_rows))).cast("int")
+        # at most one game in max_group_rows appearances is that large
+        large = apps.groupBy("game_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > max_group_rows)
+        apps = apps.join(F.broadcast(large), "game_id", "left").withColumn(
+            "_buckets", F.coalesce(F.ceil(F.col("_k") / F.lit(max_group_rows)), F.lit(1)).cast("int")
         )
         a_salt = F.pmod(F.xxhash64("player_id"), F.col("_buckets")).cast("int")
         b_salt = F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
@@ -102,21 +107,37 @@ def pair_counts(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame
                     F.col("team_abbreviation").alias("s_team"), F.col("pts").alias("s_pts"))
     b = apps.select(F.col("game_id"), b_salt.alias("_salt"), F.col("player_id").alias("o_id"),
                     F.col("team_abbreviation").alias("o_team"), F.col("pts").alias("o_pts"))
-    pairs = a.join(b, ["game_id", "_salt"]).where(F.col("s_id") > F.col("o_id"))
-    edge_type = F.when(F.col("s_team") == F.col("o_team"), F.lit("shares_team")).otherwise(F.lit("plays_against"))
-    return pairs.groupBy("s_id", "o_id", edge_type.alias("edge_type")).agg(
+    on, parts = ["game_id", "_salt"], int(apps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = a.repartition(parts, *on).join(b.repartition(parts, *on), on).where(F.col("s_id") > F.col("o_id"))
+    same_team = F.coalesce(F.col("s_team") == F.col("o_team"), F.lit(False))
+    return pairs.groupBy("s_id", "o_id", same_team.alias("same_team")).agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum("s_pts").alias("subject_points"),
         F.sum("o_pts").alias("object_points"),
     )
 
 
-def pair_edges(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
-    """Co-appearance edges between the players of each game, aggregated over games (see ``pair_counts``)."""
-    return to_edges(pair_counts(apps, max_group_rows), "s_id", "player", "o_id", "player", F.col("edge_type"),
+def _with_edge_type(totals: DataFrame) -> DataFrame:
+    edge_type = F.when(F.col("same_team"), F.lit("shares_team")).otherwise(F.lit("plays_against"))
+    return totals.select("s_id", "o_id", edge_type.alias("edge_type"), "num_games", "subject_points", "object_points")
+
+
+def pair_counts(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
+    """``pair_totals`` with the edge type, ``shares_team`` or ``plays_against``, for ``same_team``."""
+    return _with_edge_type(pair_totals(apps, max_group_rows))
+
+
+def edges_of_totals(totals: DataFrame) -> DataFrame:
+    """The co-appearance edges of ``pair_totals`` rows."""
+    return to_edges(_with_edge_type(totals), "s_id", "player", "o_id", "player", F.col("edge_type"),
                     [F.col("num_games"), F.col("subject_points"), F.col("object_points")])
 
 
+def pair_edges(apps: DataFrame, max_group_rows: int | None = 4096) -> DataFrame:
+    """Co-appearance edges between the players of each game, aggregated over games (see ``pair_totals``)."""
+    return edges_of_totals(pair_totals(apps, max_group_rows))
+
+
 def plays_in_edges(apps: DataFrame) -> DataFrame:
     return to_edges(apps, "player_id", "player", "game_id", "game", "plays_in", [
         F.col("start_position"), F.col("pts"), F.col("team_id"), F.col("team_abbreviation"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimfold.operators import graph as g
-from dimfold.operators.quality import check_table, dedupe
+from dimfold.operators.quality import check_domain, check_keys, check_table, dedupe
+from dimfold.sources import storage
 from dimfold.sources.tables import read_table
 
 VERTICES = T.StructType([
@@ -151,12 +152,21 @@ def graph_vertices_job(spark: SparkSession, source_dir: str, warehouse: str) ->
 def graph_edges_job(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
     """Build, check and store the edge table (partitioned by edge type, replacing it).
 
-    Built once and kept on executor disks while it is checked and written.
+    Appearances and pair totals are built once and kept on executor disks.  Both
+    already lie by the ids that make an edge unique, so their keys are checked where
+    they are; an edge becomes text only as it is written, and isn't shuffled again.
     """
-    e = graph_edges(spark, source_dir).persist(StorageLevel.DISK_ONLY)
-    check_table(e, g.EDGE_KEY, "edges",
-                {"edge_type": g.EDGE_TYPES, "subject_type": g.VERTEX_TYPES, "object_type": g.VERTEX_TYPES})
+    apps = appearances(spark, source_dir).persist(StorageLevel.DISK_ONLY)
+    pairs = g.pair_totals(apps).persist(StorageLevel.DISK_ONLY)
+    check_keys(pairs, ["s_id", "o_id", "same_team"], "edges between players")
+    check_keys(apps, ["game_id", "player_id"], "plays_in edges")
+    check_keys(apps.groupBy("player_id", "team_id").count(), ["player_id", "team_id"], "plays_on edges")
+    e = g.edges_of_totals(pairs).unionByName(g.plays_in_edges(apps)).unionByName(g.plays_on_edges(apps))
+    for column, allowed in (("edge_type", g.EDGE_TYPES), ("subject_type", g.VERTEX_TYPES), ("object_type", g.VERTEX_TYPES)):
+        check_domain(e, column, allowed, "edges")
     path = f"{warehouse.rstrip('/')}/edges"
-    _write_by(e, path, "edge_type")
-    e.unpersist()
+    for edge_type in g.EDGE_TYPES:
+        storage.write_period(e.where(F.col("edge_type") == edge_type), path, "edge_type", edge_type)
+    pairs.unpersist()
+    apps.unpersist()
     return spark.read.schema(EDGES).parquet(path).select(*g.EDGE_COLUMNS)

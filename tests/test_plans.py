@@ -4,7 +4,9 @@ filters pushed into the scan, and no shuffle added by array folds."""
 import inspect
 
 import pytest
+from pyspark import StorageLevel
 
+from dimfold.operators import graph as g
 from dimfold.plans import activity, actors, facts, graph, web
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -62,3 +64,18 @@ def test_bitmap_fold_adds_no_shuffle(spark, small_dir):
 def test_snapshots_shuffle_credits_once(spark, small_dir):
     plan = _plan(actors.snapshots(spark, small_dir))
     assert plan.count("Exchange") == 1
+
+
+def test_kept_pairs_are_checked_without_a_shuffle(spark, odd_dir):
+    pairs = g.pair_totals(graph.appearances(spark, odd_dir)).persist(StorageLevel.DISK_ONLY)
+    counted = pairs.groupBy("s_id", "o_id", "same_team").count()
+    assert counted.count() == pairs.count()
+    plan = _plan(counted)
+    assert "Exchange" not in plan[:plan.index("InMemoryRelation")]
+    pairs.unpersist()
+
+
+def test_stored_edges_equal_the_view_after_a_rerun(spark, odd_dir, warehouse):
+    graph.graph_edges_job(spark, odd_dir, warehouse)
+    stored = graph.graph_edges_job(spark, odd_dir, warehouse)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, graph.graph_edges(spark, odd_dir).collect()))
