@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,14 +140,31 @@ def read_users_cumulated(spark: SparkSession, warehouse: str, dates=None) -> Dat
     return storage.read_periods(spark, _table(warehouse, USERS_CUMULATED_TABLE), USERS_CUMULATED, "date", dates)
 
 
+EVENTS_PER_PARTITION = 1_000_000  # a user is repeated in every later day's snapshot
+
+
+def write_datelists(spark: SparkSession, source_dir: str, path: str, start: dt.date, end: dt.date, days: list[dt.date]) -> None:
+    """Build the date-list snapshots of ``days`` from the hits since ``start`` and store them, one partition per day.
+
+    Each user's set of days gives one row a day, so no key repeats if no user does,
+    which is checked first, on the sets.
+    """
+    events = read_table(spark, source_dir, "web_events")
+    parts = storage.partitions_for(spark, events.count(), EVENTS_PER_PARTITION)
+    sets = act.user_day_sets(active_user_days(events, start, end).repartition(parts, "user_id")).persist(StorageLevel.DISK_ONLY)
+    check_keys(sets, ["user_id"], USERS_CUMULATED_TABLE)
+    snaps = act.datelist_backfill(sets, days[0], end).where(F.col("date").isin(days))
+    storage.write_periods(snaps, path, ["date"], sort_within=["user_id"], rebalance=False)
+    sets.unpersist()
+
+
 def users_cumulated_backfill_job(spark: SparkSession, source_dir: str, warehouse: str,
                                  start=MONTH_START, end=MONTH_END) -> DataFrame:
     """Write every daily date-list snapshot in ``[start, end]`` that is not stored yet.
 
     All missing days are computed in one closed-form pass and committed in one
     dynamic-overwrite job, so a stopped run leaves either nothing or whole
-    days, and the next run continues from the first missing day.  Keys are
-    unique by construction (one group per user, exploded over distinct days).
+    days, and the next run continues from the first missing day.
     """
     s, e = _d(start), _d(end)
     path = _table(warehouse, USERS_CUMULATED_TABLE)
@@ -154,9 +172,7 @@ def users_cumulated_backfill_job(spark: SparkSession, source_dir: str, warehouse
     days = [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
     missing = [d for d in days if d.isoformat() not in stored]
     if missing:
-        sets = day_sets(spark, source_dir, s, e)
-        snaps = act.datelist_backfill(sets, missing[0], e).where(F.col("date").isin(missing))
-        storage.write_periods(snaps, path, ["date"], sort_within=["user_id"])
+        write_datelists(spark, source_dir, path, s, e, missing)
     return read_users_cumulated(spark, warehouse, days)
 
 

@@ -15,6 +15,7 @@ from dimfold.sources import storage
 from dimfold.sources.tables import read_table
 
 FACT_TABLE = "fct_game_details"
+DETAILS_PER_PARTITION = 1_000_000
 
 
 def _inputs(spark: SparkSession, source_dir: str):
@@ -84,10 +85,13 @@ def fact_game_details_load_job(spark: SparkSession, source_dir: str, warehouse:
     Declared-key violations (two games of a team on one date) are looked up in what was
     stored and written to ``fct_game_details_key_violations`` for review, not enforced.
     """
-    facts = fact_rows(spark, source_dir)
+    details, games = _inputs(spark, source_dir)
+    # one shuffle by game serves the dedupe, the join and the writers
+    parts = storage.partitions_for(spark, details.count(), DETAILS_PER_PARTITION)
+    facts = fx.fact_rows(details.repartition(parts, "game_id"), games)
     root = warehouse.rstrip("/")
     storage.write_periods(facts, f"{root}/{FACT_TABLE}", ["dim_season"],
-                          sort_within=["dim_game_date", "dim_team_id", "dim_player_id"])
+                          sort_within=["dim_game_date", "dim_team_id", "dim_player_id"], rebalance=False)
     stored = spark.read.schema(facts.schema).parquet(f"{root}/{FACT_TABLE}")
     loaded = read_table(spark, source_dir, "games").select(F.col("season").alias("dim_season")).distinct()
     key_violations(stored.join(loaded, "dim_season", "left_semi"), fx.DECLARED_KEY).write.mode("overwrite").parquet(f"{root}/{FACT_TABLE}_key_violations")

@@ -34,6 +34,7 @@ _VERSION_PREFIX = "version="
 _CHANGE_MARK = "-changed-"
 _BATCH_COLUMN = "batch_id"
 _FOLDED = "_folded-"
+_COMPRESSION = "zstd"  # snapshots repeat themselves; this takes about half the space of the default
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,7 +61,7 @@ def _stage(df: DataFrame, path: str, check: Callable[[DataFrame], None] | None)
     spark = df.sparkSession
     staged = f"{path}/_staged-{uuid.uuid4().hex}"
     try:
-        df.write.parquet(staged)
+        df.write.parquet(staged, compression=_COMPRESSION)
         if check is not None:
             check(spark.read.schema(df.schema).parquet(staged))
     except Exception:
@@ -83,15 +84,25 @@ def _publish(spark: SparkSession, staged: str, path: str, name: str) -> None:
 # ---------------------------------------------------------------- period tables
 
 
-def write_periods(df: DataFrame, path: str, period_cols: Sequence[str], sort_within: Sequence[str] = ()) -> None:
+def partitions_for(spark: SparkSession, rows: int, per_partition: int) -> int:
+    """One partition for so many rows; while they are few, up to ten times as many, to keep all cores busy."""
+    return max(1, -(-rows // per_partition), min(spark.sparkContext.defaultParallelism, -(-10 * rows // per_partition)))
+
+
+def write_periods(df: DataFrame, path: str, period_cols: Sequence[str], sort_within: Sequence[str] = (), rebalance: bool = True) -> None:
     """Replace the partitions present in ``df`` and leave all others alone.
 
     Rows are rebalanced by the period columns (each task writes few period
     folders, and adaptive execution splits a large period over several tasks
     instead of sending a whole period to one writer), then sorted within
     partitions (never globally) for compression.
+
+    With ``rebalance=False`` each task writes a file of its own to every period it
+    holds.  That suits snapshots, which repeat an entity in period after period:
+    they are made from a much smaller table, divided by entity (``partitions_for``),
+    and then never shuffled.
     """
-    out = df.hint("rebalance", *period_cols)
+    out = df.hint("rebalance", *period_cols) if rebalance else df
     if sort_within:
         # the period first, as the writer asks for, or it would sort again
         out = out.sortWithinPartitions(*period_cols, *sort_within)
@@ -99,7 +110,7 @@ def write_periods(df: DataFrame, path: str, period_cols: Sequence[str], sort_wit
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*period_cols)
-        .parquet(path)
+        .parquet(path, compression=_COMPRESSION)
     )
 
 

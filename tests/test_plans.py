@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 
 from dimfold.operators import graph as g
 from dimfold.plans import activity, actors, facts, graph, web
+from dimfold.sources import storage
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
 ITERATIVE = {"graph_teammate_components", "graph_player_rank"}
@@ -79,3 +80,13 @@ def test_stored_edges_equal_the_view_after_a_rerun(spark, odd_dir, warehouse):
     graph.graph_edges_job(spark, odd_dir, warehouse)
     stored = graph.graph_edges_job(spark, odd_dir, warehouse)
     assert sorted(map(str, stored.collect())) == sorted(map(str, graph.graph_edges(spark, odd_dir).collect()))
+
+
+def test_snapshots_are_written_where_they_are_made(spark, odd_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(storage, "write_periods", lambda df, *_, rebalance=True, **__: written.append((_plan(df), rebalance)))
+    actors.write_snapshots(spark, odd_dir, "unused", 1970, 2021)
+    activity.write_datelists(spark, odd_dir, "unused", activity.MONTH_START, activity.MONTH_END, [activity.MONTH_END])
+    (films, films_moved), (days, days_moved) = written
+    assert not films_moved and films.count("Exchange") == 1  # the credits, by actor
+    assert not days_moved and "Exchange" not in days[:days.index("InMemoryRelation")]
