@@ -177,18 +177,19 @@ def users_cumulated_backfill_job(spark: SparkSession, source_dir: str, warehouse
 
 
 def users_cumulated_day_job(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
-                            first: bool = False) -> DataFrame:
+                            first: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """Advance the date lists by one day: read snapshot ``day - 1``, write ``day``.
 
     Only the previous day's partition is read (partition pruning) and only the
     day's events are scanned; the snapshot for ``day`` is replaced, so a rerun
     writes the same partition.  The previous day must be stored unless this is
-    the ``first`` day of the table.
+    the ``first`` day of the table.  A caller that has the day's hits per user
+    passes them as ``counts``, and the log isn't read.
     """
     d = _d(day)
     path = _table(warehouse, USERS_CUMULATED_TABLE)
     prev = storage.read_previous(spark, path, USERS_CUMULATED, "date", d - dt.timedelta(days=1), first)
-    today = active_user_days(read_table(spark, source_dir, "web_events"), d, d).select("user_id")
+    today = (active_user_days(read_table(spark, source_dir, "web_events"), d, d) if counts is None else counts).select("user_id")
     snap = act.advance_datelists(prev, today, d)
     storage.write_period(snap, path, "date", d.isoformat(), sort_within=["user_id"],
                          check=lambda rows: check_keys(rows, ["user_id"], USERS_CUMULATED_TABLE))
@@ -240,7 +241,7 @@ def metric_array_backfill_job(spark: SparkSession, source_dir: str, warehouse: s
 
 
 def metric_array_update_job(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
-                            pad_late: bool = True, fold_after: int = 7) -> DataFrame:
+                            pad_late: bool = True, fold_after: int = 7, counts: DataFrame | None = None) -> DataFrame:
     """Write one day's hit counts into its month's arrays as a new slice version; returns the slots up to that day.
 
     The version holds only that day's counts, so a run writes as much as the day
@@ -248,12 +249,14 @@ def metric_array_update_job(spark: SparkSession, source_dir: str, warehouse: str
     a new complete one is written, which later reads start from.  Nothing is
     overwritten; rerunning any day replaces its own slot and leaves the others
     unchanged.  With ``pad_late=False`` (arrays without leading zeros) every version is complete.
+    ``counts`` are the day's hits per user, if the caller has them.
     """
     d = _d(day)
     month_start = d.replace(day=1)
     path = array_metrics_slice(warehouse, month_start)
     version = (storage.latest_version(spark, path) or 0) + 1
-    counts = ma.day_counts(month_hits(spark, source_dir, d, d), d)
+    if counts is None:
+        counts = ma.day_counts(month_hits(spark, source_dir, d, d), d)
     unique = lambda rows: check_keys(rows, ["user_id"], ARRAY_METRICS_TABLE)
     if pad_late and version > 1:
         slot = counts.select("user_id", F.lit(d.day).alias("slot"), F.col("count").cast("int").alias("count"))
@@ -290,16 +293,17 @@ def weekly_rollup_from_store(spark: SparkSession, warehouse: str, day=MONTH_END)
 
 
 def daily_activity_run(spark: SparkSession, source_dir: str, warehouse: str, day=MONTH_END,
-                       first: bool = False) -> DataFrame:
+                       first: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """The daily entry point: date lists to ``day``, arrays for ``day``, then the bitmap, which is stored too.
 
     Each step replaces what it writes, so a restarted run redoes the day with
     the same results; a month's arrays begin by themselves on its first day.
-    Returns the bitmap published for ``day``.
+    Returns the bitmap published for ``day``.  ``counts`` are the day's hits per
+    user, if the caller has them.
     """
     d = _d(day)
-    lists = users_cumulated_day_job(spark, source_dir, warehouse, d, first)
-    metric_array_update_job(spark, source_dir, warehouse, d)
+    lists = users_cumulated_day_job(spark, source_dir, warehouse, d, first, counts)
+    metric_array_update_job(spark, source_dir, warehouse, d, counts=counts)
     _store_bitmap(lists, warehouse, d)
     return read_bitmaps(spark, warehouse, d)
 
@@ -307,21 +311,21 @@ def daily_activity_run(spark: SparkSession, source_dir: str, warehouse: str, day
 def daily_activity_replay_job(spark: SparkSession, source_dir: str, warehouse: str, start=None, end=None) -> DataFrame:
     """Run the daily job over every day from ``start`` to ``end`` (default: the first and last day with a hit).
 
+    The log is read once, into each day's hits per user, from which the days are run.
     A replay that was stopped goes on at the first day without a stored date
     list, after redoing the day before it, whose arrays may be missing.  Lists
     carry on over month ends; a month's arrays start on its first day.  Returns
     the arrays of all months replayed.
     """
-    if start is None or end is None:
-        seen = user_hits(read_table(spark, source_dir, "web_events")).agg(F.min("day"), F.max("day")).first()
-        start, end = start or seen[0], end or seen[1]
-    if start is None:
-        return spark.createDataFrame([], ARRAY_METRICS)
-    s, e = _d(start), _d(end)
-    days = [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
-    stored = set(storage.stored_periods(spark, _table(warehouse, USERS_CUMULATED_TABLE), "date"))
-    done = next((i for i, d in enumerate(days) if d.isoformat() not in stored), len(days))
-    for d in days[max(done - 1, 0):]:
-        daily_activity_run(spark, source_dir, warehouse, d, first=d == s)
+    hits = user_hits(read_table(spark, source_dir, "web_events"), start, end).groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("count"))
+    with storage.by_period(hits, _table(warehouse, "daily_hits"), "day") as (seen, counts):
+        if not seen and (start is None or end is None):
+            return spark.createDataFrame([], ARRAY_METRICS)
+        s, e = _d(start or seen[0]), _d(end or seen[-1])
+        days = [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
+        stored = set(storage.stored_periods(spark, _table(warehouse, USERS_CUMULATED_TABLE), "date"))
+        done = next((i for i, d in enumerate(days) if d.isoformat() not in stored), len(days))
+        for d in days[max(done - 1, 0):]:
+            daily_activity_run(spark, source_dir, warehouse, d, first=d == s, counts=counts(d))
     months = sorted({d.replace(day=1) for d in days})
     return functools.reduce(DataFrame.unionByName, (read_array_metrics(spark, warehouse, m) for m in months))

@@ -22,6 +22,7 @@ what no reader needs any more.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -145,6 +146,26 @@ def write_split_period(df: DataFrame, paths: dict[bool, str], split_col: str, pe
     fs.delete(folder, True)  # the folder staged above, now empty
 
 
+@contextlib.contextmanager
+def by_period(df: DataFrame, path: str, period_col: str):
+    """Store ``df`` by period while the ``with`` block runs, for jobs that read it period by period.
+
+    Gives the periods (as text, in order) and a function that reads the rows of one,
+    none if it isn't among them.
+    """
+    spark = df.sparkSession
+    schema = df.drop(period_col).schema
+    folder = f"{path.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    try:
+        write_periods(df, folder, [period_col])
+        periods = stored_periods(spark, folder, period_col)
+        yield periods, lambda p: (
+            spark.read.schema(schema).parquet(f"{folder}/{period_col}={p}") if str(p) in periods else spark.createDataFrame([], schema))
+    finally:
+        fs, staged = _fs(spark, folder)
+        fs.delete(staged, True)  # written above, for this block only
+
+
 def stored_periods(spark: SparkSession, path: str, period_col: str) -> list[str]:
     """Period values that are completely written under ``path`` (as text).
 

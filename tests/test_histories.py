@@ -54,3 +54,11 @@ def test_replay_resumes_and_crosses_month_ends(spark, odd_dir, warehouse):
     found = {(r.user_id, r.month_start.replace(day=i + 1)): n for r in rows for i, n in enumerate(r.metric_array) if n}
     assert found == expected
     assert {len(r.metric_array) for r in rows} == {3, 31}
+
+
+def test_a_replay_reads_the_log_once(spark, odd_dir, warehouse, monkeypatch):
+    reads = []
+    monkeypatch.setattr(activity, "read_table", lambda *a: reads.append(a[2]) or read_table(*a))
+    activity.daily_activity_replay_job(spark, odd_dir, warehouse, "2022-12-31", "2023-01-02")
+    assert reads == ["web_events"]
+    assert not storage.list_children(spark, f"{warehouse}/daily_hits")
