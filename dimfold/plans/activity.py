@@ -143,7 +143,7 @@ def read_users_cumulated(spark: SparkSession, warehouse: str, dates=None) -> Dat
 EVENTS_PER_PARTITION = 1_000_000  # a user is repeated in every later day's snapshot
 
 
-def write_datelists(spark: SparkSession, source_dir: str, path: str, start: dt.date, end: dt.date, days: list[dt.date]) -> None:
+def write_datelists(spark: SparkSession, source_dir: str, warehouse: str, start: dt.date, end: dt.date, days: list[dt.date]) -> None:
     """Build the date-list snapshots of ``days`` from the hits since ``start`` and store them, one partition per day.
 
     Each user's set of days gives one row a day, so no key repeats if no user does,
@@ -154,7 +154,7 @@ def write_datelists(spark: SparkSession, source_dir: str, path: str, start: dt.d
     sets = act.user_day_sets(active_user_days(events, start, end).repartition(parts, "user_id")).persist(StorageLevel.DISK_ONLY)
     check_keys(sets, ["user_id"], USERS_CUMULATED_TABLE)
     snaps = act.datelist_backfill(sets, days[0], end).where(F.col("date").isin(days))
-    storage.write_periods(snaps, path, ["date"], sort_within=["user_id"], rebalance=False)
+    storage.write_periods(snaps, _table(warehouse, USERS_CUMULATED_TABLE), ["date"], sort_within=["user_id"], rebalance=False)
     sets.unpersist()
 
 
@@ -172,7 +172,7 @@ def users_cumulated_backfill_job(spark: SparkSession, source_dir: str, warehouse
     days = [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
     missing = [d for d in days if d.isoformat() not in stored]
     if missing:
-        write_datelists(spark, source_dir, path, s, e, missing)
+        write_datelists(spark, source_dir, warehouse, s, e, missing)
     return read_users_cumulated(spark, warehouse, days)
 
 

@@ -21,7 +21,7 @@ REPORT_TABLE = "warehouse_build"
 
 
 def _actors(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
-    actors.write_snapshots(spark, source_dir, f"{warehouse}/{actors.ACTORS_TABLE}", actors.FIRST_YEAR, actors.LAST_YEAR)
+    actors.write_snapshots(spark, source_dir, warehouse, actors.FIRST_YEAR, actors.LAST_YEAR)
     return actors.read_actors(spark, warehouse, range(actors.FIRST_YEAR, actors.LAST_YEAR + 1))
 
 
@@ -36,7 +36,7 @@ def _history(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
 def _date_lists(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
     first, last = activity.MONTH_START, activity.MONTH_END
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    activity.write_datelists(spark, source_dir, f"{warehouse}/{activity.USERS_CUMULATED_TABLE}", first, last, days)
+    activity.write_datelists(spark, source_dir, warehouse, first, last, days)
     return activity.read_users_cumulated(spark, warehouse)
 
 
