@@ -30,16 +30,6 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _least_ahead(values: str, width: int) -> str:
-    """SQL for the least of each ``width`` values in a row, from runs that grow up to fivefold a step."""
-    reach = 1
-    while reach < width:
-        steps = sorted({min(k * reach, width - reach) for k in range(1, 5)})
-        values = _let("a", values, f"transform(a, (x, i) -> least(x, {', '.join(f'get(a, i + {k})' for k in steps)}))")
-        reach = min(5 * reach, width)
-    return values
-
-
 def _stored(rows: DataFrame) -> DataFrame:
     """The rows as a table in the checkpoint folder, where they take a third of a checkpoint's space."""
     spark = rows.sparkSession
@@ -62,17 +52,24 @@ def _likely_in(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, least_words: int) -> DataFrame:
-    """(id, f, t, gram, block): the runs that start at words f to t have one anchor; its fingerprint, and the hash of all their words."""
+    """(id, f, t, gram, block): the runs that start at words f to t hold one anchor; its fingerprint, and the hash of all their words.
+
+    Only the hashing of single words is a lambda function, which Spark interprets.  The
+    rest works on one row per word, which it compiles and never stores.  The last few runs
+    up to t may have the next anchor already.
+    """
     ahead = max(1, least_words // 2)
-    ranked = "transform(h, (x, i) -> (x & -4294967296) | i)"  # the upper half of the hash, then the position
-    anchors = f"transform(slice({_least_ahead(ranked, ahead)}, 1, greatest(size(h) - {least_words - 1}, 0)), x -> int(x & 4294967295))"
-    changes = "filter(transform(m, (x, i) -> if(i = 0 or x != get(m, i - 1), i, null)), x -> x is not null)"
-    size = least_words - ahead + 1
-    end = f"coalesce(get(c, i + 1), size(m)) + {least_words - 1}"  # behind the last word of the last run
-    gram = _let("g", f"xxhash64(slice(h, m[f] + 1, {size}))", f"""struct(f, {end} - {least_words} as t, g as gram,
-        xxhash64(g, m[f] - f, slice(h, f + 1, m[f] - f), slice(h, m[f] + {size + 1}, {end} - m[f] - {size})) as block)""")
-    prints = f"transform(c, (f, i) -> {gram})"
-    return docs.select("id", F.explode(F.expr(_let("h", _HASHES, _let("m", anchors, _let("c", changes, prints))))).alias("x")).select("id", "x.*")
+    # the anchor stays while neither the word that leaves nor the one that enters is the least
+    others = f"array_min(slice(h, f + 1, {ahead - 1}))"
+    same = f"coalesce(get(h, f - 1) > {others} and get(h, f + {ahead - 1}) >= {others}, false)"
+    window = f"slice(h, f + 1, {ahead})"
+    # an outer explode, since Spark would hash the words twice to leave out empty texts
+    words = docs.select("id", F.expr(_HASHES).alias("h")).select("id", "h", F.posexplode_outer("h").alias("f", "x"))
+    anchors = words.filter(f"f <= size(h) - {least_words} and not {same}").select(
+        "id", "h", "f", F.expr(f"f + int(array_position({window}, array_min({window}))) - 1").alias("m"))
+    return anchors.select("id", "f", F.expr(f"least(m, size(h) - {least_words})").alias("t"),
+                          F.expr(f"xxhash64(slice(h, m + 1, {least_words - ahead + 1}))").alias("gram"),
+                          F.expr(f"xxhash64(m - f, slice(h, f + 1, least(m, size(h) - {least_words}) - f + {least_words}))").alias("block"))
 
 
 def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -90,15 +87,18 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     kept = places.filter("not copied")
     mixed = kept.groupBy("gram").agg(F.count("*").alias("c")).filter("c > 1")
     single = _stored(kept.join(mixed, "gram", "left_semi").groupBy("id").agg(F.collect_list(F.struct("f", "t")).alias("places")))
-    starts = "flatten(transform(places, p -> sequence(p.f, p.t)))"
-    windows = _stored(_likely_in(docs, "id", single).join(single, "id").select("id", F.explode(F.expr(_let(
-        "h", _HASHES, f"transform({starts}, f -> struct(f, xxhash64(slice(h, f + 1, {least_words})) as run))"))).alias("x")).select("id", "x.*"))
+    words = _likely_in(docs, "id", single).join(single, "id").select("id", "places", F.expr(_HASHES).alias("h"))
+    starts = words.select("id", "h", F.explode("places").alias("p")).select("id", "h", F.explode(F.expr("sequence(p.f, p.t)")).alias("f"))
+    windows = _stored(starts.select("id", "f", F.expr(f"xxhash64(slice(h, f + 1, {least_words}))").alias("run")))
     first = windows.groupBy("run").agg(F.min(F.struct("id", "f")).alias("first"), F.count("*").alias("c")).filter("c > 1").select("run", "first")
     later = windows.join(first, "run").filter(F.struct("id", "f") != F.col("first")).select("id", "f", F.col("f").alias("t"))
-    return later.union(places.filter("copied").select("id", "f", "t")).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("f", "t"))).alias("s")).select("id", F.expr(f"""
-        zip_with(filter(s, (x, i) -> i = 0 or x.f > get(s, i - 1).t + {least_words}),
-                 filter(s, (x, i) -> i = size(s) - 1 or get(s, i + 1).f > x.t + {least_words}),
-                 (x, y) -> struct(x.f as f, y.t + {least_words - 1} as t))""").alias("runs"))
+    found = later.union(places.filter("copied").select("id", "f", "t")).groupBy("id").agg(
+        F.array_sort(F.collect_list("f")).alias("f"), F.array_sort(F.collect_list("t")).alias("t"))
+    # a passage ends where as many runs have ended as have begun
+    return found.select("id", F.expr(f"""
+        zip_with(filter(f, (x, i) -> i = 0 or x > get(t, i - 1) + {least_words}),
+                 filter(t, (x, i) -> i = size(t) - 1 or get(f, i + 1) > x + {least_words}),
+                 (x, y) -> struct(x as f, y + {least_words - 1} as t))""").alias("runs"))
 
 
 def _without(text: str, runs: str) -> str:

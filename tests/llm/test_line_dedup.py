@@ -1,8 +1,9 @@
 """Repeated passages against a plain lookup of every run of words."""
 
 import random
+import re
 
-from dimfold.llm.line_dedup import remove_repeated_lines
+from dimfold.llm.line_dedup import _fingerprints, remove_repeated_lines
 
 
 def _later_copies(texts, least):
@@ -85,3 +86,9 @@ def test_a_gram_that_stands_alone_hides_no_passage(spark):
     rows = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert rows[11].text == "second\nlast"
     assert all(rows[i].lines_removed == 0 for i in [*range(6), 10])
+
+
+def test_fingerprints_hash_words_once_and_are_compiled(spark):
+    plan = _fingerprints(spark.createDataFrame([(0, "a b")], "id long, text string"), 50)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) Generate", plan)  # the star marks compiled steps
+    assert plan.count("split(") == 1
