@@ -7,58 +7,107 @@ cover disjoint, ascending ranges of document ids.
 
 from __future__ import annotations
 
-import re
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = 0
-_CACHE = 1_500_000  # units remembered by a Python worker
-# A pre-token never runs on from a character into following white space, so these
-# units (Unicode White_Space, then anything else) are encoded independently.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WHITE = frozenset(chr(c) for c in range(0x3001) if re.match(f"[{_SPACE}]", chr(c)))
-_UNIT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_CACHE = 400_000  # units remembered by a Python worker
+_PART = 1 << 21  # bytes of text encoded together; more would save little time and take more memory
+_SPACE = b"\t\n\v\f\r "
+_WIDE_SPACE = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
+
+
+def _members(values: bytes) -> np.ndarray:
+    """Whether each of the 256 byte values is among ``values``."""
+    found = np.zeros(256, bool)
+    found[list(values)] = True
+    return found
+
+
+def _offsets(values: pa.Array, kind: type) -> np.ndarray:
+    """Where each value starts in the array's bytes, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], kind)[values.offset:values.offset + len(values) + 1]
+
+
+_IS_SPACE = _members(_SPACE)
+_IS_ALNUM = _members(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 
 
 class Encoder:
-    """Byte-level BPE that remembers the ids of the units it has met."""
+    """Byte-level BPE that remembers the ids of the units it has met.
+
+    A pre-token never runs on from a character into following white space, nor from
+    a letter or digit into a punctuation mark, so texts cut there are encoded unit by unit.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a byte-level token has one character for each byte
         for token, i in vocabulary.items():
             self.lengths[i] = len(token)
-
-    def _learn(self, units: list[str]) -> None:
+        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())  # never to be cut
+        self.is_mark = _members(bytes(set(b",.;:!?") - set(added.encode())))
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where units meet: at the texts' bounds, at white space after anything else, and at a mark that closes a word."""
+        white = _IS_SPACE[data]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = white[1:] & ~white[:-1]
+        spaces = np.flatnonzero(cut)
+        ends = spaces[data[spaces - 1] >= 128]
+        for char in _WIDE_SPACE:
+            same = ends[ends >= len(char)]
+            for back, byte in enumerate(reversed(char), 1):
+                same = same[data[same - back] == byte]
+            cut[same] = False
+        marks = spaces[self.is_mark[data[spaces - 1]]] - 1
+        cut[marks[_IS_ALNUM[data[marks - 1]]]] = True
+        cut[bounds] = True
+        return np.flatnonzero(cut).astype(np.int32)
+
+    def _learn(self, units: list[bytes]) -> None:
         """Encode unknown units: in one text where they can follow each other, which is far cheaper than one by one."""
-        runs = [u for u in units if u[0] in _WHITE and u[-1] not in _WHITE]
+        texts = [u.decode("utf-8", "replace") for u in units]
+        joined = [u[0] in _SPACE and not t[-1].isspace() for u, t in zip(units, texts)]
+        runs = [t for t, j in zip(texts, joined) if j]
         ids = np.array(self.tokenizer.encode_batch_fast(["".join(runs)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.cumsum([len(u.encode()) for u in runs])
+        ends = np.cumsum([len(t.encode()) for t in runs])
         cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
         data, at = ids.tobytes(), 0
-        for unit, cut in zip(runs, (4 * cuts).tolist()):
+        for unit, cut in zip((u for u, j in zip(units, joined) if j), (4 * cuts).tolist()):
             self.known[unit] = data[at:cut]
             at = cut
-        others = [u for u in units if u[0] not in _WHITE or u[-1] in _WHITE]
-        for unit, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[unit] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        units = [_UNIT.findall(t) for t in texts]
+        found = self.tokenizer.encode_batch_fast([t for t, j in zip(texts, joined) if not j], add_special_tokens=False)
+        for unit, one in zip((u for u, j in zip(units, joined) if not j), found):
+            self.known[unit] = np.array(one.ids, "<u4").tobytes()
+
+    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """Ids of each text, closed by the end id; null texts are empty."""
+        texts = pc.fill_null(texts, b"")
+        bounds = _offsets(texts, np.int32)
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        cuts = self._cuts(data, bounds)
+        units = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        different = units.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _CACHE:
             self.known.clear()
-        self._learn(list(set().union(*units).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, u)) for u in units]
+        self._learn([u for u in different if u not in self.known])
+        ids = pa.array([*map(self.known.__getitem__, different), END.to_bytes(4, "little")], pa.large_binary())
+        last = np.searchsorted(cuts, bounds[1:])  # units up to the end of each text
+        found = ids.take(pa.array(np.insert(units.indices.to_numpy(), last, len(different))))
+        ends = _offsets(found, np.int64)[np.concatenate([[0], last + np.arange(1, len(last) + 1)])] // 4
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(found.buffers()[2], "<i4", ends[-1])))
 
 
 @lru_cache(maxsize=1)
@@ -79,12 +128,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     def encode(batches):
         tool = _encoder(definition.value)
         for batch in batches:
-            for at in range(0, len(batch), 100):
-                part = batch.slice(at, 100)
-                found = tool.encode([(t.as_py() or b"").decode("utf-8", "replace") for t in part.column(1)])
-                ends = np.concatenate([[0], np.cumsum([len(f) // 4 + 1 for f in found])]).astype(np.int32)
-                ids = np.frombuffer(b"".join(f + END.to_bytes(4, "little") for f in found), "<i4")
-                yield pa.record_batch({"doc_id": part.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))})
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+            at = 0
+            while at < len(batch):
+                end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + _PART, "right")))
+                part = batch.slice(at, end - at)
+                yield pa.record_batch({"doc_id": part.column(0), "ids": tool.encode(part.column(1))})
+                at = end
 
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
      .repartitionByRange(files, "id").sortWithinPartitions("id").mapInArrow(encode, "doc_id long, ids array<int>")

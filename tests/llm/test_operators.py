@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,6 +191,29 @@ def test_token_files_restore_ids(spark, warehouse):
         start += r.n_tokens
 
 
+def token_encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return token_files.Encoder(f.read())
+
+
+def test_token_units_join_to_the_ids_of_whole_texts():
+    rng = random.Random(2)
+    bits = ["a", "B", "é", "7", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", ".", ",", "!", "'s", "'", "…", "»", "漢", "☃",
+            "<|endoftext|>", "endoftext", "|>"]
+    texts = [*TEXTS, *("".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(20000))]
+    tool = token_encoder()
+    column = pa.array([None if t is None else t.encode() for t in texts], pa.binary())
+    expected = [tool.tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+    assert tool.encode(column).to_pylist() == expected
+    assert tool.encode(column.slice(5, 90)).to_pylist() == expected[5:95]
+
+
+def test_words_are_encoded_once_whatever_mark_closes_them():
+    tool = token_encoder()
+    tool.encode(pa.array([b"word word, word. word; word", b"word word! word"], pa.binary()))
+    assert set(tool.known) == {b"word", b" word", b",", b".", b";", b"!"}
+
+
 def test_model_beats_single_words_on_held_out_copies(spark):
     rng = random.Random(4)
     lines = [" ".join(f"w{rng.randint(0, 300)}" for _ in range(30)) for _ in range(20)]
